@@ -123,10 +123,13 @@ def shapiro_wilk(units: DataFrame, metric: str = "ctr", max_calibrated: int = 50
         F.explode(F.sequence(F.col("c_lo"), F.least(F.col("hi"), F.col("c_lo") + (_SW_CHUNK - 1)))).alias("i"),
     )
     n_d = F.col("n").cast("double")
-    m = normal_ppf((F.col("i") - 0.375) / (n_d + 0.25))
+    scores = ranks.select(
+        "exp_group", "n", "x", "i", normal_ppf((F.col("i") - 0.375) / (n_d + 0.25)).alias("m")
+    )
+    m = F.col("m")
     k = F.when(F.col("n") > 5, 2).otherwise(1)
     middle = (F.col("i") > k) & (F.col("i") <= F.col("n") - k)
-    sums = ranks.groupBy("exp_group", "n").agg(
+    sums = scores.groupBy("exp_group", "n").agg(
         F.sum(m * m).alias("mm"),
         F.sum(F.when(middle, m * F.col("x")).otherwise(0.0)).alias("s_mid"),
         F.max(F.when(F.col("i") == 1, F.col("x"))).alias("x1"),
@@ -134,19 +137,26 @@ def shapiro_wilk(units: DataFrame, metric: str = "ctr", max_calibrated: int = 50
         F.max(F.when(F.col("i") == F.col("n") - 1, F.col("x"))).alias("xn1"),
         F.max(F.when(F.col("i") == F.col("n"), F.col("x"))).alias("xn"),
     )
-    sums = sums.join(spread.select("exp_group", "ss"), "exp_group")
+    sums = sums.join(spread.select("exp_group", "ss"), "exp_group").select(
+        "*",
+        normal_ppf((n_d - 0.375) / (n_d + 0.25)).alias("mn"),
+        normal_ppf((n_d - 1.375) / (n_d + 0.25)).alias("mn1"),
+    )
     u = 1.0 / F.sqrt(n_d)
-    mn = normal_ppf((n_d - 0.375) / (n_d + 0.25))
-    mn1 = normal_ppf((n_d - 1.375) / (n_d + 0.25))
-    an = mn / F.sqrt(F.col("mm")) + poly(u, _SW_C1)
-    an1 = mn1 / F.sqrt(F.col("mm")) + poly(u, _SW_C2)
+    mn, mn1 = F.col("mn"), F.col("mn1")
+    coefs = sums.select(
+        "*",
+        (mn / F.sqrt(F.col("mm")) + poly(u, _SW_C1)).alias("an"),
+        (mn1 / F.sqrt(F.col("mm")) + poly(u, _SW_C2)).alias("an1"),
+    )
+    an, an1 = F.col("an"), F.col("an1")
     phi_big = (F.col("mm") - 2 * mn * mn - 2 * mn1 * mn1) / (1 - 2 * an * an - 2 * an1 * an1)
     phi_small = (F.col("mm") - 2 * mn * mn) / (1 - 2 * an * an)
     s_big = F.col("s_mid") / F.sqrt(phi_big) + an * (F.col("xn") - F.col("x1")) + an1 * (F.col("xn1") - F.col("x2"))
     s_small = F.col("s_mid") / F.sqrt(phi_small) + an * (F.col("xn") - F.col("x1"))
     s = F.when(F.col("n") > 5, s_big).otherwise(s_small)
     w_raw = F.when(F.col("ss") > 0, s * s / F.col("ss"))
-    scored = sums.select("exp_group", "n", F.least(w_raw, F.lit(1.0)).alias("w"))
+    scored = coefs.select("exp_group", "n", F.least(w_raw, F.lit(1.0)).alias("w"))
     w = F.col("w")
     log1mw = F.log(1.0 - w)
     gamma = poly(n_d, _SW_GAMMA)
