@@ -87,7 +87,7 @@ UNION ALL
 SELECT DISTINCT 'messenger', user_id, CAST(date_trunc('week', CAST(time AS DATE)) AS DATE) FROM message_actions
 """
 
-_COHORTS_SQL = """
+_COHORTS = """
 WITH w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', CAST(time AS DATE)) AS DATE) AS wk FROM {table}),
 f AS (SELECT user_id, min(wk) AS date_start FROM w GROUP BY user_id)
 SELECT f.date_start, w.wk AS date_visit, count(*) AS users
@@ -95,8 +95,8 @@ FROM w JOIN f USING (user_id) {where}
 GROUP BY 1, 2
 """
 
-FEED_COHORT_COUNTS_SQL = _COHORTS_SQL.format(table="feed_actions", where="WHERE f.date_start >= DATE '2025-10-20'")
-MESSAGE_COHORT_COUNTS_SQL = _COHORTS_SQL.format(table="message_actions", where="")
+FEED_COHORT_COUNTS_SQL = _COHORTS.format(table="feed_actions", where="WHERE f.date_start >= DATE '2025-10-20'")
+MESSAGE_COHORT_COUNTS_SQL = _COHORTS.format(table="message_actions", where="")
 
 COHORT_RETENTION_SQL = f"""
 WITH c AS (
