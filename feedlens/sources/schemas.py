@@ -72,6 +72,20 @@ ROLLUP_SCHEMA = T.StructType(
     ]
 )
 
+# The stored slot history, partitioned by the bucket's day.
+SLOT_HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("os", T.StringType()),
+        T.StructField("bucket", T.TimestampNTZType()),
+        T.StructField("active_users", T.LongType()),
+        T.StructField("likes", T.LongType()),
+        T.StructField("views", T.LongType()),
+        T.StructField("messages", T.LongType()),
+        T.StructField("day", T.DateType()),
+    ]
+)
+
 # Rows waiting to be sent by any notifier: reports and alerts.
 OUTBOX_SCHEMA = T.StructType(
     [
