@@ -150,12 +150,12 @@ def shapiro_wilk(units: DataFrame, metric: str = "ctr", max_calibrated: int = 50
         (mn1 / F.sqrt(F.col("mm")) + poly(u, _SW_C2)).alias("an1"),
     )
     an, an1 = F.col("an"), F.col("an1")
-    phi_big = (F.col("mm") - 2 * mn * mn - 2 * mn1 * mn1) / (1 - 2 * an * an - 2 * an1 * an1)
-    phi_small = (F.col("mm") - 2 * mn * mn) / (1 - 2 * an * an)
-    s_big = F.col("s_mid") / F.sqrt(phi_big) + an * (F.col("xn") - F.col("x1")) + an1 * (F.col("xn1") - F.col("x2"))
-    s_small = F.col("s_mid") / F.sqrt(phi_small) + an * (F.col("xn") - F.col("x1"))
+    phi_big = F.try_divide(F.col("mm") - 2 * mn * mn - 2 * mn1 * mn1, 1 - 2 * an * an - 2 * an1 * an1)
+    phi_small = F.try_divide(F.col("mm") - 2 * mn * mn, 1 - 2 * an * an)
+    s_big = F.try_divide(F.col("s_mid"), F.sqrt(phi_big)) + an * (F.col("xn") - F.col("x1")) + an1 * (F.col("xn1") - F.col("x2"))
+    s_small = F.try_divide(F.col("s_mid"), F.sqrt(phi_small)) + an * (F.col("xn") - F.col("x1"))
     s = F.when(F.col("n") > 5, s_big).otherwise(s_small)
-    w_raw = F.when(F.col("ss") > 0, s * s / F.col("ss"))
+    w_raw = F.when((F.col("ss") > 0) & (F.col("n") >= 4), s * s / F.col("ss"))
     scored = coefs.select("exp_group", "n", F.least(w_raw, F.lit(1.0)).alias("w"))
     w = F.col("w")
     log1mw = F.log(1.0 - w)
@@ -296,7 +296,7 @@ def mann_whitney_u(units: DataFrame, a: int, b: int, metrics: list[str], alterna
     na = F.col("n_a").cast("double")
     nb = F.col("n_b").cast("double")
     big_n = na + nb
-    var = na * nb / 12.0 * (big_n + 1 - F.col("ties") / (big_n * (big_n - 1)))
+    var = na * nb / 12.0 * (big_n + 1 - F.try_divide(F.col("ties"), big_n * (big_n - 1)))
     with_alt = stats.select("*", F.explode(F.array(*[F.lit(x) for x in alternatives])).alias("alternative"))
     alt = F.col("alternative")
     u_stat = (
@@ -329,18 +329,21 @@ def _replicate_moments(draws: DataFrame, n: int, metric: str) -> DataFrame:
     )
 
 
-def aa_pvalues(units: DataFrame, a: int, b: int, n: int, replicates: int, seed: int, metric: str = "ctr") -> DataFrame:
+def aa_pvalues(
+    units: DataFrame, a: int, b: int, n: int, replicates: int, seed: int, metric: str = "ctr", candidate_factor: float = 1.0
+) -> DataFrame:
     """A/A resampling: per replicate, n users per group by seeded MD5 order, then a Welch test.
 
     Every user's hash is computed for every replicate, but only users under a per-group hash
     threshold (expected n + 10 sqrt(n) + 64 of them) are shuffled to the top-n step. A replicate
     whose candidates fall short of n is recomputed without the threshold, so the result is exact.
+    ``candidate_factor`` scales the expected candidate count (below 1 only to exercise that path).
     """
     spark = units.sparkSession
     ensure_checkpoint_dir(spark)
     pool = units.where(F.col(metric).isNotNull() & F.col("exp_group").isin(a, b)).select("exp_group", "user_id", metric)
     sizes = pool.groupBy("exp_group").agg(F.count(F.lit(1)).alias("group_size"))
-    expected = n + 10 * math.sqrt(n) + 64
+    expected = (n + 10 * math.sqrt(n) + 64) * candidate_factor
     threshold = F.when(
         F.col("group_size") <= n, F.lit(TWO_POW_32)
     ).otherwise(F.least(F.lit(TWO_POW_32), F.ceil(F.lit(expected * TWO_POW_32) / F.col("group_size")).cast("long")))
@@ -381,7 +384,7 @@ def false_positive_rate(pvalues: DataFrame, alpha: float = 0.05) -> DataFrame:
     return stats.select(
         "replicates",
         rate.alias("false_positive_rate"),
-        F.sqrt(rate * (1 - rate) / F.col("replicates")).alias("std_error"),
+        F.sqrt(F.try_divide(rate * (1 - rate), F.col("replicates"))).alias("std_error"),
         (rate <= alpha).alias("passed"),
     )
 

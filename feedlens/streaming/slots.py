@@ -106,6 +106,14 @@ def _run(spark: SparkSession, tables_dir: str, root: str, handler, lateness: str
     return dt.datetime.fromisoformat(mark.replace("Z", "")) if mark else None
 
 
+def _emitted(spark: SparkSession, path: str) -> DataFrame | None:
+    """Buckets the stream itself emitted (batches other than the end-of-input close)."""
+    stored = read_if_exists(spark, path)
+    if stored is None:
+        return None
+    return stored.where(F.col("batch_id").cast("string") != "end").select(*SLOT_COLUMNS)
+
+
 def _tail(spark: SparkSession, tables_dir: str, stored: DataFrame | None, watermark: dt.datetime | None) -> DataFrame:
     """Buckets still open when a bounded input ends: those not emitted, from rows after the watermark."""
     feed, messages = feed_actions(spark, tables_dir), message_actions(spark, tables_dir)
@@ -135,8 +143,7 @@ def stream_slot_metrics(
 
     watermark = _run(spark, tables_dir, root, write, lateness)
     if close_at_end:
-        stored = read_if_exists(spark, out)
-        tail = _tail(spark, tables_dir, stored, watermark)
+        tail = _tail(spark, tables_dir, _emitted(spark, out), watermark)
         tail.write.mode("overwrite").parquet(f"{out}/batch_id=end")
     stored = read_if_exists(spark, out)
     if stored is None:
@@ -215,8 +222,6 @@ def stream_alert_scoring(
 
     watermark = _run(spark, tables_dir, root, handle, lateness)
     if close_at_end:
-        stored = read_if_exists(spark, history_path)
-        tail = _tail(spark, tables_dir, stored.select(*SLOT_COLUMNS) if stored is not None else None, watermark)
-        handle(tail, "end")
+        handle(_tail(spark, tables_dir, _emitted(spark, history_path), watermark), "end")
     scores = read_if_exists(spark, scores_path)
     return scores.select(*SCORE_COLUMNS) if scores is not None else None
