@@ -18,10 +18,26 @@ def _text(c: Column | str | int) -> Column:
     return c.cast("string")
 
 
+def md5_prefix_hex(seed: int | Column, replicate: Column | str | int, user_id: Column | str) -> Column:
+    """The first 8 hex digits of md5('<seed>-<replicate>-<user_id>') as a lowercase string.
+
+    Fixed-width lowercase hex sorts exactly like the number it spells, so ordering and
+    threshold tests can use the string and skip the base conversion.
+    """
+    text = F.concat_ws("-", _text(seed), _text(replicate), _text(user_id))
+    return F.substring(F.md5(text), 1, 8)
+
+
+def hex_threshold(value: int) -> str:
+    """``value`` in [0, 2^32) as 8 lowercase hex digits, comparable with ``md5_prefix_hex``."""
+    if not 0 <= value < TWO_POW_32:
+        raise ValueError("threshold must be in 0 .. 2^32-1")
+    return format(value, "08x")
+
+
 def md5_prefix32(seed: int | Column, replicate: Column | str | int, user_id: Column | str) -> Column:
     """The first 8 hex digits of md5('<seed>-<replicate>-<user_id>') as an integer in [0, 2^32)."""
-    text = F.concat_ws("-", _text(seed), _text(replicate), _text(user_id))
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
+    return F.conv(md5_prefix_hex(seed, replicate, user_id), 16, 10).cast("long")
 
 
 def md5_uniform(seed: int | Column, replicate: Column | str | int, user_id: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import count_action, event_date, lit_date, ratio
-from feedlens.functions.hashing import TWO_POW_32, md5_prefix32, md5_uniform
+from feedlens.functions.hashing import TWO_POW_32, hex_threshold, md5_prefix_hex, md5_uniform
 from feedlens.functions.stats import normal_ppf, normal_sf, poisson_weight, poly, t_pvalue
 from feedlens.operators.ranking import exact_quantiles, prefix_sums, value_counts
 from feedlens.session import ensure_checkpoint_dir
@@ -316,15 +316,35 @@ def group_subsample(units: DataFrame, n: int, seed: int, replicate: int = 0) ->
     The per-group top-n is planned as a partial WindowGroupLimit before the shuffle, so each task
     sends at most n rows per group.
     """
-    h = md5_prefix32(seed, replicate, "user_id")
+    h = md5_prefix_hex(seed, replicate, "user_id")
     w = Window.partitionBy("exp_group").orderBy(h, F.col("user_id"))
     return units.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
+# Generated (unit, replicate) rows per task when a resampling job spreads its units.
+REPLICATE_ROWS_PER_TASK = 4_000_000
+
+
+def spread_for_replicates(units: DataFrame, replicates: int, rows_per_task: int = REPLICATE_ROWS_PER_TASK) -> DataFrame:
+    """Checkpoints a unit table and hash-partitions it on user_id for a replicate explode.
+
+    A unit table is small next to the units x replicates rows generated from it, and after
+    aggregation adaptive execution may pack it into a single partition. The task count is
+    sized from the generated rows instead, so every replicate job runs at full parallelism.
+    The partitioning is a pure function of user_id, so retries see the same assignment.
+    """
+    spark = units.sparkSession
+    ensure_checkpoint_dir(spark)
+    saved = units.checkpoint(eager=True)
+    total = saved.count()
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(total * replicates / rows_per_task))
+    return saved.repartition(parts, "user_id")
+
+
 def _replicate_moments(draws: DataFrame, n: int, metric: str) -> DataFrame:
     w = Window.partitionBy("replicate", "exp_group").orderBy("h", "user_id")
     top = draws.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
-    return top.groupBy("replicate", "exp_group", "group_size").agg(
+    return top.groupBy("replicate", "exp_group").agg(
         F.count(metric).alias("n"), F.avg(metric).alias("mean"), F.var_samp(metric).alias("var")
     )
 
@@ -335,26 +355,37 @@ def aa_pvalues(
     """A/A resampling: per replicate, n users per group by seeded MD5 order, then a Welch test.
 
     Every user's hash is computed for every replicate, but only users under a per-group hash
-    threshold (expected n + 10 sqrt(n) + 64 of them) are shuffled to the top-n step. A replicate
-    whose candidates fall short of n is recomputed without the threshold, so the result is exact.
-    ``candidate_factor`` scales the expected candidate count (below 1 only to exercise that path).
+    threshold (expected n + 10 sqrt(n) + 64 of them) are shuffled to the top-n step, so the
+    shuffle holds about replicates x 2 x (n + 10 sqrt(n) + 64) rows whatever the group sizes.
+    A replicate whose candidates fall short of n is recomputed without the threshold, so the
+    result is exact. ``candidate_factor`` scales the expected candidate count (below 1 only to
+    exercise that path).
     """
     spark = units.sparkSession
-    ensure_checkpoint_dir(spark)
-    pool = units.where(F.col(metric).isNotNull() & F.col("exp_group").isin(a, b)).select("exp_group", "user_id", metric)
-    sizes = pool.groupBy("exp_group").agg(F.count(F.lit(1)).alias("group_size"))
+    pool = spread_for_replicates(
+        units.where(F.col(metric).isNotNull() & F.col("exp_group").isin(a, b)).select("exp_group", "user_id", metric),
+        replicates,
+    )
+    # One row per tested group, so the sizes are read on the driver and enter the plan as literals.
+    sizes = {r["exp_group"]: r["count"] for r in pool.groupBy("exp_group").count().collect()}
     expected = (n + 10 * math.sqrt(n) + 64) * candidate_factor
-    threshold = F.when(
-        F.col("group_size") <= n, F.lit(TWO_POW_32)
-    ).otherwise(F.least(F.lit(TWO_POW_32), F.ceil(F.lit(expected * TWO_POW_32) / F.col("group_size")).cast("long")))
-    sized = pool.join(F.broadcast(sizes.select("exp_group", "group_size", threshold.alias("thr"))), "exp_group")
-    draws = sized.select(
-        "exp_group", "user_id", metric, "group_size", "thr",
+    thresholds = {
+        g: TWO_POW_32 if size <= n else min(TWO_POW_32, math.ceil(expected * TWO_POW_32 / size)) for g, size in sizes.items()
+    }
+    # Hash prefixes are compared as fixed-width hex strings; a group taken whole has no bound.
+    below = F.lit(True)
+    for g, value in thresholds.items():
+        bound = F.lit(True) if value >= TWO_POW_32 else F.col("h") < F.lit(hex_threshold(value))
+        below = F.when(F.col("exp_group") == g, bound).otherwise(below)
+    draws = pool.select(
+        "exp_group", "user_id", metric,
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(replicates - 1).cast("long"))).alias("replicate"),
-    ).withColumn("h", md5_prefix32(seed, F.col("replicate"), "user_id"))
-    moments = _replicate_moments(draws.where(F.col("h") < F.col("thr")), n, metric).checkpoint(eager=True)
-    short = moments.where(F.col("n") < F.least(F.col("group_size"), F.lit(n))).select("replicate", "exp_group")
-    redo_draws = sized.join(F.broadcast(short), "exp_group").withColumn("h", md5_prefix32(seed, F.col("replicate"), "user_id"))
+    ).withColumn("h", md5_prefix_hex(seed, F.col("replicate"), "user_id"))
+    moments = _replicate_moments(draws.where(below), n, metric).checkpoint(eager=True)
+    size_of = F.create_map(*[F.lit(x) for kv in sizes.items() for x in kv]) if sizes else F.create_map()
+    # At most two rows per replicate, so the list of replicates to redo has a proven bound.
+    short = moments.where(F.col("n") < F.least(size_of[F.col("exp_group")], F.lit(n))).select("replicate", "exp_group")
+    redo_draws = pool.join(F.broadcast(short), "exp_group").withColumn("h", md5_prefix_hex(seed, F.col("replicate"), "user_id"))
     redone = _replicate_moments(redo_draws, n, metric)
     final = moments.join(short, ["replicate", "exp_group"], "left_anti").unionByName(redone)
     side = {"a": a, "b": b}
@@ -395,7 +426,7 @@ def poisson_bootstrap(units: DataFrame, groups: list[int], replicates: int, seed
     Users x replicates rows stream through a generator into a partial aggregate, so only the
     per-(replicate, group) sums are shuffled.
     """
-    rows = units.where(F.col("exp_group").isin(groups)).select(
+    rows = spread_for_replicates(units.where(F.col("exp_group").isin(groups)), replicates).select(
         "exp_group", "user_id", "likes", "views",
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(replicates - 1).cast("long"))).alias("replicate"),
     )

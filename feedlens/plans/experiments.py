@@ -148,12 +148,23 @@ def aa_split_validation(
 ) -> DataFrame:
     """Share of A/A p-values at or below alpha, with the group sizes and the verdict."""
     u = _aa_units(spark, tables_dir).where(F.col("ctr").isNotNull())
-    rate = ops.false_positive_rate(ops.aa_pvalues(u, AA_GROUP_A, AA_GROUP_B, n, replicates, seed), alpha)
-    sizes = u.agg(
-        F.count_if(F.col("exp_group") == AA_GROUP_A).alias("users_a"),
-        F.count_if(F.col("exp_group") == AA_GROUP_B).alias("users_b"),
+    pvalues = ops.aa_pvalues(u, AA_GROUP_A, AA_GROUP_B, n, replicates, seed)
+    # Group sizes and the replicate verdicts come from one aggregate over both inputs.
+    units_part = u.select("exp_group", F.lit(None).cast("double").alias("p_value"), F.lit(False).alias("_replicate"))
+    tests_part = pvalues.select(F.lit(None).cast("int").alias("exp_group"), "p_value", F.lit(True).alias("_replicate"))
+    both = units_part.unionByName(tests_part)
+    stats = both.agg(
+        F.count_if(~F.col("_replicate") & (F.col("exp_group") == AA_GROUP_A)).alias("users_a"),
+        F.count_if(~F.col("_replicate") & (F.col("exp_group") == AA_GROUP_B)).alias("users_b"),
+        F.count_if(F.col("_replicate")).alias("replicates"),
+        F.avg(F.when(F.col("_replicate"), F.when(F.col("p_value") <= alpha, 1.0).otherwise(0.0))).alias("false_positive_rate"),
+    )
+    rate = F.col("false_positive_rate")
+    return stats.select(
+        "users_a", "users_b", "replicates", rate.alias("false_positive_rate"),
+        F.sqrt(F.try_divide(rate * (1 - rate), F.col("replicates"))).alias("std_error"),
+        (rate <= alpha).alias("passed"),
     )
-    return sizes.join(rate, how="cross").select("users_a", "users_b", "replicates", "false_positive_rate", "std_error", "passed")
 
 
 def poisson_bootstrap(spark: SparkSession, tables_dir: str, replicates: int = BOOTSTRAP_REPLICATES, seed: int = SEED) -> DataFrame:
