@@ -136,6 +136,11 @@ def seen_oses(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return feed.select("os").unionByName(messages.select("os")).where(F.col("os").isNotNull()).distinct()
 
 
+def value_oses(values: DataFrame) -> DataFrame:
+    """Distinct OS values of slot metrics; the same set as ``seen_oses`` of the logs they came from."""
+    return values.select("os").distinct()
+
+
 def alert_messages(alerts: DataFrame) -> DataFrame:
     """One text per flagged bucket with a key built from os, metric and bucket only."""
     flagged = alerts.where(F.col("is_alert"))

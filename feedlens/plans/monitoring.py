@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import monitoring as ops
 from feedlens.plans.defaults import ALERT_COEF, ALERT_FIRST_DAY, ALERT_LAST_DAY, SNAPSHOT_NOW
-from feedlens.session import fresh_dir
+from feedlens.session import ensure_checkpoint_dir, fresh_dir
 from feedlens.sources.sinks import append_outbox
 from feedlens.sources.tables import feed_actions, message_actions
 
@@ -31,14 +31,24 @@ def _inputs(spark: SparkSession, tables_dir: str, first: dt.date, last: dt.date)
     )
 
 
+def slot_values(spark: SparkSession, tables_dir: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Slot metrics of [first - 14 days, last], computed once and checkpointed.
+
+    Scoring reads them several times (observed values, history, the OS list); the table has one
+    row per OS, bucket and metric, so saving it is cheap and the logs are scanned once.
+    """
+    feed, messages = _inputs(spark, tables_dir, first, last)
+    ensure_checkpoint_dir(spark)
+    return ops.slot_values(feed, messages).checkpoint(eager=True)
+
+
 def scored_range(
     spark: SparkSession, tables_dir: str, from_day: dt.date, to_day: dt.date, now: dt.datetime, coef: float | None
 ) -> tuple[DataFrame, DataFrame]:
     """(observed slot values, scored grid) for every bucket of [from_day, to_day] closed by ``now``."""
-    feed, messages = _inputs(spark, tables_dir, from_day, to_day)
-    values = ops.slot_values(feed, messages)
+    values = slot_values(spark, tables_dir, from_day, to_day)
     end = min(dt.datetime.combine(to_day, dt.time(23, 45)), last_closed_bucket(now))
-    grid = ops.bucket_grid(ops.seen_oses(feed, messages), dt.datetime.combine(from_day, dt.time()), end)
+    grid = ops.bucket_grid(ops.value_oses(values), dt.datetime.combine(from_day, dt.time()), end)
     return values, ops.score_buckets(values, grid, coef)
 
 
@@ -94,9 +104,8 @@ def anomaly_alert_run(
     """
     bucket = last_closed_bucket(now)
     day = bucket.date()
-    feed, messages = _inputs(spark, tables_dir, day, day)
-    values = ops.slot_values(feed, messages)
-    grid = ops.bucket_grid(ops.seen_oses(feed, messages), bucket, bucket)
+    values = slot_values(spark, tables_dir, day, day)
+    grid = ops.bucket_grid(ops.value_oses(values), bucket, bucket)
     scored = ops.score_buckets(values, grid, coef)
     outbox = outbox_path or fresh_dir(spark, "alert-outbox")
     messages_out = ops.alert_messages(scored).select(
