@@ -2,9 +2,10 @@
 
 The event time is wall-clock without a zone; watermarks need a zoned timestamp, so the stream
 reads the wall-clock as UTC (independent of the session zone) for the watermark and keeps the
-original bucket start as TIMESTAMP_NTZ for output. Distinct users per bucket come from
-``size(collect_set(...))`` because distinct counts are not supported on streams; the set is
-bounded by the users active in one bucket.
+original bucket start as TIMESTAMP_NTZ for output. Distinct counts are not supported on streams,
+so distinct users per bucket come from two chained windowed aggregations: one per (bucket, user),
+then one per bucket counting those rows. State is one small row per active user and bucket,
+spread over tasks by user, instead of one growing set per bucket.
 
 Each micro-batch is written under its batch id with overwrite, so a replayed batch after a
 restart rewrites the same files instead of adding rows; alerts go through the outbox, which
@@ -63,11 +64,14 @@ def slot_stream(feed: DataFrame, messages: DataFrame, lateness: str = "1 hour")
         F.lit(0).cast("long").alias("is_like"), F.lit(0).cast("long").alias("is_view"), F.lit(1).cast("long").alias("is_message"),
     )
     events = f.unionByName(m).withColumn("event_ts", _event_ts()).withWatermark("event_ts", lateness)
-    grouped = events.groupBy(
-        "source", "os", F.window("event_ts", "15 minutes").alias("w"), quarter_hour("time").alias("bucket")
+    per_user = events.groupBy(
+        "source", "os", F.window("event_ts", "15 minutes").alias("w"), quarter_hour("time").alias("bucket"), "user_id"
+    ).agg(F.sum("is_like").alias("likes"), F.sum("is_view").alias("views"), F.sum("is_message").alias("messages"))
+    grouped = per_user.groupBy(
+        "source", "os", F.window(F.window_time("w"), "15 minutes").alias("w"), "bucket"
     ).agg(
-        F.size(F.collect_set("user_id")).cast("long").alias("active_users"),
-        F.sum("is_like").alias("likes"), F.sum("is_view").alias("views"), F.sum("is_message").alias("messages"),
+        F.count(F.lit(1)).alias("active_users"),
+        F.sum("likes").alias("likes"), F.sum("views").alias("views"), F.sum("messages").alias("messages"),
     )
     feed_side = F.col("source") == "feed"
     return grouped.select(
@@ -89,7 +93,7 @@ def _batch_slots(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return f.unionByName(m).select(*SLOT_COLUMNS)
 
 
-def _run(spark: SparkSession, tables_dir: str, root: str, handler, lateness: str):
+def _run(spark: SparkSession, tables_dir: str, root: str, handler, lateness: str) -> None:
     feed = read_stream(spark, tables_dir, "feed_actions", FEED_SCHEMA)
     messages = read_stream(spark, tables_dir, "message_actions", MESSAGE_SCHEMA)
     query = (
@@ -101,9 +105,6 @@ def _run(spark: SparkSession, tables_dir: str, root: str, handler, lateness: str
         .start()
     )
     query.awaitTermination()
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    return dt.datetime.fromisoformat(mark.replace("Z", "")) if mark else None
 
 
 def _emitted(spark: SparkSession, path: str) -> DataFrame | None:
@@ -114,11 +115,17 @@ def _emitted(spark: SparkSession, path: str) -> DataFrame | None:
     return stored.where(F.col("batch_id").cast("string") != "end").select(*SLOT_COLUMNS)
 
 
-def _tail(spark: SparkSession, tables_dir: str, stored: DataFrame | None, watermark: dt.datetime | None) -> DataFrame:
-    """Buckets still open when a bounded input ends: those not emitted, from rows after the watermark."""
+def _tail(spark: SparkSession, tables_dir: str, stored: DataFrame | None) -> DataFrame:
+    """Buckets still open when a bounded input ends, from the rows after the last emitted bucket.
+
+    Append mode emits a bucket once the watermark passes its end, and the watermark is global,
+    so every bucket not emitted starts after the latest emitted one, whatever the lag of the
+    chained aggregations. Reading one aggregate row of the emitted table gives that point.
+    """
     feed, messages = feed_actions(spark, tables_dir), message_actions(spark, tables_dir)
-    if watermark is not None:
-        since = F.lit((watermark - dt.timedelta(minutes=15)).isoformat(sep=" ")).cast("timestamp_ntz")
+    last = stored.agg(F.max("bucket")).first()[0] if stored is not None else None
+    if last is not None:
+        since = F.lit((last + dt.timedelta(minutes=15)).isoformat(sep=" ")).cast("timestamp_ntz")
         feed, messages = feed.where(F.col("time") >= since), messages.where(F.col("time") >= since)
     tail = _batch_slots(feed, messages)
     if stored is not None:
@@ -133,7 +140,7 @@ def stream_slot_metrics(
 
     ``root`` holds the checkpoint and the output table; rerunning with the same root resumes
     from the checkpoint. With ``close_at_end`` the buckets still open when a bounded input ends
-    are closed from the rows after the final watermark, each bucket still written once.
+    are closed from the rows after the last emitted bucket, each bucket still written once.
     """
     root = root or fresh_dir(spark, "slot-stream")
     out = f"{root}/slots"
@@ -141,9 +148,9 @@ def stream_slot_metrics(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    watermark = _run(spark, tables_dir, root, write, lateness)
+    _run(spark, tables_dir, root, write, lateness)
     if close_at_end:
-        tail = _tail(spark, tables_dir, _emitted(spark, out), watermark)
+        tail = _tail(spark, tables_dir, _emitted(spark, out))
         tail.write.mode("overwrite").parquet(f"{out}/batch_id=end")
     stored = read_if_exists(spark, out)
     if stored is None:
@@ -220,8 +227,8 @@ def stream_alert_scoring(
             outbox,
         )
 
-    watermark = _run(spark, tables_dir, root, handle, lateness)
+    _run(spark, tables_dir, root, handle, lateness)
     if close_at_end:
-        handle(_tail(spark, tables_dir, _emitted(spark, history_path), watermark), "end")
+        handle(_tail(spark, tables_dir, _emitted(spark, history_path)), "end")
     scores = read_if_exists(spark, scores_path)
     return scores.select(*SCORE_COLUMNS) if scores is not None else None
