@@ -310,11 +310,21 @@ def mann_whitney_u(units: DataFrame, a: int, b: int, metrics: list[str], alterna
     return with_alt.select("metric", "alternative", "n_a", "n_b", "u", z.alias("z"), p.alias("p_value"))
 
 
+def candidate_count(n: int, candidate_factor: float = 1.0) -> float:
+    """Expected candidates per group under the hash threshold of a top-n draw: n + 10 sqrt(n) + 64.
+
+    The count of units below the threshold is binomial around this mean, so falling short of n
+    is about ten standard deviations away; a group that does fall short is drawn again in full.
+    """
+    return (n + 10 * math.sqrt(n) + 64) * candidate_factor
+
+
 def group_subsample(units: DataFrame, n: int, seed: int, replicate: int = 0) -> DataFrame:
     """Exactly n units per group: those with the smallest seeded MD5 prefix, ties by user_id.
 
     The per-group top-n is planned as a partial WindowGroupLimit before the shuffle, so each task
-    sends at most n rows per group.
+    sends at most n rows per group and the task that ranks a group sees at most n x tasks rows,
+    from a single pass over the units.
     """
     h = md5_prefix_hex(seed, replicate, "user_id")
     w = Window.partitionBy("exp_group").orderBy(h, F.col("user_id"))
@@ -368,7 +378,7 @@ def aa_pvalues(
     )
     # One row per tested group, so the sizes are read on the driver and enter the plan as literals.
     sizes = {r["exp_group"]: r["count"] for r in pool.groupBy("exp_group").count().collect()}
-    expected = (n + 10 * math.sqrt(n) + 64) * candidate_factor
+    expected = candidate_count(n, candidate_factor)
     thresholds = {
         g: TWO_POW_32 if size <= n else min(TWO_POW_32, math.ceil(expected * TWO_POW_32 / size)) for g, size in sizes.items()
     }

@@ -54,6 +54,16 @@ def test_subsample_is_partition_independent(spark):
     assert sorted(a) == sorted(b) and len(a) == 50
 
 
+def test_subsample_matches_brute_force(spark):
+    units = _units(spark, n=400)
+    rows = units.collect()
+    got = ops.group_subsample(units, 25, 42, 3).collect()
+    assert len(got) == 50
+    for g in (2, 3):
+        want = sorted((u for u in rows if u.exp_group == g), key=lambda u: (_h(42, 3, u.user_id), u.user_id))[:25]
+        assert sorted(r.user_id for r in got if r.exp_group == g) == sorted(u.user_id for u in want)
+
+
 def test_poisson_bootstrap_matches_brute_force(spark):
     units = _units(spark).where("exp_group = 2")
     cdf = poisson_cdf()
