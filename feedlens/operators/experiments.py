@@ -175,30 +175,39 @@ def shapiro_wilk(units: DataFrame, metric: str = "ctr", max_calibrated: int = 50
     )
 
 
-def histogram(df: DataFrame, value: str, bins: int, group_col: str = "exp_group") -> DataFrame:
+def histogram(df: DataFrame, value: str, bins: int, group_col: str | None = "exp_group") -> DataFrame:
     """Equal-width bins shared by all groups, from the overall minimum to the maximum.
 
     Bin k covers [lo0 + (k-1)w, lo0 + kw); the maximum falls in the last bin; when all values are
-    equal there is one bin. Every (group, bin) appears, empty bins with count 0.
+    equal there is one bin. Every (group, bin) appears, empty bins with count 0. With
+    ``group_col=None`` the whole input is one series and the output has no group column.
     """
-    values = df.where(F.col(value).isNotNull()).select(group_col, F.col(value).cast("double").alias("v"))
-    lo0 = values.select(F.min("v")).scalar()
-    hi0 = values.select(F.max("v")).scalar()
+    key = group_col or "_series"
+    source = df if group_col else df.withColumn(key, F.lit(0))
+    # The input (often a bootstrap or a unit table) is computed once; nulls stay so that a group
+    # without values still gets its empty bins.
+    ensure_checkpoint_dir(df.sparkSession)
+    saved = source.select(key, F.col(value).cast("double").alias("v")).checkpoint(eager=True)
+    values = saved.where(F.col("v").isNotNull())
+    # The range is one global aggregate row, read once so the bins enter the plan as literals.
+    lo0, hi0 = values.agg(F.min("v"), F.max("v")).first()
+    lo0, hi0 = F.lit(lo0).cast("double"), F.lit(hi0).cast("double")
     width = (hi0 - lo0) / bins
     nbins = F.when(hi0 == lo0, F.lit(1)).otherwise(F.lit(bins))
     idx = F.when(hi0 == lo0, F.lit(1)).otherwise(F.least(F.floor((F.col("v") - lo0) / width).cast("int") + 1, F.lit(bins)))
-    counts = values.groupBy(group_col, idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counts = values.groupBy(key, idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = (
-        df.select(group_col).distinct()
+        saved.select(key).distinct()
         .where(lo0.isNotNull())
-        .select(group_col, F.explode(F.sequence(F.lit(1), nbins)).alias("bin"))
+        .select(key, F.explode(F.sequence(F.lit(1), nbins)).alias("bin"))
     )
     lo = F.when(hi0 == lo0, lo0).otherwise(lo0 + (F.col("bin") - 1) * width)
     hi = F.when(hi0 == lo0, hi0).otherwise(F.when(F.col("bin") == bins, hi0).otherwise(lo0 + F.col("bin") * width))
-    return grid.join(counts, [group_col, "bin"], "left").select(
-        group_col, F.col("bin").cast("int").alias("bin"), lo.alias("lo"), hi.alias("hi"),
+    out = grid.join(counts, [key, "bin"], "left").select(
+        key, F.col("bin").cast("int").alias("bin"), lo.alias("lo"), hi.alias("hi"),
         F.coalesce(F.col("count"), F.lit(0).cast("long")).alias("count"),
     )
+    return out if group_col else out.drop(key)
 
 
 def box_stats(units: DataFrame, metric: str = "ctr", whisker: float = 1.5) -> DataFrame:

@@ -182,6 +182,32 @@ def bootstrap_histogram(spark: SparkSession, tables_dir: str, bins: int = 100) -
     return ops.histogram(poisson_bootstrap(spark, tables_dir), "ctr", bins)
 
 
+def bootstrap_diff_histogram(spark: SparkSession, tables_dir: str, bins: int = 50) -> DataFrame:
+    """Control minus treatment bootstrap CTR in equal bins, the data behind the difference plot."""
+    return ops.histogram(bootstrap_diff(spark, tables_dir), "diff", bins, group_col=None)
+
+
+def aa_ctr_histogram(spark: SparkSession, tables_dir: str, bins: int = 50) -> DataFrame:
+    """Per-user CTR of the two A/A groups in the A/A week, in bins shared by both groups."""
+    return ops.histogram(_aa_units(spark, tables_dir), "ctr", bins)
+
+
+def linearized_likes_histogram(spark: SparkSession, tables_dir: str, bins: int = 50) -> DataFrame:
+    """Per-user linearized likes of each control-treatment pair, in bins shared within the pair.
+
+    Each pair is its own chart, so each gets its own range; rows carry the pair and the group.
+    """
+    unit_table = units(spark, tables_dir)
+    out = None
+    for control, treatment in LINEARIZED_PAIRS:
+        lin = ops.linearized_likes(unit_table, {control: control, treatment: control})
+        hist = ops.histogram(lin, "linearized_likes", bins).select(
+            F.lit(control).alias("control_group"), F.lit(treatment).alias("treatment_group"), "*"
+        )
+        out = hist if out is None else out.unionByName(hist)
+    return out
+
+
 def linearized_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-user linearized likes against each unit's control group."""
     return ops.linearized_likes(units(spark, tables_dir), LINEARIZED_CONTROL).drop("ctr")
@@ -356,3 +382,34 @@ FROM experiment_export e
 WHERE e.likes >= 0 AND e.views >= 0 AND NOT (e.likes > 0 AND e.views = 0)
   AND NOT EXISTS (SELECT 1 FROM bad_key b WHERE b.exp_group = e.exp_group AND b.user_id = e.user_id)
 """
+
+
+def _histogram_sql(values: str, bins: int, grouped: bool = True) -> str:
+    """Shared-bin histogram of ``values`` (columns exp_group, v; or v alone when not grouped)."""
+    g = "exp_group" if grouped else "0 AS exp_group"
+    out = "g.exp_group, " if grouped else ""
+    return f"""
+WITH u AS (SELECT {g}, v FROM ({values})),
+r AS (SELECT min(v) AS lo0, max(v) AS hi0 FROM u),
+b AS (SELECT exp_group, CASE WHEN hi0 = lo0 THEN 1
+                             ELSE least(CAST(floor((v - lo0) / ((hi0 - lo0) / {bins})) AS INTEGER) + 1, {bins}) END AS bin
+      FROM u, r WHERE v IS NOT NULL),
+g AS (SELECT DISTINCT exp_group FROM u),
+k AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, {bins} + 1))
+SELECT {out}k.bin, CASE WHEN hi0 = lo0 THEN lo0 ELSE lo0 + (k.bin - 1) * (hi0 - lo0) / {bins} END AS lo,
+       CASE WHEN hi0 = lo0 OR k.bin = {bins} THEN hi0 ELSE lo0 + k.bin * (hi0 - lo0) / {bins} END AS hi,
+       (SELECT count(*) FROM b WHERE b.exp_group = g.exp_group AND b.bin = k.bin) AS count
+FROM g, k, r WHERE lo0 IS NOT NULL AND (hi0 > lo0 OR k.bin = 1)
+"""
+
+
+BOOTSTRAP_DIFF_HISTOGRAM_SQL = _histogram_sql(f"SELECT diff AS v FROM ({BOOTSTRAP_DIFF_SQL})", 50, grouped=False)
+
+AA_CTR_HISTOGRAM_SQL = _histogram_sql(f"SELECT exp_group, ctr AS v FROM ({_AA_UNITS})", 50)
+
+LINEARIZED_LIKES_HISTOGRAM_SQL = " UNION ALL ".join(
+    f"SELECT {c} AS control_group, {t} AS treatment_group, * FROM ("
+    + _histogram_sql(f"SELECT exp_group, linearized_likes AS v FROM ({LINEARIZED_LIKES_SQL}) WHERE exp_group IN ({c}, {t})", 50)
+    + ")"
+    for c, t in LINEARIZED_PAIRS
+)
