@@ -1,4 +1,7 @@
-"""Builds small table folders for tests from rows written out by the test itself."""
+"""Builds small table folders for tests from rows written out by the test itself.
+
+Every row is made up for the tests: ids, times, and the country and city names are invented.
+"""
 
 from __future__ import annotations
 
