@@ -117,7 +117,8 @@ def shapiro_wilk(units: DataFrame, metric: str = "ctr", max_calibrated: int = 50
         "exp_group", "n", "x", "lo", "hi",
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("hi") - F.col("lo")) / _SW_CHUNK).cast("long"))).alias("c"),
     ).select("exp_group", "n", "x", "hi", (F.col("lo") + F.col("c") * _SW_CHUNK).alias("c_lo"))
-    chunks = chunks.repartition(int(units.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Hashing on the chunk key spreads chunks evenly and gives every retry the same assignment.
+    chunks = chunks.repartition(int(units.sparkSession.conf.get("spark.sql.shuffle.partitions")), "exp_group", "x", "c_lo")
     ranks = chunks.select(
         "exp_group", "n", "x",
         F.explode(F.sequence(F.col("c_lo"), F.least(F.col("hi"), F.col("c_lo") + (_SW_CHUNK - 1)))).alias("i"),
