@@ -33,3 +33,54 @@ def test_stream_alerts_agree_with_batch_scoring(spark, data_root, tmp_path):
     slots.stream_alert_scoring(spark, tables, root)
     assert spark.read.parquet(f"{root}/outbox").count() == n
     assert outbox.groupBy("message_key").count().where("count > 1").count() == 0
+
+
+def _append(spark, folder, feed=(), messages=()):
+    from feedlens.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
+
+    spark.createDataFrame(list(feed), FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/feed_actions.parquet")
+    spark.createDataFrame(list(messages), MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{folder}/message_actions.parquet"
+    )
+
+
+def test_stream_resumes_with_new_files_and_late_rows(spark, tmp_path):
+    from tests.tables import feed_row, message_row
+
+    # Invented rows: two users over one morning, then a second load with newer and late rows.
+    folder = str(tmp_path / "tables")
+    first_feed = [feed_row(u, f"2025-12-01 {h:02d}:{m:02d}:00", a, os=os_)
+                  for u, os_ in [(1, "iOS"), (2, "Android")] for h in (9, 10, 11) for m in (5, 20, 50)
+                  for a in ("view", "like")]
+    first_msgs = [message_row(1, 2, f"2025-12-01 {h:02d}:10:00") for h in (9, 10, 11)]
+    _append(spark, folder, first_feed, first_msgs)
+    root = str(tmp_path / "stream")
+    slots.stream_slot_metrics(spark, folder, root)
+    # Second load: new hours, plus rows inside the 1-hour allowance for buckets still open.
+    later_feed = [feed_row(1, f"2025-12-01 {h:02d}:35:00", "view") for h in (12, 13)]
+    late_feed = [feed_row(2, "2025-12-01 11:55:00", "like", os="Android"), feed_row(3, "2025-12-01 11:40:00", "view")]
+    _append(spark, folder, later_feed + late_feed, [message_row(2, 1, "2025-12-01 12:40:00", os="Android")])
+    resumed = slots.stream_slot_metrics(spark, folder, root)
+    assert_same(resumed, duck(folder), STREAM_SQL)
+    assert resumed.groupBy("source", "os", "bucket").count().where("count > 1").count() == 0
+
+
+def test_stream_alerts_send_nothing_twice_across_loads(spark, tmp_path):
+    from tests.tables import feed_row
+
+    # Invented rows: fourteen days of one slot, then a spike in a second load.
+    folder = str(tmp_path / "tables")
+    base = [feed_row(1, f"2025-12-{d:02d} 06:05:00", "view") for d in range(1, 15)]
+    _append(spark, folder, base)
+    root = str(tmp_path / "alerts")
+    slots.stream_alert_scoring(spark, folder, root)
+    spike = [feed_row(u, "2025-12-15 06:05:00", "view") for u in range(1, 40)]
+    _append(spark, folder, spike + [feed_row(1, "2025-12-15 09:00:00", "view")])
+    scored = slots.stream_alert_scoring(spark, folder, root)
+    outbox = spark.read.parquet(f"{root}/outbox")
+    assert outbox.groupBy("message_key").count().where("count > 1").count() == 0
+    spiked = scored.where("metric = 'views' AND bucket = TIMESTAMP_NTZ'2025-12-15 06:00:00'").collect()
+    assert len(spiked) == 1 and spiked[0].value == 39.0 and spiked[0].is_alert is True
+    n = outbox.count()
+    slots.stream_alert_scoring(spark, folder, root)
+    assert spark.read.parquet(f"{root}/outbox").count() == n
