@@ -94,6 +94,14 @@ def welch_ttest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.welch_ttest(_ab_units(spark, tables_dir), AB_CONTROL, AB_TREATMENT, ["ctr", "views"])
 
 
+def aa_welch_ttest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Welch t-test of per-user CTR between the two A/A groups over the whole A/A week.
+
+    The check made before resampling: with no treatment, the full groups should not differ.
+    """
+    return ops.welch_ttest(_aa_units(spark, tables_dir), AA_GROUP_A, AA_GROUP_B, ["ctr"])
+
+
 def mann_whitney_u(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mann-Whitney tests of CTR and views between the A/B groups, in three alternatives."""
     return ops.mann_whitney_u(_ab_units(spark, tables_dir), AB_CONTROL, AB_TREATMENT, ["ctr", "views"])

@@ -235,3 +235,16 @@ def test_app_report_sends_each_section_once(spark, tables, tmp_path):
     reports.app_metrics_report(spark, tables, outbox_path=outbox, export_path=export)
     stored = spark.read.parquet(outbox).collect()
     assert sorted(r.message_key for r in stored) == sorted(r.message_key for r in first)
+
+
+def test_aa_welch_ttest_on_the_whole_groups(spark, tables):
+    units = experiments.units(spark, tables, [2, 3], AA_FIRST_DAY, AA_LAST_DAY).collect()
+    a = [u.ctr for u in units if u.exp_group == 2 and u.ctr is not None]
+    b = [u.ctr for u in units if u.exp_group == 3 and u.ctr is not None]
+    t, df = _welch(a, b)
+    got = {r.alternative: r for r in experiments.aa_welch_ttest(spark, tables).collect()}
+    assert set(got) == {"two-sided", "less", "greater"}
+    for r in got.values():
+        assert (r.metric, r.n_a, r.n_b) == ("ctr", len(a), len(b))
+        assert math.isclose(r.t, t, rel_tol=1e-9) and math.isclose(r.df, df, rel_tol=1e-9)
+    assert math.isclose(got["less"].p_value + got["greater"].p_value, 1.0, abs_tol=1e-12)
