@@ -17,9 +17,11 @@ from feedlens.operators import kpis
 from feedlens.plans import incremental
 from feedlens.plans.defaults import FIRST_LOG_DAY, REPORT_DAY
 from feedlens.session import ensure_checkpoint_dir, fresh_dir
-from feedlens.sources.schemas import ROLLUP_SCHEMA, SLOT_HISTORY_SCHEMA
+from feedlens.sources.manifest import list_files, new_files, read_manifest, save_manifest
+from feedlens.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA, ROLLUP_SCHEMA, SLOT_HISTORY_SCHEMA
 from feedlens.sources.sinks import read_if_exists, write_partitions
 from feedlens.sources.tables import feed_actions, message_actions
+from feedlens.sources.tables import table_path as input_path
 
 ROLLUP_COLUMNS = ["event_date", "dimension", "dimension_value", *ops.COUNTERS]
 
@@ -124,22 +126,54 @@ def rollup_late_data_merge(
 SLOT_HISTORY_COLUMNS = ["source", "os", "bucket", "active_users", "likes", "views", "messages"]
 
 
+def _days_of(events: DataFrame) -> set[dt.date]:
+    """Calendar days with rows (one per day, so collecting them is bounded)."""
+    return {r.event_date for r in events.select(event_date("time").alias("event_date")).distinct().collect()}
+
+
+def _days_from_new_files(spark: SparkSession, files: dict, manifest_path: str) -> list[dt.date] | None:
+    """Days with rows in files added since the last run, or None if the logs were rewritten.
+
+    Only the added files are read. None (rewritten, or no record yet) sends the caller to the
+    content fingerprints.
+    """
+    recorded = read_manifest(spark, manifest_path)
+    if recorded is None:
+        return None
+    schemas = {"feed_actions": FEED_SCHEMA, "message_actions": MESSAGE_SCHEMA}
+    days: set[dt.date] = set()
+    for name, current in files.items():
+        added = new_files(recorded.get(name, {}), current)
+        if added is None:
+            return None
+        if added:
+            days |= _days_of(spark.read.schema(schemas[name]).parquet(*added))
+    return sorted(d for d in days if d is not None)
+
+
 def slot_history_upsert(
     spark: SparkSession, tables_dir: str, table_path: str | None = None, state_path: str | None = None
 ) -> DataFrame:
     """Keeps a table of slot metrics per source, OS and 15-minute bucket current with late rows.
 
     Days whose feed or message rows changed are recomputed and their partitions replaced, so a
-    late row updates its bucket instead of adding a second row.
+    late row updates its bucket instead of adding a second row. A slot day depends on that day's
+    rows only, so when the logs only gained files since the last run, the changed days are read
+    from the new files alone; otherwise per-day content fingerprints of the whole logs decide.
     """
     root = fresh_dir(spark, "slot-history") if table_path is None else None
     path = table_path or f"{root}/slots"
     state = state_path or (f"{root}/fingerprints" if root else f"{path.rstrip('/')}_fingerprints")
+    manifest_path = f"{state.rstrip('/')}_files"
+    files = {name: list_files(spark, input_path(tables_dir, name)) for name in ("feed_actions", "message_actions")}
     feed, messages = feed_actions(spark, tables_dir), message_actions(spark, tables_dir)
-    current = incremental.combine(
-        [incremental.rows_fingerprint(feed, "feed_fp"), incremental.rows_fingerprint(messages, "messages_fp")]
-    )
-    snapshot, days = incremental.changed_days(spark, current, state)
+    snapshot = None
+    days = _days_from_new_files(spark, files, manifest_path)
+    if days is None:
+        current = incremental.combine(
+            [incremental.rows_fingerprint(feed, "feed_fp"), incremental.rows_fingerprint(messages, "messages_fp")]
+        )
+        snapshot, days = incremental.changed_days(spark, current, state)
     if days:
         f = kpis.feed_slot_metrics(incremental.on_days(feed, days)).select(
             F.lit("feed").alias("source"), "os", "bucket", "active_users", "likes", "views",
@@ -150,7 +184,10 @@ def slot_history_upsert(
             F.lit(None).cast("long").alias("likes"), F.lit(None).cast("long").alias("views"), "messages",
         )
         write_partitions(f.unionByName(m).withColumn("day", F.to_date("bucket")), path, "day")
-        incremental.save_fingerprints(snapshot, state)
+        if snapshot is not None:
+            incremental.save_fingerprints(snapshot, state)
+    # Recorded after the write: a stop in between only makes the next run redo the same days.
+    save_manifest(spark, files, manifest_path)
     table = read_if_exists(spark, path, SLOT_HISTORY_SCHEMA)
     if table is None:
         table = spark.createDataFrame([], SLOT_HISTORY_SCHEMA)

@@ -99,3 +99,29 @@ def test_outbox_sends_each_key_once(spark, tmp_path):
     append_outbox(spark, msgs, path)
     assert read_outbox(spark, path).count() == 2
     assert read_outbox(spark, path).where(F.col("message_key") == "k1").count() == 1
+
+
+def test_slot_history_reads_only_added_files(spark, tmp_path):
+    from feedlens.sources.schemas import FEED_SCHEMA
+
+    feed, messages = _rows()
+    tables = str(tmp_path / "t")
+    path, state = str(tmp_path / "slots"), str(tmp_path / "state")
+    write_tables(spark, tables, feed, messages)
+    rollup.slot_history_upsert(spark, tables, path, state)
+    before, fingerprints = _files(path), _files(state)
+    # A new file arrives with a late row for 2025-12-03 and a row for a new day.
+    added = [feed_row(9, "2025-12-03 01:12:00", "view", os="iOS"), feed_row(9, "2025-12-07 08:00:00", "like", os="iOS")]
+    spark.createDataFrame(added, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tables}/feed_actions.parquet")
+    out = rollup.slot_history_upsert(spark, tables, path, state)
+    assert_same(out, duck(tables), rollup.SLOT_HISTORY_UPSERT_SQL)
+    after = _files(path)
+    kept = {p for p in before if "day=2025-12-03" not in p}
+    assert all(after.get(p) == before[p] for p in kept)
+    assert not any(p in after for p in before if "day=2025-12-03" in p)
+    assert any("day=2025-12-07" in p for p in after)
+    # The days came from the added file alone: the content fingerprints were not recomputed.
+    assert _files(state) == fingerprints
+    again = rollup.slot_history_upsert(spark, tables, path, state)
+    assert _files(path) == after
+    assert again.count() == out.count()
