@@ -82,3 +82,55 @@ def on_days(events: DataFrame, days: list[dt.date]) -> DataFrame:
     """Rows on the listed days; the min/max range reaches the scan, the list makes it exact."""
     d = event_date("time")
     return events.where(d.between(F.lit(min(days)), F.lit(max(days))) & d.isin(days))
+
+
+PROFILE_KEY = ["user_id", "gender", "age", "os"]
+
+
+def profile_state(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """(user_id, gender, age, os, from_feed): feed tuples of feed users, sent-message tuples of the rest.
+
+    The same tuples as the rollup's profiles, flagged by origin so that added rows can update them.
+    """
+    from_feed = feed.select(*PROFILE_KEY).distinct().withColumn("from_feed", F.lit(True))
+    feed_ids = feed.select("user_id").distinct()
+    from_messages = (
+        messages.select(*PROFILE_KEY).distinct().join(feed_ids, "user_id", "left_anti").withColumn("from_feed", F.lit(False))
+    )
+    return from_feed.unionByName(from_messages)
+
+
+def merge_profiles(stored: DataFrame, new_feed: DataFrame, new_messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The profile state after rows were added, and the users whose profile tuples changed.
+
+    Only users acting in the added rows can change. Their tuples are the stored ones plus the
+    added ones; feed tuples win, so a user seen in the feed keeps only feed tuples. A user whose
+    tuple set differs from the stored one (including a first profile) is changed.
+    """
+    touched = new_feed.select("user_id").unionByName(new_messages.select("user_id")).distinct()
+    before = stored.join(touched, "user_id", "left_semi")
+    candidates = before.unionByName(new_feed.select(*PROFILE_KEY).withColumn("from_feed", F.lit(True))).unionByName(
+        new_messages.select(*PROFILE_KEY).withColumn("from_feed", F.lit(False))
+    )
+    has_feed = candidates.groupBy("user_id").agg(F.max(F.col("from_feed").cast("int")).alias("_feed"))
+    after = (
+        candidates.join(has_feed, "user_id")
+        .where(F.col("from_feed").cast("int") == F.col("_feed"))
+        .select(*PROFILE_KEY, "from_feed")
+        .distinct()
+    )
+    old_tuples, new_tuples = before.select(*PROFILE_KEY), after.select(*PROFILE_KEY)
+    changed = new_tuples.subtract(old_tuples).unionByName(old_tuples.subtract(new_tuples)).select("user_id").distinct()
+    merged = stored.join(touched, "user_id", "left_anti").unionByName(after)
+    return merged, changed
+
+
+def activity_pairs(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Distinct (user_id, event_date) of every user active on a day: feed, sent or received."""
+    d = event_date("time")
+    return (
+        feed.select("user_id", d.alias("event_date"))
+        .unionByName(messages.select("user_id", d.alias("event_date")))
+        .unionByName(messages.select(F.col("receiver_id").alias("user_id"), d.alias("event_date")))
+        .distinct()
+    )

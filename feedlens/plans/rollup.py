@@ -7,6 +7,7 @@ rows and untouched days keep their files.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,25 +102,87 @@ def rollup_fingerprints(feed: DataFrame, messages: DataFrame, profiles: DataFram
     )
 
 
+def _read_added(spark: SparkSession, paths: list[str], schema) -> DataFrame:
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def _merge_from_added_files(
+    spark: SparkSession, files: dict, state: str
+) -> tuple[list[dt.date], DataFrame | None, DataFrame | None] | None:
+    """Days to rewrite, the new profile state and the added activity pairs, from added files only.
+
+    Returns None when there is no consistent stored state or an old file changed; the caller
+    then compares content fingerprints of the whole logs. With no added files, nothing changes.
+    """
+    recorded = read_manifest(spark, f"{state}_files")
+    stored = read_if_exists(spark, f"{state}_profiles")
+    index = read_if_exists(spark, f"{state}_activity")
+    version = next(iter((recorded or {}).get("_state", {})), None)
+    if version is None or stored is None or index is None:
+        return None
+    lo, hi = stored.agg(F.min("version"), F.max("version")).first()
+    if not (lo == hi == version):
+        return None
+    added = {}
+    for name in ("feed_actions", "message_actions"):
+        added[name] = new_files(recorded.get(name, {}), files[name])
+        if added[name] is None:
+            return None
+    if not any(added.values()):
+        return [], None, None
+    new_feed = _read_added(spark, added["feed_actions"], FEED_SCHEMA)
+    new_messages = _read_added(spark, added["message_actions"], MESSAGE_SCHEMA)
+    merged, changed = incremental.merge_profiles(stored.drop("version"), new_feed, new_messages)
+    # The merged state replaces the table it was read from, so it is saved first.
+    merged = merged.checkpoint(eager=True)
+    pairs = incremental.activity_pairs(new_feed, new_messages).checkpoint(eager=True)
+    days = {r.event_date for r in pairs.select("event_date").distinct().collect()}
+    profile_days = index.select("user_id", "event_date").unionByName(pairs).join(changed, "user_id", "left_semi")
+    days |= {r.event_date for r in profile_days.select("event_date").distinct().collect()}
+    return sorted(d for d in days if d is not None), merged, pairs
+
+
 def rollup_late_data_merge(
     spark: SparkSession, tables_dir: str, table_path: str | None = None, state_path: str | None = None,
     days_per_job: int = 31,
 ) -> DataFrame:
     """Rewrites only the rollup days whose rows or whose users' profiles changed since the last run.
 
-    With no stored fingerprints every day is written; a rerun without new rows writes nothing.
+    When the logs only gained files since the last run, just those files are read. Their days
+    are rewritten, along with every day on which a user whose profile tuples changed was active.
+    The state for this is a profile snapshot and a (user, day) activity index. Otherwise (first
+    run, rewritten logs, or state left inconsistent by a stop), per-day fingerprints of the whole
+    logs and of each day's users' profiles decide, and the state is rebuilt. A rerun without new
+    rows writes nothing.
     """
     root = fresh_dir(spark, "rollup-merge") if table_path is None else None
     path = table_path or f"{root}/rollup"
-    state = state_path or (f"{root}/fingerprints" if root else f"{path.rstrip('/')}_fingerprints")
+    state = (state_path or (f"{root}/fingerprints" if root else f"{path.rstrip('/')}_fingerprints")).rstrip("/")
+    files = {name: list_files(spark, input_path(tables_dir, name)) for name in ("feed_actions", "message_actions")}
     feed, messages = feed_actions(spark, tables_dir), message_actions(spark, tables_dir)
     ensure_checkpoint_dir(spark)
-    profiles = ops.user_profiles(feed, messages).checkpoint(eager=True)
-    snapshot, days = incremental.changed_days(spark, rollup_fingerprints(feed, messages, profiles), state)
+    snapshot = None
+    fast = _merge_from_added_files(spark, files, state)
+    if fast is None:
+        profile_state = incremental.profile_state(feed, messages).checkpoint(eager=True)
+        profiles = profile_state.select(*incremental.PROFILE_KEY)
+        snapshot, days = incremental.changed_days(spark, rollup_fingerprints(feed, messages, profiles), state)
+        pairs, index_mode = incremental.activity_pairs(feed, messages), "overwrite"
+    else:
+        days, profile_state, pairs = fast
+        if profile_state is None:
+            return read_rollup(spark, path)
+        profiles, index_mode = profile_state.select(*incremental.PROFILE_KEY), "append"
     for i in range(0, len(days), days_per_job):
         write_partitions(_rollup_of_days(feed, messages, profiles, days[i : i + days_per_job]), path)
-    if days:
+    if snapshot is not None and days:
         incremental.save_fingerprints(snapshot, state)
+    # The state is written after the rollup and the manifest last, so a stop anywhere in between
+    # leaves a version mismatch or old manifest, and the next run redoes the work.
+    version = uuid.uuid4().hex
+    profile_state.withColumn("version", F.lit(version)).write.mode("overwrite").parquet(f"{state}_profiles")
+    pairs.write.mode(index_mode).parquet(f"{state}_activity")
+    save_manifest(spark, {**files, "_state": [(version, 0, 0)]}, f"{state}_files")
     return read_rollup(spark, path)
 
 

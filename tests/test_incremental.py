@@ -125,3 +125,74 @@ def test_slot_history_reads_only_added_files(spark, tmp_path):
     again = rollup.slot_history_upsert(spark, tables, path, state)
     assert _files(path) == after
     assert again.count() == out.count()
+
+
+def _append_rows(spark, tables, feed=(), messages=()):
+    from feedlens.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
+
+    if feed:
+        spark.createDataFrame(list(feed), FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tables}/feed_actions.parquet")
+    if messages:
+        spark.createDataFrame(list(messages), MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{tables}/message_actions.parquet"
+        )
+
+
+def _day_files(files, day):
+    return {p: t for p, t in files.items() if f"event_date={day}" in p}
+
+
+def test_merge_from_added_files_rewrites_touched_and_profile_days(spark, tmp_path):
+    feed, messages = _rows()
+    # Invented receiver-only user 77: gets messages on 2025-12-01 and 2025-12-02, never acts yet.
+    messages += [message_row(1, 77, "2025-12-01 07:00:00", os="iOS"), message_row(2, 77, "2025-12-02 07:00:00", os="iOS")]
+    tables = str(tmp_path / "t")
+    path, state = str(tmp_path / "rollup"), str(tmp_path / "state")
+    write_tables(spark, tables, feed, messages)
+    rollup.rollup_late_data_merge(spark, tables, path, state)
+    fingerprints = _files(state)
+    before = _files(path)
+
+    # Added file 1: a late row on 2025-12-03 only, same profile tuple as user 1 already has.
+    _append_rows(spark, tables, feed=[feed_row(1, "2025-12-03 22:00:00", "view", os="iOS", age=21)])
+    out = rollup.rollup_late_data_merge(spark, tables, path, state)
+    assert_same(out, duck(tables), rollup.ROLLUP_LATE_DATA_MERGE_SQL)
+    after = _files(path)
+    for day in ["2025-12-01", "2025-12-02", "2025-12-04", "2025-12-05"]:
+        assert _day_files(after, day) == _day_files(before, day)
+    assert _day_files(after, "2025-12-03") != _day_files(before, "2025-12-03")
+    assert _files(state) == fingerprints
+
+    # Added file 2: user 4 shows a new age on 2025-12-06 (a new day), so every day of user 4 changes;
+    # user 77 appears in the feed, so the days it only received messages change too.
+    before = after
+    _append_rows(spark, tables, feed=[feed_row(4, "2025-12-06 10:00:00", "view", os="iOS", age=60),
+                                      feed_row(77, "2025-12-06 11:00:00", "like", os="Android")])
+    out = rollup.rollup_late_data_merge(spark, tables, path, state)
+    assert_same(out, duck(tables), rollup.ROLLUP_LATE_DATA_MERGE_SQL)
+    after = _files(path)
+    for day in ["2025-12-01", "2025-12-02", "2025-12-03", "2025-12-04", "2025-12-05"]:
+        assert _day_files(after, day) != _day_files(before, day)
+    assert _day_files(after, "2025-12-06")
+
+    # No added files: nothing is written.
+    again = rollup.rollup_late_data_merge(spark, tables, path, state)
+    assert _files(path) == after
+    assert_same(again, duck(tables), rollup.ROLLUP_LATE_DATA_MERGE_SQL)
+
+
+def test_merge_keeps_days_of_users_whose_profiles_did_not_change(spark, tmp_path):
+    feed, messages = _rows()
+    tables = str(tmp_path / "t")
+    path, state = str(tmp_path / "rollup"), str(tmp_path / "state")
+    write_tables(spark, tables, feed, messages)
+    rollup.rollup_late_data_merge(spark, tables, path, state)
+    before = _files(path)
+    # User 2 sends a message on 2025-12-02 with its known feed tuple; its profile stays the same.
+    _append_rows(spark, tables, messages=[message_row(2, 5, "2025-12-02 09:00:00", os="Android", age=22)])
+    out = rollup.rollup_late_data_merge(spark, tables, path, state)
+    assert_same(out, duck(tables), rollup.ROLLUP_LATE_DATA_MERGE_SQL)
+    after = _files(path)
+    assert _day_files(after, "2025-12-02") != _day_files(before, "2025-12-02")
+    for day in ["2025-12-01", "2025-12-03", "2025-12-04", "2025-12-05"]:
+        assert _day_files(after, day) == _day_files(before, day)
