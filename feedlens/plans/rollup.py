@@ -84,20 +84,18 @@ def daily_rollup_backfill(
     return read_rollup(spark, path).where(F.col("event_date").between(F.lit(first_day), F.lit(last_day)))
 
 
-def rollup_fingerprints(feed: DataFrame, messages: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Per-day fingerprint of everything a rollup day depends on: its rows and its users' profiles."""
-    d = event_date("time")
-    active = (
-        feed.select(d.alias("event_date"), "user_id")
-        .unionByName(messages.select(d.alias("event_date"), "user_id"))
-        .unionByName(messages.select(d.alias("event_date"), F.col("receiver_id").alias("user_id")))
-        .distinct()
-    )
+def rollup_fingerprints(feed: DataFrame, messages: DataFrame, profiles: DataFrame, active: DataFrame | None = None) -> DataFrame:
+    """Per-day fingerprint of everything a rollup day depends on: its rows and its users' profiles.
+
+    ``active`` is the distinct (user_id, event_date) of the logs, if already at hand.
+    """
+    if active is None:
+        active = incremental.activity_pairs(feed, messages)
     return incremental.combine(
         [
             incremental.rows_fingerprint(feed, "feed_fp"),
             incremental.rows_fingerprint(messages, "messages_fp"),
-            incremental.profile_fingerprint(active, profiles),
+            incremental.profile_fingerprint(active.select("event_date", "user_id"), profiles),
         ]
     )
 
@@ -166,8 +164,8 @@ def rollup_late_data_merge(
     if fast is None:
         profile_state = incremental.profile_state(feed, messages).checkpoint(eager=True)
         profiles = profile_state.select(*incremental.PROFILE_KEY)
-        snapshot, days = incremental.changed_days(spark, rollup_fingerprints(feed, messages, profiles), state)
-        pairs, index_mode = incremental.activity_pairs(feed, messages), "overwrite"
+        pairs, index_mode = incremental.activity_pairs(feed, messages).checkpoint(eager=True), "overwrite"
+        snapshot, days = incremental.changed_days(spark, rollup_fingerprints(feed, messages, profiles, pairs), state)
     else:
         days, profile_state, pairs = fast
         if profile_state is None:
