@@ -36,7 +36,12 @@ def cohort_counts(events: DataFrame, min_start: dt.date | str | None = None) ->
     The cohort is the Monday of the first row over all of ``events``; pass the whole history.
     ``min_start`` keeps only cohorts starting on or after it (applied after the first week is found).
     """
-    weeks = user_week_sets(events).select("user_id", F.array_min("weeks").alias("date_start"), "weeks")
+    return cohort_counts_of_weeks(user_week_sets(events), min_start)
+
+
+def cohort_counts_of_weeks(week_sets: DataFrame, min_start: dt.date | str | None = None) -> DataFrame:
+    """``cohort_counts`` from precomputed ``user_week_sets``, so several reports can share them."""
+    weeks = week_sets.select("user_id", F.array_min("weeks").alias("date_start"), "weeks")
     if min_start is not None:
         weeks = weeks.where(F.col("date_start") >= lit_date(min_start))
     visits = weeks.select("date_start", F.explode("weeks").alias("date_visit"))
@@ -83,9 +88,13 @@ def growth_accounting(events: DataFrame, run_date: dt.date | str) -> DataFrame:
     For an active week w: 'retained' if w-7 is active, else 'new'. If w+7 is not active and not
     after the run date's week, the user is 'gone' in w+7, counted negative.
     """
+    return growth_of_weeks(user_week_sets(events), run_date)
+
+
+def growth_of_weeks(week_sets: DataFrame, run_date: dt.date | str) -> DataFrame:
+    """``growth_accounting`` from precomputed ``user_week_sets``, so several reports can share them."""
     current_week = week_monday(lit_date(run_date))
-    per_user = user_week_sets(events)
-    rows = per_user.select(
+    rows = week_sets.select(
         F.explode(
             F.transform(
                 "weeks",

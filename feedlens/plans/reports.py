@@ -17,7 +17,7 @@ from feedlens.operators import audience, cohorts
 from feedlens.operators import kpis as ops
 from feedlens.plans.cohorts import FEED_COHORT_MAX_AGE_DAYS
 from feedlens.plans.defaults import RUN_DATE
-from feedlens.session import fresh_dir
+from feedlens.session import ensure_checkpoint_dir, fresh_dir
 from feedlens.sources.sinks import append_outbox, read_outbox, write_csv, write_partitions
 from feedlens.sources.tables import feed_actions, message_actions
 
@@ -65,7 +65,11 @@ def app_metrics_report(
     first, last = run_date - dt.timedelta(days=31), run_date - dt.timedelta(days=1)
     key = f"app_report|{run_date.isoformat()}"
 
-    feed_kpis = ops.daily_feed_kpis(act.between_days(feed, first, last))
+    # Sections share two small saved tables: the 31 daily KPI rows, and each user's set of
+    # active weeks over all history, which both cohorts and growth accounting read.
+    ensure_checkpoint_dir(spark)
+    feed_kpis = ops.daily_feed_kpis(act.between_days(feed, first, last)).checkpoint(eager=True)
+    week_sets = cohorts.user_week_sets(feed).checkpoint(eager=True)
     feed_latest = ops.latest_day(feed_kpis).select(
         *_message(f"{key}|feed", "report", run_date, F.format_string(
             "Feed %s: DAU %d, likes %d, views %d, CTR %s; 31-day mean DAU %s",
@@ -82,7 +86,7 @@ def app_metrics_report(
         ))
     )
     min_start = run_date - dt.timedelta(days=FEED_COHORT_MAX_AGE_DAYS)
-    retention = cohorts.cohort_retention(cohorts.cohort_counts(feed, min_start))
+    retention = cohorts.cohort_retention(cohorts.cohort_counts_of_weeks(week_sets, min_start))
     retention_msg = retention.where(F.col("week_offset") == 1).agg(
         F.count(F.lit(1)).alias("cohorts"), F.avg("retention").alias("r1")
     ).select(
@@ -91,7 +95,7 @@ def app_metrics_report(
             F.lit(min_start.isoformat()), F.col("cohorts"), F.coalesce(F.format_number("r1", 3), F.lit("n/a")),
         ))
     )
-    growth = cohorts.growth_accounting(feed, run_date)
+    growth = cohorts.growth_of_weeks(week_sets, run_date)
     this_week = F.trunc(F.lit(run_date), "week")
     growth_msg = growth.where(F.col("this_week") == this_week).agg(
         F.coalesce(F.sum(F.when(F.col("status") == "new", F.col("num_users"))), F.lit(0)).alias("new"),
