@@ -27,7 +27,7 @@ from feedlens.plans.defaults import (
     LINEARIZED_PAIRS,
     SEED,
 )
-from feedlens.session import fresh_dir
+from feedlens.session import ensure_checkpoint_dir, fresh_dir
 from feedlens.sources.tables import experiment_export, feed_actions, message_actions
 
 
@@ -41,6 +41,16 @@ def units(
     return ops.experiment_user_metrics(feed_actions(spark, tables_dir), groups, first_day, last_day)
 
 
+def saved_units(spark: SparkSession, tables_dir: str, groups: list[int] = EXPERIMENT_GROUPS) -> DataFrame:
+    """The unit table of the experiment week, checkpointed for jobs that read it several times.
+
+    It has one row per user and group, so saving it costs far less than scanning the week of
+    feed rows again for every read.
+    """
+    ensure_checkpoint_dir(spark)
+    return units(spark, tables_dir, groups).checkpoint(eager=True)
+
+
 def _ab_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     return units(spark, tables_dir, [AB_CONTROL, AB_TREATMENT])
 
@@ -71,7 +81,7 @@ def group_skewness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shapiro_wilk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shapiro-Wilk test of per-user CTR for the A/B groups."""
-    return ops.shapiro_wilk(_ab_units(spark, tables_dir))
+    return ops.shapiro_wilk(saved_units(spark, tables_dir, [AB_CONTROL, AB_TREATMENT]))
 
 
 def metric_histogram(spark: SparkSession, tables_dir: str, metric: str = "ctr", bins: int = 50) -> DataFrame:
@@ -205,7 +215,7 @@ def linearized_likes_histogram(spark: SparkSession, tables_dir: str, bins: int =
 
     Each pair is its own chart, so each gets its own range; rows carry the pair and the group.
     """
-    unit_table = units(spark, tables_dir)
+    unit_table = saved_units(spark, tables_dir)
     out = None
     for control, treatment in LINEARIZED_PAIRS:
         lin = ops.linearized_likes(unit_table, {control: control, treatment: control})
@@ -223,7 +233,7 @@ def linearized_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def linearized_ttest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Welch tests of CTR and linearized likes for each control-treatment pair."""
-    return ops.linearized_ttest(units(spark, tables_dir), LINEARIZED_PAIRS)
+    return ops.linearized_ttest(saved_units(spark, tables_dir), LINEARIZED_PAIRS)
 
 
 def hash_split(spark: SparkSession, tables_dir: str, salt: str = "exp2026", n: int = 5) -> DataFrame:
