@@ -175,25 +175,26 @@ def slot_long(slots: DataFrame) -> DataFrame:
 def score_against_history(current: DataFrame, history: DataFrame, coef: float) -> DataFrame:
     """Scores emitted buckets against the stored same-slot values of the 14 previous days.
 
-    An equi-join on (os, metric, time-of-day slot) with a day-range condition; each bucket
-    meets at most 14 stored values.
+    Each stored value is a baseline for the 14 days after its own, so it is expanded to those
+    target days and joined on (os, metric, time-of-day slot, day). Every bucket meets at most
+    14 values, and the join never pairs a bucket with days outside its window.
     """
     def keyed(df: DataFrame) -> DataFrame:
         return df.withColumn("_slot", minute_of_day("bucket")).withColumn("_day", day_number(F.to_date("bucket")))
 
     cur = keyed(current)
-    hist = keyed(history).select("os", "metric", "_slot", F.col("_day").alias("_hday"), F.col("value").alias("_hvalue"))
-    joined = cur.join(hist, ["os", "metric", "_slot"], "left").where(
-        F.col("_hday").isNull() | ((F.col("_hday") >= F.col("_day") - 14) & (F.col("_hday") < F.col("_day")))
+    hist = keyed(history).select(
+        "os", "metric", "_slot", F.col("value").alias("_hvalue"),
+        F.explode(F.sequence(F.col("_day") + 1, F.col("_day") + 14)).alias("_day"),
     )
-    base = joined.groupBy("os", "metric", "bucket", "value").agg(
-        F.count("_hvalue").alias("n_baseline"), F.percentile("_hvalue", F.array(F.lit(0.25), F.lit(0.75))).alias("_q")
+    joined = cur.join(hist, ["os", "metric", "_slot", "_day"], "left")
+    base = joined.groupBy("os", "metric", "bucket").agg(
+        F.first("value").alias("value"),
+        F.count("_hvalue").alias("n_baseline"),
+        F.percentile("_hvalue", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"),
     )
-    # Buckets whose history rows all fell outside the range were filtered out above; add them back.
-    scored = cur.select("os", "metric", "bucket", "value").join(base.drop("value"), ["os", "metric", "bucket"], "left")
-    q = scored.select(
-        "os", "metric", "bucket", "value",
-        F.coalesce(F.col("n_baseline"), F.lit(0).cast("long")).alias("n_baseline"),
+    q = base.select(
+        "os", "metric", "bucket", "value", "n_baseline",
         F.when(F.col("n_baseline") > 0, F.col("_q")[0]).alias("q1"),
         F.when(F.col("n_baseline") > 0, F.col("_q")[1]).alias("q3"),
     )
