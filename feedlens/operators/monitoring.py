@@ -157,16 +157,18 @@ def alert_messages(alerts: DataFrame) -> DataFrame:
 def alert_history(values: DataFrame, alerts: DataFrame) -> DataFrame:
     """For each alert, the observed same-slot values on the 14 previous days plus the alert bucket.
 
-    An equi-join on (os, metric, slot) with a 14-day range condition; the alert bucket itself is
-    taken from the scored row, so it appears even when it had no rows.
+    Each alert is expanded to its 14 previous days and equi-joined on (os, metric, slot, day), so
+    an alert meets at most 14 values. The alert bucket itself is taken from the scored row, so it
+    appears even when it had no rows.
     """
     flagged = _with_slot(alerts.where(F.col("is_alert")).select("os", "metric", F.col("bucket"), "value"))
     flagged = flagged.select("os", "metric", "_slot", F.col("bucket").alias("alert_bucket"), F.col("_day").alias("_alert_day"), F.col("value").alias("_alert_value"))
-    observed = _with_slot(values)
-    joined = flagged.join(observed, ["os", "metric", "_slot"]).where(
-        (F.col("_day") >= F.col("_alert_day") - 14) & (F.col("_day") < F.col("_alert_day"))
+    wanted = flagged.select(
+        "os", "metric", "_slot", "alert_bucket",
+        F.explode(F.sequence(F.col("_alert_day") - 14, F.col("_alert_day") - 1)).alias("_day"),
     )
-    past = joined.select("os", "metric", "alert_bucket", "bucket", "value")
+    observed = _with_slot(values)
+    past = wanted.join(observed, ["os", "metric", "_slot", "_day"]).select("os", "metric", "alert_bucket", "bucket", "value")
     own = flagged.select("os", "metric", "alert_bucket", F.col("alert_bucket").alias("bucket"), F.col("_alert_value").alias("value"))
     series = past.unionByName(own)
     return series.select("os", "metric", "alert_bucket", "bucket", F.date_format("bucket", "dd.MM").alias("label"), "value")
