@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,3 +25,15 @@ def id_text_chunks(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterat
         for at in range(0, batch.num_rows, rows):
             part = batch.slice(at, rows)
             yield part.column(0), part.column(1).to_pylist()
+
+
+def code_points(text: bytes) -> np.ndarray:
+    """For each byte offset of a UTF-8 text, its end included, the number of code points before it."""
+    starts = (np.frombuffer(text, np.uint8) & 0xC0) != 0x80
+    return np.concatenate([[0], np.cumsum(starts)])
+
+
+def with_text(rows: DataFrame, text: Column, columns: list[str]) -> DataFrame:
+    """The columns of documents held in the struct ``doc``, with another text and its number of characters."""
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return rows.select(*(changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in columns))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.llm import packing, token_files
+from feedlens.llm import decontamination, packing, simhash, token_counts, token_files
 from feedlens.llm.documents import read_table
 from feedlens.llm.text_encoder import tokenizer_path
 from feedlens.session import fresh_dir
@@ -24,3 +24,18 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Packs the corpus into sequences of 4,096 tokens: a row for each piece of a document, without its ids."""
     docs = read_table(spark, tables_dir, "documents")
     return packing.pack(docs, tokenizer_path("word_bpe_49k.json"), end_id=2, capacity=4096, with_token_ids=False)
+
+
+def token_counts_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, and which ones exceed a context of 4,096 tokens."""
+    return token_counts.token_counts(read_table(spark, tables_dir, "documents"), tokenizer_path("piece_bpe_32k.model"), limit=4096)
+
+
+def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and group of near-duplicates of every document."""
+    return simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=2, seed=42)
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document lies in runs of 10 words that a benchmark item has too."""
+    return decontamination.contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), window=10)
