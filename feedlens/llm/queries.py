@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.llm import decontamination, packing, simhash, token_counts, token_files
+from feedlens.llm import decontamination, packing, quality_rules, simhash, token_counts, token_files
 from feedlens.llm.documents import read_table
 from feedlens.llm.text_encoder import tokenizer_path
 from feedlens.session import fresh_dir
@@ -39,3 +39,8 @@ def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document lies in runs of 10 words that a benchmark item has too."""
     return decontamination.contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), window=10)
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measurements, failed rules and verdict for every document."""
+    return quality_rules.verdicts(quality_rules.ledger(read_table(spark, tables_dir, "documents")), policy="prose-1")
