@@ -37,3 +37,12 @@ def with_text(rows: DataFrame, text: Column, columns: list[str]) -> DataFrame:
     """The columns of documents held in the struct ``doc``, with another text and its number of characters."""
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
     return rows.select(*(changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in columns))
+
+
+def spans_text(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+
+
+def n_of_kind(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
