@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.llm import decontamination, packing, quality_rules, secret_scan, simhash, token_counts, token_files
+from feedlens.llm import decontamination, license_scan, packing, quality_rules, secret_scan, simhash, token_counts, token_files
 from feedlens.llm.documents import read_table
 from feedlens.llm.text_encoder import tokenizer_path
 from feedlens.session import fresh_dir
@@ -49,3 +49,8 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secrets_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document, by pattern and by learned format."""
     return secret_scan.scan(read_table(spark, tables_dir, "documents"), most_examples=2000)
+
+
+def licenses_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return license_scan.scan(read_table(spark, tables_dir, "documents"), least=0.8)
