@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.llm import decontamination, license_scan, packing, quality_rules, secret_scan, simhash, token_counts, token_files
+from feedlens.llm import decontamination, license_scan, packing, personal_data, quality_rules, secret_scan, simhash, token_counts, token_files
 from feedlens.llm.documents import read_table
 from feedlens.llm.text_encoder import tokenizer_path
 from feedlens.session import fresh_dir
@@ -54,3 +54,8 @@ def secrets_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licenses_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return license_scan.scan(read_table(spark, tables_dir, "documents"), least=0.8)
+
+
+def personal_data_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses, card numbers and phone numbers in every document."""
+    return personal_data.scan(read_table(spark, tables_dir, "documents"), most_documents=2000, least=0.9)
