@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.llm import decontamination, license_scan, packing, personal_data, quality_rules, secret_scan, simhash, token_counts, token_files
+from feedlens.llm import decontamination, language_model, license_scan, packing, personal_data, quality_rules, secret_scan, simhash, token_counts, token_files
 from feedlens.llm.documents import read_table
 from feedlens.llm.text_encoder import tokenizer_path
 from feedlens.session import fresh_dir
@@ -59,3 +59,8 @@ def licenses_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses, card numbers and phone numbers in every document."""
     return personal_data.scan(read_table(spark, tables_dir, "documents"), most_documents=2000, least=0.9)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a model of the corpus, which learns from six sevenths of it."""
+    return language_model.score(read_table(spark, tables_dir, "documents"))
