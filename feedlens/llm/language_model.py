@@ -32,7 +32,7 @@ BLOCK_SCHEMA = "block long, doc_ids array<long>, held_out array<boolean>, length
 COUNTED_SCHEMA = "doc_ids array<long>, held_out array<boolean>, lengths array<int>, words binary, tokens binary, pairs binary"
 END = b" "  # stands for the end of a text; no word is a space
 STEPS = 4  # ratios of probabilities are counted in steps of a quarter of a power of two
-NEVER = -10_000
+WIDTH = 1024  # steps between the smallest and the largest ratio; 0 is a ratio of zero
 
 
 def is_held_out(doc_id: int | None) -> bool:
@@ -118,6 +118,13 @@ def from_planes(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
+def one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows as dictionaries; each holds a whole block, so only one is taken out of its batch at a time."""
+    for batch in batches:
+        for at in range(batch.num_rows):
+            yield batch.slice(at, 1).to_pylist()[0]
+
+
 def block_of(row: dict) -> Block:
     return Block(row["words"], row["tokens"], np.array(row["lengths"]), np.array(row["held_out"]))
 
@@ -129,19 +136,18 @@ def corpus_counts(blocks: DataFrame, owners: int) -> DataFrame:
     """
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                for length, hashes, counts in block_of(row).keys():
-                    order, cuts = in_order(hashes, owners)
-                    parts = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-                    arrays = [
-                        pa.array([row["block"]] * owners, pa.int64()),
-                        pa.array([length] * owners, pa.int32()),
-                        pa.array(range(owners), pa.int32()),
-                        pa.array([planes(hashes[p]) for p in parts], pa.binary()),
-                        pa.array([planes(counts[p].astype(np.uint32)) for p in parts], pa.binary()),
-                    ]
-                    yield pa.RecordBatch.from_arrays(arrays, ["block", "length", "owner", "hashes", "counts"])
+        for row in one_by_one(batches):
+            for length, hashes, counts in block_of(row).keys():
+                order, cuts = in_order(hashes, owners)
+                parts = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+                arrays = [
+                    pa.array([row["block"]] * owners, pa.int64()),
+                    pa.array([length] * owners, pa.int32()),
+                    pa.array(range(owners), pa.int32()),
+                    pa.array([planes(hashes[p]) for p in parts], pa.binary()),
+                    pa.array([planes(counts[p].astype(np.uint32)) for p in parts], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(arrays, ["block", "length", "owner", "hashes", "counts"])
 
     def add_up(table: pa.Table) -> pa.Table:
         hashes = [from_planes(h, np.uint64) for h in table["hashes"].to_pylist()]
@@ -191,7 +197,7 @@ def token_counts(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def bucket(context_count: np.ndarray) -> np.ndarray:
     """0 for a context never seen, then one bucket for each power of two."""
-    return np.frexp(context_count.astype(np.float64))[1]
+    return np.frexp(context_count.astype(np.float64))[1].astype(np.int64)
 
 
 def mixture_weights(counted: DataFrame, n_train: int, n_words: int, rounds: int = 100) -> np.ndarray:
@@ -203,23 +209,23 @@ def mixture_weights(counted: DataFrame, n_train: int, n_words: int, rounds: int
 
     def step(ratio: np.ndarray) -> np.ndarray:
         with np.errstate(divide="ignore"):
-            return np.where(ratio > 0, np.round(STEPS * np.log2(ratio)), NEVER).astype(np.int64)
+            return np.where(ratio > 0, np.round(STEPS * np.log2(ratio)) + WIDTH // 2, 0).astype(np.int64)
 
     def ratios(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                trains = np.repeat(~np.array(row["held_out"]), row["lengths"])
-                own, context, pair = (c[trains] - 1 for c in token_counts(row))  # without the token itself
-                pair_ratio, word_ratio = pair / np.maximum(context, 1) * (n_words + 1), own / max(n_train - 1, 1) * (n_words + 1)
-                cells, n = np.unique(np.stack([bucket(context), step(pair_ratio), step(word_ratio)]), axis=1, return_counts=True)
-                yield pa.RecordBatch.from_arrays([*map(pa.array, cells.astype(np.int64)), pa.array(n)], ["bucket", "pair", "word", "n"])
+        for row in one_by_one(batches):
+            trains = np.repeat(~np.array(row["held_out"]), row["lengths"])
+            own, context, pair = (c[trains] - 1 for c in token_counts(row))  # without the token itself
+            pair_ratio, word_ratio = pair / np.maximum(context, 1) * (n_words + 1), own / max(n_train - 1, 1) * (n_words + 1)
+            cells, n = np.unique((bucket(context) * WIDTH + step(pair_ratio)) * WIDTH + step(word_ratio), return_counts=True)
+            places = cells // WIDTH**2, cells // WIDTH % WIDTH, cells % WIDTH
+            yield pa.RecordBatch.from_arrays([*map(pa.array, places), pa.array(n)], ["bucket", "pair", "word", "n"])
 
     cells = counted.mapInArrow(ratios, "bucket long, pair long, word long, n long").groupBy("bucket", "pair", "word").agg(F.sum("n")).collect()
     weights = np.tile([0.0, 0.5, 0.5], (65, 1))
     table = np.array([tuple(c) for c in cells], np.float64).reshape(-1, 4)
     for b in np.unique(table[:, 0]).astype(int):
         rows = table[table[:, 0] == b]
-        odds = np.concatenate([np.where(rows[:, 1:3] == NEVER, 0, 2 ** (rows[:, 1:3] / STEPS)), np.ones((len(rows), 1))], axis=1)
+        odds = np.concatenate([np.where(rows[:, 1:3] == 0, 0, 2 ** ((rows[:, 1:3] - WIDTH // 2) / STEPS)), np.ones((len(rows), 1))], axis=1)
         w = np.full(3, 1 / 3)
         for _ in range(rounds):
             shares = odds * w
@@ -228,7 +234,7 @@ def mixture_weights(counted: DataFrame, n_train: int, n_words: int, rounds: int
     return weights
 
 
-def score(docs: DataFrame, block_tokens: int = 2_000_000) -> DataFrame:
+def score(docs: DataFrame, block_tokens: int = 1_000_000) -> DataFrame:
     """For each document its tokens, known ones, and log10 probabilities by added-one word counts and by the mixture."""
     spark = docs.sparkSession
     path = fresh_dir(spark, "language-model")
@@ -244,15 +250,14 @@ def score(docs: DataFrame, block_tokens: int = 2_000_000) -> DataFrame:
     weights = mixture_weights(counted, n_train, n_words)
 
     def scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                own, context, pair = token_counts(row)
-                w = weights[bucket(context)]
-                chance = w[:, 0] * pair / np.maximum(context, 1) + w[:, 1] * own / max(n_train, 1) + w[:, 2] / (n_words + 1)
-                starts = np.cumsum([0, *row["lengths"][:-1]])
-                sums = [np.add.reduceat(x, starts) for x in ((own > 0).astype(np.int64), np.log10((own + 1) / (n_train + n_words + 1)), np.log10(chance))]
-                arrays = [pa.array(row["doc_ids"], pa.int64()), pa.array(row["held_out"]), pa.array(row["lengths"], pa.int64()), *map(pa.array, sums)]
-                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+        for row in one_by_one(batches):
+            own, context, pair = token_counts(row)
+            w = weights[bucket(context)]
+            chance = w[:, 0] * pair / np.maximum(context, 1) + w[:, 1] * own / max(n_train, 1) + w[:, 2] / (n_words + 1)
+            starts = np.cumsum([0, *row["lengths"][:-1]])
+            sums = [np.add.reduceat(x, starts) for x in ((own > 0).astype(np.int64), np.log10((own + 1) / (n_train + n_words + 1)), np.log10(chance))]
+            arrays = [pa.array(row["doc_ids"], pa.int64()), pa.array(row["held_out"]), pa.array(row["lengths"], pa.int64()), *map(pa.array, sums)]
+            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
     scored = counted.mapInArrow(scores, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"), "base_score", "score")
