@@ -19,12 +19,16 @@ TRAILING_MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class TextEncoder:
-    """Encodes texts with a tokenizer given as JSON. Holds at most ``most_words`` words in memory."""
+    """Encodes texts with a tokenizer given as JSON.
 
-    def __init__(self, tokenizer_json: str, most_words: int = 750_000):
+    Remembers about ``most_words`` words as they are written and ``most_stems`` in lower case without marks.
+    Stems cost more to encode than to keep, so there is room for more of them: some 200 bytes each.
+    """
+
+    def __init__(self, tokenizer_json: str, most_words: int = 250_000, most_stems: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.most_words = most_words
+        self.most_words, self.most_stems = most_words, most_stems
         self.words: dict[bytes, bytes] = {}
         self.stems: dict[bytes, bytes] = {}
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -55,7 +59,7 @@ class TextEncoder:
         """Remembers new words, each as a stem in lower case and the marks that follow it."""
         parts = {w: self._stem(w) for w in words}
         unseen = {p for pair in parts.values() for p in pair}.difference(self.stems)
-        if len(self.stems) + len(unseen) > self.most_words:
+        if len(self.stems) + len(unseen) > self.most_stems:
             self.stems.clear()
             unseen = {p for pair in parts.values() for p in pair}
         plain = [p for p in unseen if not self.guard.search(p)]
