@@ -25,7 +25,7 @@ class TextEncoder:
     Stems cost more to encode than to keep, so there is room for more of them: some 200 bytes each.
     """
 
-    def __init__(self, tokenizer_json: str, most_words: int = 250_000, most_stems: int = 600_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 400_000, most_stems: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.most_words, self.most_stems = most_words, most_stems
