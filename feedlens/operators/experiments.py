@@ -38,19 +38,22 @@ def group_sizes(units: DataFrame) -> DataFrame:
     return sizes.select("exp_group", "users", ratio(F.col("users"), total).alias("share"))
 
 
-def long_metrics(units: DataFrame, metrics: list[str], keys: list[str] | None = None) -> DataFrame:
-    """(keys, exp_group, user_id, metric, value) with value as double and nulls dropped."""
+def long_metrics(units: DataFrame, metrics: list[str], keys: list[str] | None = None, keep_nulls: bool = False) -> DataFrame:
+    """(keys, exp_group, user_id, metric, value) with value as double, nulls dropped unless ``keep_nulls``."""
     keys = keys or []
     ids = [c for c in [*keys, "exp_group", "user_id"] if c in units.columns]
     long = units.select(*ids, *[F.col(m).cast("double").alias(m) for m in metrics]).unpivot(ids, metrics, "metric", "value")
-    return long.where(F.col("value").isNotNull())
+    return long if keep_nulls else long.where(F.col("value").isNotNull())
 
 
 def describe_by_group(units: DataFrame, metrics: list[str]) -> DataFrame:
-    """count, mean, sample std, min, exact quartiles (linear interpolation) and max per group and metric."""
+    """count, mean, sample std, min, exact quartiles (linear interpolation) and max per group and metric.
+
+    A group without values has a row with count 0 and nulls.
+    """
     long = long_metrics(units, metrics)
     keys = ["exp_group", "metric"]
-    moments = long.groupBy(*keys).agg(
+    moments = long_metrics(units, metrics, keep_nulls=True).groupBy(*keys).agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
@@ -58,7 +61,7 @@ def describe_by_group(units: DataFrame, metrics: list[str]) -> DataFrame:
         F.max("value").alias("max"),
     )
     quartiles = exact_quantiles(long, keys, "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75})
-    joined = moments.join(quartiles.drop("n"), keys)
+    joined = moments.join(F.broadcast(quartiles.drop("n")), keys, "left")  # a row for each group and metric
     return joined.select(
         *keys,
         "count",
@@ -73,9 +76,8 @@ def describe_by_group(units: DataFrame, metrics: list[str]) -> DataFrame:
 
 
 def group_skewness(units: DataFrame, metric: str = "ctr") -> DataFrame:
-    """Bias-corrected sample skewness sqrt(n(n-1))/(n-2) * m3/m2^1.5 per group."""
-    values = units.where(F.col(metric).isNotNull())
-    stats = values.groupBy("exp_group").agg(
+    """Bias-corrected sample skewness sqrt(n(n-1))/(n-2) * m3/m2^1.5 per group; null for fewer than 3 values."""
+    stats = units.groupBy("exp_group").agg(
         F.count(metric).alias("n"), F.skewness(metric).alias("g1"), F.var_pop(metric).alias("m2")
     )
     n = F.col("n").cast("double")
@@ -102,14 +104,14 @@ def shapiro_wilk(units: DataFrame, metric: str = "ctr", max_calibrated: int = 50
 
     Ranks come from distributed prefix sums over distinct values; each value's rank range is
     split into chunks that are spread over tasks before the normal scores are evaluated, so a
-    heavily tied value does not land in one task.
+    heavily tied value does not land in one task. Equal values throughout give W = 1, as in common libraries.
     """
     values = units.where(F.col(metric).isNotNull()).select("exp_group", F.col(metric).cast("double").alias("x"))
     spread = values.groupBy("exp_group").agg(
         F.count("x").alias("n"), (F.var_pop("x") * F.count("x")).alias("ss")
     )
     ranked = prefix_sums(value_counts(values, ["exp_group"], "x"), ["exp_group"], "x", ["cnt"])
-    ranked = ranked.join(spread.select("exp_group", "n"), "exp_group")
+    ranked = ranked.join(F.broadcast(spread.select("exp_group", "n")), "exp_group")  # a row for each group
     lo = F.col("cnt_below") + 1
     chunks = ranked.select(
         "exp_group", "n", "x", lo.alias("lo"), (F.col("cnt_below") + F.col("cnt")).alias("hi")
@@ -147,8 +149,8 @@ def shapiro_wilk(units: DataFrame, metric: str = "ctr", max_calibrated: int = 50
     mn, mn1 = F.col("mn"), F.col("mn1")
     coefs = sums.select(
         "*",
-        (mn / F.sqrt(F.col("mm")) + poly(u, _SW_C1)).alias("an"),
-        (mn1 / F.sqrt(F.col("mm")) + poly(u, _SW_C2)).alias("an1"),
+        (F.try_divide(mn, F.sqrt(F.col("mm"))) + poly(u, _SW_C1)).alias("an"),
+        (F.try_divide(mn1, F.sqrt(F.col("mm"))) + poly(u, _SW_C2)).alias("an1"),
     )
     an, an1 = F.col("an"), F.col("an1")
     phi_big = F.try_divide(F.col("mm") - 2 * mn * mn - 2 * mn1 * mn1, 1 - 2 * an * an - 2 * an1 * an1)
@@ -212,15 +214,18 @@ def histogram(df: DataFrame, value: str, bins: int, group_col: str | None = "exp
 
 
 def box_stats(units: DataFrame, metric: str = "ctr", whisker: float = 1.5) -> DataFrame:
-    """Quartiles, whiskers at the furthest values within whisker*IQR, and the outlier count per group."""
-    values = units.where(F.col(metric).isNotNull()).select("exp_group", F.col(metric).cast("double").alias("v"))
-    q = exact_quantiles(values, ["exp_group"], "v", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    """Quartiles, whiskers at the furthest values within whisker*IQR, and the outlier count per group.
+
+    A group without values has a row of nulls and no outliers.
+    """
+    values = units.select("exp_group", F.col(metric).cast("double").alias("v"))
+    q = exact_quantiles(values.where(F.col("v").isNotNull()), ["exp_group"], "v", {"q1": 0.25, "median": 0.5, "q3": 0.75})
     limits = q.select(
         "exp_group", "q1", "median", "q3",
         (F.col("q1") - whisker * (F.col("q3") - F.col("q1"))).alias("lo_lim"),
         (F.col("q3") + whisker * (F.col("q3") - F.col("q1"))).alias("hi_lim"),
     )
-    joined = values.join(limits, "exp_group")
+    joined = values.join(F.broadcast(limits), "exp_group", "left")  # a row for each group
     return joined.groupBy("exp_group", "q1", "median", "q3").agg(
         F.min(F.when(F.col("v") >= F.col("lo_lim"), F.col("v"))).alias("lower_whisker"),
         F.max(F.when(F.col("v") <= F.col("hi_lim"), F.col("v"))).alias("upper_whisker"),
@@ -316,7 +321,7 @@ def mann_whitney_u(units: DataFrame, a: int, b: int, metrics: list[str], alterna
     )
     z = F.when(var > 0, (u_stat - na * nb / 2.0 - 0.5) / F.sqrt(var))
     tail = normal_sf(z)
-    p = F.when(alt == "two-sided", F.least(F.lit(1.0), 2.0 * tail)).otherwise(tail)
+    p = F.when(z.isNotNull(), F.when(alt == "two-sided", F.least(F.lit(1.0), 2.0 * tail)).otherwise(tail))
     return with_alt.select("metric", "alternative", "n_a", "n_b", "u", z.alias("z"), p.alias("p_value"))
 
 
@@ -425,21 +430,6 @@ def aa_pvalues(
     return tested.select("replicate", "n_a", "n_b", "t", t_pvalue(F.col("t"), F.col("df"), "two-sided").alias("p_value"))
 
 
-def false_positive_rate(pvalues: DataFrame, alpha: float = 0.05) -> DataFrame:
-    """Share of replicates with p <= alpha (null p counts as not), its binomial std error, and the verdict."""
-    stats = pvalues.agg(
-        F.count(F.lit(1)).alias("replicates"),
-        F.avg(F.when(F.col("p_value") <= alpha, 1.0).otherwise(0.0)).alias("false_positive_rate"),
-    )
-    rate = F.col("false_positive_rate")
-    return stats.select(
-        "replicates",
-        rate.alias("false_positive_rate"),
-        F.sqrt(F.try_divide(rate * (1 - rate), F.col("replicates"))).alias("std_error"),
-        (rate <= alpha).alias("passed"),
-    )
-
-
 def poisson_bootstrap(units: DataFrame, groups: list[int], replicates: int, seed: int) -> DataFrame:
     """Global CTR of each group under independent Poisson(1) user weights, per replicate.
 

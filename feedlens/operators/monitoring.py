@@ -80,11 +80,13 @@ def seasonal_baseline(values: DataFrame, first: dt.date | str, last: dt.date | s
 
 
 def bucket_grid(oses: DataFrame, start: dt.datetime | str, end: dt.datetime | str, minutes: int = 15) -> DataFrame:
-    """Every (os, metric, bucket) with bucket start in [start, end], generated per OS row."""
+    """Every (os, metric, bucket) with bucket start in [start, end], generated per OS row; none if end comes first."""
     step = F.expr(f"INTERVAL {minutes} MINUTES")
+    oses = oses.where(lit_ts(start) <= lit_ts(end))
+    end = F.greatest(lit_ts(start), lit_ts(end))
     return oses.select(
         "os",
-        F.explode(F.sequence(lit_ts(start), lit_ts(end), step)).alias("bucket"),
+        F.explode(F.sequence(lit_ts(start), end, step)).alias("bucket"),
     ).select("os", "bucket", F.explode(F.array(*[F.lit(m) for m in SLOT_METRICS])).alias("metric"))
 
 

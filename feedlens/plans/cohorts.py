@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import cohorts as ops
 from feedlens.plans.defaults import RUN_DATE
+from feedlens.session import ensure_checkpoint_dir
 from feedlens.sources.tables import feed_actions, message_actions
 
 FEED_COHORT_MAX_AGE_DAYS = 70
@@ -48,7 +49,9 @@ def cohort_retention(spark: SparkSession, tables_dir: str, run_date: dt.date = R
 
 def retention_matrix(spark: SparkSession, tables_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Feed retention as a cohort x calendar-week table, null where a cohort had no activity."""
-    retention = ops.cohort_retention(feed_cohort_counts(spark, tables_dir, run_date))
+    ensure_checkpoint_dir(spark)
+    # A small table, saved because the pivot reads it once for its columns and once for its cells.
+    retention = ops.cohort_retention(feed_cohort_counts(spark, tables_dir, run_date)).checkpoint(eager=True)
     return ops.retention_matrix(retention)
 
 

@@ -63,6 +63,9 @@ def changed_days(spark: SparkSession, current: DataFrame, state_path: str) -> tu
     ensure_checkpoint_dir(spark)
     snapshot = current.checkpoint(eager=True)
     stored = read_if_exists(spark, state_path, FINGERPRINT_SCHEMA)
+    outdated = read_if_exists(spark, f"{state_path}_outdated", FINGERPRINT_SCHEMA)
+    if stored is not None and outdated is not None:
+        stored = stored.join(outdated.select("event_date"), "event_date", "left_anti")
     if stored is None:
         diff = snapshot
     else:
@@ -73,9 +76,16 @@ def changed_days(spark: SparkSession, current: DataFrame, state_path: str) -> tu
     return snapshot, days
 
 
+def mark_outdated(spark: SparkSession, state_path: str, days: list[dt.date]) -> None:
+    """Notes days rewritten without a new fingerprint, so that the next comparison redoes them."""
+    if days:
+        spark.createDataFrame([(d,) for d in days], "event_date date").coalesce(1).write.mode("append").parquet(f"{state_path}_outdated")
+
+
 def save_fingerprints(snapshot: DataFrame, state_path: str) -> None:
-    """Stores the fingerprints the last successful rewrite was based on."""
+    """Stores the fingerprints the last successful rewrite was based on; none of them is outdated."""
     snapshot.coalesce(1).write.mode("overwrite").parquet(state_path)
+    snapshot.select("event_date").limit(0).write.mode("overwrite").parquet(f"{state_path}_outdated")
 
 
 def on_days(events: DataFrame, days: list[dt.date]) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.columns import lit_ts
 from feedlens.operators import monitoring as ops
 from feedlens.plans.defaults import ALERT_COEF, ALERT_FIRST_DAY, ALERT_LAST_DAY, SNAPSHOT_NOW
 from feedlens.session import ensure_checkpoint_dir, fresh_dir
@@ -15,6 +18,7 @@ from feedlens.sources.tables import feed_actions, message_actions
 
 LOOKBACK_DAYS = 14
 BUCKET = dt.timedelta(minutes=15)
+OUTAGE_NOW = dt.datetime(2025, 12, 27, 15)
 
 
 def last_closed_bucket(now: dt.datetime) -> dt.datetime:
@@ -42,6 +46,19 @@ def slot_values(spark: SparkSession, tables_dir: str, first: dt.date, last: dt.d
     return ops.slot_values(feed, messages).checkpoint(eager=True)
 
 
+def same_slot_values(spark: SparkSession, tables_dir: str, bucket: dt.datetime, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Slot metrics of one bucket and the same time on the 14 days before, and every OS seen in these days before ``now``.
+
+    The logs are filtered to 15 short time ranges before anything is counted; the OS list reads only two columns.
+    """
+    feed, messages = (df.where(F.col("time") < lit_ts(now)) for df in _inputs(spark, tables_dir, bucket.date(), bucket.date()))
+    starts = [bucket - dt.timedelta(days=n) for n in range(LOOKBACK_DAYS + 1)]
+    in_slot = reduce(or_, ((F.col("time") >= lit_ts(t)) & (F.col("time") < lit_ts(t + BUCKET)) for t in starts))
+    ensure_checkpoint_dir(spark)
+    values = ops.slot_values(feed.where(in_slot), messages.where(in_slot)).checkpoint(eager=True)
+    return values, ops.seen_oses(feed, messages)
+
+
 def scored_range(
     spark: SparkSession, tables_dir: str, from_day: dt.date, to_day: dt.date, now: dt.datetime, coef: float | None
 ) -> tuple[DataFrame, DataFrame]:
@@ -103,9 +120,8 @@ def anomaly_alert_run(
     Returns the scored rows of that bucket, one per OS and metric.
     """
     bucket = last_closed_bucket(now)
-    day = bucket.date()
-    values = slot_values(spark, tables_dir, day, day)
-    grid = ops.bucket_grid(ops.value_oses(values), bucket, bucket)
+    values, oses = same_slot_values(spark, tables_dir, bucket, now)
+    grid = ops.bucket_grid(oses, bucket, bucket)
     scored = ops.score_buckets(values, grid, coef)
     outbox = outbox_path or fresh_dir(spark, "alert-outbox")
     messages_out = ops.alert_messages(scored).select(
@@ -115,6 +131,11 @@ def anomaly_alert_run(
     return scored
 
 
+def alert_run_outage(spark: SparkSession, tables_dir: str, outbox_path: str | None = None) -> DataFrame:
+    """The alert job at 15:00 on 2025-12-27, in the middle of an iOS feed outage: a total drop must raise alerts."""
+    return anomaly_alert_run(spark, tables_dir, OUTAGE_NOW, outbox_path=outbox_path)
+
+
 # Reference SQL (DuckDB) for the jobs above at their default parameters.
 _SLOT_VALUES = """
 f AS (SELECT os, time_bucket(INTERVAL 15 MINUTE, time) AS bucket, CAST(count(DISTINCT user_id) AS DOUBLE) AS feed_users,

@@ -42,6 +42,8 @@ def feed_daily_report(
     daily = ops.daily_feed_kpis(act.between_days(feed_actions(spark, tables_dir), first, last)).select(
         "event_date", "dau", "views", "likes", "ctr"
     )
+    ensure_checkpoint_dir(spark)
+    daily = daily.checkpoint(eager=True)  # seven rows that the digest, the series and the result share
     digest = ops.digest_text(ops.latest_day(daily))
     append_outbox(spark, digest.select(*_message(f"feed_daily_report|{run_date.isoformat()}", "report", run_date, F.col("text"))), outbox)
     series = ops.metric_series(daily, "feed", ["dau", "views", "likes", "ctr"]).withColumn("run_date", F.lit(run_date))
@@ -49,6 +51,16 @@ def feed_daily_report(
     return daily
 
 
+def feed_report_charts(
+    spark: SparkSession, tables_dir: str, run_date: dt.date = RUN_DATE, series_path: str | None = None
+) -> DataFrame:
+    """The daily feed report's chart series, read back from the table that the report writes them to."""
+    series_table = series_path or f"{fresh_dir(spark, 'feed-charts')}/series"
+    feed_daily_report(spark, tables_dir, run_date, series_path=series_table)
+    series = spark.read.parquet(series_table).where(F.col("run_date") == F.lit(run_date))
+    return series.select("metric", "event_date", F.col("value").cast("double").alias("value"))
+
+
 def app_metrics_report(
     spark: SparkSession, tables_dir: str, run_date: dt.date = RUN_DATE, outbox_path: str | None = None,
     export_path: str | None = None,

@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedlens.functions.columns import event_date
 from feedlens.operators import activity as ops
@@ -28,19 +29,27 @@ ROLLUP_COLUMNS = ["event_date", "dimension", "dimension_value", *ops.COUNTERS]
 
 
 def read_rollup(spark: SparkSession, table_path: str) -> DataFrame:
-    """The rollup table in its column order (empty if nothing was written)."""
+    """The rollup table in its column order (empty if nothing was written).
+
+    A day whose rows were all withdrawn holds one row without a dimension, which is left out.
+    """
     table = read_if_exists(spark, table_path, ROLLUP_SCHEMA)
     if table is None:
         table = spark.createDataFrame([], ROLLUP_SCHEMA)
-    return table.select(*ROLLUP_COLUMNS)
+    return table.select(*ROLLUP_COLUMNS).where(F.col("dimension").isNotNull())
 
 
 def written_days(spark: SparkSession, table_path: str) -> set[dt.date]:
     """Days that already have a partition (one row per day, so the set is bounded)."""
-    table = read_if_exists(spark, table_path, ROLLUP_SCHEMA)
-    if table is None:
-        return set()
-    return {r.event_date for r in table.select("event_date").distinct().collect()}
+    return {r.event_date for r in read_rollup(spark, table_path).select("event_date").distinct().collect()}
+
+
+def write_withdrawn(spark: SparkSession, path: str, schema: StructType, day_column: str, days: set[dt.date]) -> None:
+    """Replaces the partitions of days that no longer have any rows by one row of nulls each."""
+    if days:
+        rows = spark.createDataFrame([(d,) for d in sorted(days)], f"{day_column} date")
+        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields if f.name != day_column]
+        write_partitions(rows.select(*nulls, day_column), path, day_column)
 
 
 def _rollup_of_days(feed: DataFrame, messages: DataFrame, profiles: DataFrame, days: list[dt.date]) -> DataFrame:
@@ -173,7 +182,11 @@ def rollup_late_data_merge(
         profiles, index_mode = profile_state.select(*incremental.PROFILE_KEY), "append"
     for i in range(0, len(days), days_per_job):
         write_partitions(_rollup_of_days(feed, messages, profiles, days[i : i + days_per_job]), path)
-    if snapshot is not None and days:
+    if snapshot is None:
+        incremental.mark_outdated(spark, state, days)
+    else:
+        present = {r.event_date for r in snapshot.select("event_date").collect()}
+        write_withdrawn(spark, path, ROLLUP_SCHEMA, "event_date", written_days(spark, path) - present)
         incremental.save_fingerprints(snapshot, state)
     # The state is written after the rollup and the manifest last, so a stop anywhere in between
     # leaves a version mismatch or old manifest, and the next run redoes the work.
@@ -212,6 +225,14 @@ def _days_from_new_files(spark: SparkSession, files: dict, manifest_path: str) -
     return sorted(d for d in days if d is not None)
 
 
+def _read_slots(spark: SparkSession, path: str) -> DataFrame:
+    """The stored slots; a day whose rows were all withdrawn holds one row without a source, which is left out."""
+    table = read_if_exists(spark, path, SLOT_HISTORY_SCHEMA)
+    if table is None:
+        table = spark.createDataFrame([], SLOT_HISTORY_SCHEMA)
+    return table.select(*SLOT_HISTORY_COLUMNS).where(F.col("source").isNotNull())
+
+
 def slot_history_upsert(
     spark: SparkSession, tables_dir: str, table_path: str | None = None, state_path: str | None = None
 ) -> DataFrame:
@@ -225,7 +246,8 @@ def slot_history_upsert(
     root = fresh_dir(spark, "slot-history") if table_path is None else None
     path = table_path or f"{root}/slots"
     state = state_path or (f"{root}/fingerprints" if root else f"{path.rstrip('/')}_fingerprints")
-    manifest_path = f"{state.rstrip('/')}_files"
+    state = state.rstrip("/")
+    manifest_path = f"{state}_files"
     files = {name: list_files(spark, input_path(tables_dir, name)) for name in ("feed_actions", "message_actions")}
     feed, messages = feed_actions(spark, tables_dir), message_actions(spark, tables_dir)
     snapshot = None
@@ -245,14 +267,16 @@ def slot_history_upsert(
             F.lit(None).cast("long").alias("likes"), F.lit(None).cast("long").alias("views"), "messages",
         )
         write_partitions(f.unionByName(m).withColumn("day", F.to_date("bucket")), path, "day")
-        if snapshot is not None:
-            incremental.save_fingerprints(snapshot, state)
+    if snapshot is None:
+        incremental.mark_outdated(spark, state, days)
+    else:
+        present = {r.event_date for r in snapshot.select("event_date").collect()}
+        stored = _read_slots(spark, path).select(F.to_date("bucket").alias("day")).distinct().collect()
+        write_withdrawn(spark, path, SLOT_HISTORY_SCHEMA, "day", {r.day for r in stored} - present)
+        incremental.save_fingerprints(snapshot, state)
     # Recorded after the write: a stop in between only makes the next run redo the same days.
     save_manifest(spark, files, manifest_path)
-    table = read_if_exists(spark, path, SLOT_HISTORY_SCHEMA)
-    if table is None:
-        table = spark.createDataFrame([], SLOT_HISTORY_SCHEMA)
-    return table.select(*SLOT_HISTORY_COLUMNS)
+    return _read_slots(spark, path)
 
 
 # Reference SQL (DuckDB) for the stored tables at the default parameters.

@@ -24,7 +24,7 @@ from feedlens.operators.monitoring import FEED_METRICS, MESSAGE_METRICS, alert_m
 from feedlens.session import fresh_dir
 from feedlens.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
 from feedlens.sources.sinks import append_outbox, read_if_exists
-from feedlens.sources.tables import feed_actions, message_actions, table_path
+from feedlens.sources.tables import check_columns, feed_actions, message_actions, table_path
 
 SLOT_COLUMNS = ["source", "os", "bucket", "active_users", "likes", "views", "messages"]
 SCORE_COLUMNS = ["os", "metric", "bucket", "value", "lower", "upper", "is_alert"]
@@ -40,6 +40,7 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 def read_stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
     """A table folder or single Parquet file of ``tables_dir`` read as a stream with a declared schema."""
     path = table_path(tables_dir, name)
+    check_columns(spark, path, schema)
     reader = spark.readStream.schema(schema)
     if _is_directory(spark, path):
         return reader.parquet(path)
@@ -51,19 +52,16 @@ def _event_ts(ts: str = "time") -> F.Column:
     return F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t), F.lit("UTC"))
 
 
-def slot_stream(feed: DataFrame, messages: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """Streaming aggregate per source, OS and 15-minute bucket, emitted in append mode once closed."""
-    f = feed.where(F.col("os").isNotNull()).select(
-        F.lit("feed").alias("source"), "os", "user_id", "time",
-        (F.col("action") == "like").cast("long").alias("is_like"),
-        (F.col("action") == "view").cast("long").alias("is_view"),
-        F.lit(0).cast("long").alias("is_message"),
-    )
-    m = messages.where(F.col("os").isNotNull()).select(
-        F.lit("messenger").alias("source"), "os", "user_id", "time",
-        F.lit(0).cast("long").alias("is_like"), F.lit(0).cast("long").alias("is_view"), F.lit(1).cast("long").alias("is_message"),
-    )
-    events = f.unionByName(m).withColumn("event_ts", _event_ts()).withWatermark("event_ts", lateness)
+def slot_stream(log: DataFrame, source: str, lateness: str = "1 hour") -> DataFrame:
+    """Streaming aggregate of one log per OS and 15-minute bucket, emitted in append mode once closed.
+
+    A log has a watermark of its own, so one that runs ahead never makes rows of the other late.
+    """
+    action = F.col("action") if source == "feed" else F.lit("message")
+    events = log.where(F.col("os").isNotNull()).select(
+        F.lit(source).alias("source"), "os", "user_id", "time",
+        *((action == kind).cast("long").alias(f"is_{kind}") for kind in ("like", "view", "message")),
+    ).withColumn("event_ts", _event_ts()).withWatermark("event_ts", lateness)
     per_user = events.groupBy(
         "source", "os", F.window("event_ts", "15 minutes").alias("w"), quarter_hour("time").alias("bucket"), "user_id"
     ).agg(F.sum("is_like").alias("likes"), F.sum("is_view").alias("views"), F.sum("is_message").alias("messages"))
@@ -94,17 +92,17 @@ def _batch_slots(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def _run(spark: SparkSession, tables_dir: str, root: str, handler, lateness: str) -> None:
-    feed = read_stream(spark, tables_dir, "feed_actions", FEED_SCHEMA)
-    messages = read_stream(spark, tables_dir, "message_actions", MESSAGE_SCHEMA)
-    query = (
-        slot_stream(feed, messages, lateness)
-        .writeStream.outputMode("append")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .foreachBatch(handler)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    """Runs one query for each log; ``handler`` gets each batch with a name that a replay repeats."""
+    for source, name, schema in (("feed", "feed_actions", FEED_SCHEMA), ("messenger", "message_actions", MESSAGE_SCHEMA)):
+        query = (
+            slot_stream(read_stream(spark, tables_dir, name, schema), source, lateness)
+            .writeStream.outputMode("append")
+            .option("checkpointLocation", f"{root}/checkpoint-{source}")
+            .foreachBatch(lambda batch, number, source=source: handler(batch, f"{source}-{number}"))
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
 
 
 def _emitted(spark: SparkSession, path: str) -> DataFrame | None:
@@ -118,16 +116,16 @@ def _emitted(spark: SparkSession, path: str) -> DataFrame | None:
 def _tail(spark: SparkSession, tables_dir: str, stored: DataFrame | None) -> DataFrame:
     """Buckets still open when a bounded input ends, from the rows after the last emitted bucket.
 
-    Append mode emits a bucket once the watermark passes its end, and the watermark is global,
-    so every bucket not emitted starts after the latest emitted one, whatever the lag of the
-    chained aggregations. Reading one aggregate row of the emitted table gives that point.
+    Append mode emits a bucket once the log's watermark passes its end, so every bucket of a log that
+    was not emitted starts after its latest emitted one, whatever the lag of the chained
+    aggregations. One aggregate row for each log gives that point.
     """
-    feed, messages = feed_actions(spark, tables_dir), message_actions(spark, tables_dir)
-    last = stored.agg(F.max("bucket")).first()[0] if stored is not None else None
-    if last is not None:
+    logs = {"feed": feed_actions(spark, tables_dir), "messenger": message_actions(spark, tables_dir)}
+    latest = stored.groupBy("source").agg(F.max("bucket")).collect() if stored is not None else []
+    for source, last in latest:
         since = F.lit((last + dt.timedelta(minutes=15)).isoformat(sep=" ")).cast("timestamp_ntz")
-        feed, messages = feed.where(F.col("time") >= since), messages.where(F.col("time") >= since)
-    tail = _batch_slots(feed, messages)
+        logs[source] = logs[source].where(F.col("time") >= since)
+    tail = _batch_slots(logs["feed"], logs["messenger"])
     if stored is not None:
         tail = tail.join(stored.select("source", "os", "bucket"), ["source", "os", "bucket"], "left_anti")
     return tail
@@ -145,7 +143,7 @@ def stream_slot_metrics(
     root = root or fresh_dir(spark, "slot-stream")
     out = f"{root}/slots"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: str) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     _run(spark, tables_dir, root, write, lateness)
@@ -175,18 +173,14 @@ def slot_long(slots: DataFrame) -> DataFrame:
 def score_against_history(current: DataFrame, history: DataFrame, coef: float) -> DataFrame:
     """Scores emitted buckets against the stored same-slot values of the 14 previous days.
 
-    Each stored value is a baseline for the 14 days after its own, so it is expanded to those
-    target days and joined on (os, metric, time-of-day slot, day). Every bucket meets at most
-    14 values, and the join never pairs a bucket with days outside its window.
+    Each new bucket is expanded to the 14 days before its own and joined on (os, metric, time-of-day
+    slot, day), so the work follows the new buckets and not the history.
     """
     def keyed(df: DataFrame) -> DataFrame:
         return df.withColumn("_slot", minute_of_day("bucket")).withColumn("_day", day_number(F.to_date("bucket")))
 
-    cur = keyed(current)
-    hist = keyed(history).select(
-        "os", "metric", "_slot", F.col("value").alias("_hvalue"),
-        F.explode(F.sequence(F.col("_day") + 1, F.col("_day") + 14)).alias("_day"),
-    )
+    cur = keyed(current).withColumn("_day", F.explode(F.sequence(F.col("_day") - 14, F.col("_day") - 1)))
+    hist = keyed(history).select("os", "metric", "_slot", F.col("value").alias("_hvalue"), "_day")
     joined = cur.join(hist, ["os", "metric", "_slot", "_day"], "left")
     base = joined.groupBy("os", "metric", "bucket").agg(
         F.first("value").alias("value"),
@@ -202,17 +196,17 @@ def score_against_history(current: DataFrame, history: DataFrame, coef: float) -
 
 
 def stream_alert_scoring(
-    spark: SparkSession, tables_dir: str, root: str | None = None, coef: float = 1.5, lateness: str = "1 hour",
-    close_at_end: bool = True,
+    spark: SparkSession, tables_dir: str, root: str | None = None, coef: float = 1.5, lateness: str = "1 hour"
 ) -> DataFrame:
     """Streaming alerts: store each closed bucket, score it against the stored history, send alerts once.
 
-    Returns every scored (os, metric, bucket) of the run.
+    A bucket that the stream has not closed may still fill, so it is neither stored nor scored before
+    a later run closes it. Returns every (os, metric, bucket) scored so far.
     """
     root = root or fresh_dir(spark, "alert-stream")
     history_path, scores_path, outbox = f"{root}/history", f"{root}/scores", f"{root}/outbox"
 
-    def handle(batch: DataFrame, batch_id) -> None:
+    def handle(batch: DataFrame, batch_id: str) -> None:
         batch.write.mode("overwrite").parquet(f"{history_path}/batch_id={batch_id}")
         stored = spark.read.parquet(history_path).select(*SLOT_COLUMNS)
         current = slot_long(spark.read.parquet(f"{history_path}/batch_id={batch_id}").select(*SLOT_COLUMNS))
@@ -229,7 +223,5 @@ def stream_alert_scoring(
         )
 
     _run(spark, tables_dir, root, handle, lateness)
-    if close_at_end:
-        handle(_tail(spark, tables_dir, _emitted(spark, history_path)), "end")
     scores = read_if_exists(spark, scores_path)
     return scores.select(*SCORE_COLUMNS) if scores is not None else None

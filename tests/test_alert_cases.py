@@ -44,3 +44,29 @@ def test_no_baseline_gives_null_verdict(spark):
 def test_midnight_run_scores_the_previous_day():
     assert last_closed_bucket(dt.datetime(2025, 12, 29, 0, 0)) == dt.datetime(2025, 12, 28, 23, 45)
     assert last_closed_bucket(dt.datetime(2025, 12, 29, 12, 7, 30)) == dt.datetime(2025, 12, 29, 11, 45)
+
+
+def test_no_bucket_has_closed_just_after_midnight(spark, data_root):
+    import datetime as dt
+
+    from feedlens.plans import monitoring
+
+    day, now = dt.date(2025, 12, 20), dt.datetime(2025, 12, 20, 0, 10)
+    for job in (monitoring.iqr_alerts, monitoring.alert_messages, monitoring.alert_history, monitoring.alert_backtest_summary):
+        assert job(spark, f"{data_root}/sf0.001", from_day=day, to_day=day, now=now).count() == 0
+
+
+def test_alert_run_in_an_outage_agrees_with_scoring_all_buckets(spark, data_root, tmp_path):
+    import datetime as dt
+
+    from feedlens.plans import monitoring
+
+    tables, outbox = f"{data_root}/sf0.01", str(tmp_path / "outbox")
+    rows = monitoring.alert_run_outage(spark, tables, outbox)
+    day = dt.date(2025, 12, 27)
+    every = monitoring.iqr_alerts(spark, tables, day, day, dt.datetime(2025, 12, 27, 15)).where("bucket = TIMESTAMP_NTZ'2025-12-27 14:45:00'")
+    assert sorted(map(str, rows.collect())) == sorted(map(str, every.collect()))
+    assert rows.where("os = 'iOS' AND metric = 'views' AND is_alert").count() == 1
+    sent = spark.read.parquet(outbox).count()
+    monitoring.alert_run_outage(spark, tables, outbox)
+    assert spark.read.parquet(outbox).count() == sent == rows.where("is_alert").count()

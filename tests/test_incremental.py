@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from feedlens.plans import rollup
+from feedlens.sources.schemas import FEED_SCHEMA
 from feedlens.sources.sinks import append_outbox, read_outbox
 from tests.compare import assert_same, duck
 from tests.tables import feed_row, message_row, write_tables
@@ -196,3 +197,30 @@ def test_merge_keeps_days_of_users_whose_profiles_did_not_change(spark, tmp_path
     assert _day_files(after, "2025-12-02") != _day_files(before, "2025-12-02")
     for day in ["2025-12-01", "2025-12-03", "2025-12-04", "2025-12-05"]:
         assert _day_files(after, day) == _day_files(before, day)
+
+
+def test_withdrawn_files_leave_nothing_behind(spark, tmp_path):
+    """Invented rows: a second file brings a late row and a new day, and is then withdrawn."""
+    import shutil
+
+    from feedlens.plans import rollup
+    from tests.tables import feed_row, message_row, write_tables
+
+    first = [feed_row(u, f"2025-12-{d:02d} 10:00:00", "view") for d in (1, 2) for u in (1, 2)]
+    more = [feed_row(1, "2025-12-01 11:00:00", "like"), feed_row(3, "2025-12-03 09:00:00", "view")]
+    old = write_tables(spark, str(tmp_path / "old"), first, [message_row(1, 2, "2025-12-01 10:10:00")])
+    new = str(tmp_path / "tables")
+    shutil.copytree(old, new)
+    jobs = {"rollup": rollup.rollup_late_data_merge, "slots": rollup.slot_history_upsert}
+    run = {name: lambda job=job, name=name: sorted(map(str, job(spark, new, str(tmp_path / name)).collect())) for name, job in jobs.items()}
+    before = {name: again() for name, again in run.items()}
+    kept = {p.name for p in (tmp_path / "tables" / "feed_actions.parquet").iterdir()}
+    spark.createDataFrame(more, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{new}/feed_actions.parquet")
+    for name, again in run.items():
+        assert len(again()) > len(before[name])
+    for path in (tmp_path / "tables" / "feed_actions.parquet").iterdir():
+        if path.name not in kept:
+            path.unlink()
+    for name, again in run.items():
+        assert again() == before[name]
+        assert again() == before[name]

@@ -103,3 +103,19 @@ def test_age_buckets_are_right_closed(spark):
     df = spark.createDataFrame([(a,) for a in [14, 18, 19, 50, 66, None]], "age int")
     labels = [r.g for r in df.select(age_group("age", F.lit(14), F.lit(66)).alias("g")).collect()]
     assert labels == ["13-18", "13-18", "18-25", "35-50", "50-66", None]
+
+
+def test_groups_of_one_value_without_values_and_of_ties(spark):
+    """Invented units: group 1 has one value, group 2 none, groups 3 and 4 the same value throughout."""
+    from feedlens.operators import experiments as ops
+
+    rows = [(1, 1, 0.5), (2, 2, None), (2, 3, None), *((g, u, 0.25) for g in (3, 4) for u in range(10, 16))]
+    units = spark.createDataFrame(rows, "exp_group int, user_id long, ctr double")
+    shapiro = {r.exp_group: r for r in ops.shapiro_wilk(units).collect()}
+    assert shapiro[1].w is None and shapiro[1].p_value is None and shapiro[3].w == 1.0
+    described = {r.exp_group: r for r in ops.describe_by_group(units, ["ctr"]).collect()}
+    assert (described[2]["count"], described[2].mean, described[2].q50) == (0, None, None) and described[1]["count"] == 1
+    assert {r.exp_group: (r.n, r.skewness) for r in ops.group_skewness(units).collect()}[2] == (0, None)
+    box = {r.exp_group: r for r in ops.box_stats(units).collect()}
+    assert (box[2].median, box[2].lower_whisker, box[2].outliers) == (None, None, 0) and box[3].median == 0.25
+    assert all(r.z is None and r.p_value is None for r in ops.mann_whitney_u(units, 3, 4, ["ctr"]).collect())

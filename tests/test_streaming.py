@@ -84,3 +84,31 @@ def test_stream_alerts_send_nothing_twice_across_loads(spark, tmp_path):
     n = outbox.count()
     slots.stream_alert_scoring(spark, folder, root)
     assert spark.read.parquet(f"{root}/outbox").count() == n
+
+
+def test_each_log_has_its_own_watermark(spark, tmp_path):
+    from tests.tables import feed_row, message_row
+
+    # Invented rows: the feed is a day ahead when in-order messages of the day before arrive.
+    folder, root = str(tmp_path / "tables"), str(tmp_path / "stream")
+    _append(spark, folder, [feed_row(1, f"2025-12-{d} {h:02d}:05:00", "view") for d in ("09", "10") for h in range(24)])
+    slots.stream_slot_metrics(spark, folder, root, close_at_end=False)
+    _append(spark, folder, [], [message_row(u, 9, f"2025-12-09 {h:02d}:05:00") for u in (1, 2) for h in range(24)])
+    rows = slots.stream_slot_metrics(spark, folder, root, close_at_end=False).where("source = 'messenger'").collect()
+    assert len(rows) >= 22 and all(r.messages == r.active_users == 2 for r in rows)
+
+
+def test_open_buckets_send_no_alert_and_bounds_stay_right_after_a_resume(spark, tmp_path):
+    from tests.tables import feed_row
+
+    # Invented rows: 14 days with 1 to 14 views in one slot, then a bucket that fills over two loads.
+    folder, root = str(tmp_path / "tables"), str(tmp_path / "alerts")
+    _append(spark, folder, [feed_row(u, f"2025-12-{d:02d} 06:05:00", "view") for d in range(1, 15) for u in range(1, d + 1)])
+    _append(spark, folder, [feed_row(99, "2025-12-15 06:01:00", "view")])
+    slots.stream_alert_scoring(spark, folder, root)
+    assert spark.read.parquet(f"{root}/outbox").where("period = '2025-12-15 06:00:00'").count() == 0
+    _append(spark, folder, [feed_row(u, "2025-12-15 06:05:00", "view") for u in range(1, 10)] + [feed_row(1, "2025-12-15 12:00:00", "view")])
+    scored = slots.stream_alert_scoring(spark, folder, root)
+    batch = monitoring.iqr_alerts(spark, folder)
+    key = "metric = 'views' AND bucket = TIMESTAMP_NTZ'2025-12-15 06:00:00'"
+    assert scored.where(key).collect() == batch.where(key).select(*scored.columns).collect() != []
