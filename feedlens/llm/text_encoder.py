@@ -8,7 +8,6 @@ take part in a token, which is tried out first; any other tokenizer gets the who
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
@@ -32,8 +31,8 @@ class TextEncoder:
         self.words: dict[bytes, bytes] = {}
         self.stems: dict[bytes, bytes] = {}
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        #: A word that may hold a special token is never taken apart.
-        self.guard = re.compile(b"|".join(re.escape(s[:2].encode()) for s in special) or b"(?!)")
+        #: How all special tokens begin. A word with this in it may hold one, and is encoded by itself and whole.
+        self.guard = os.path.commonprefix(special).encode()
         self.divider = next((s for s in special if len(self._ids(s)) == 1), None)
         probe = "It's\tone,  two... Three\n\nfour"
         self.by_word = self.divider is not None and self._ids(probe) == [i for w in probe.split() for i in self._ids(w)]
@@ -57,12 +56,16 @@ class TextEncoder:
 
     def _learn(self, words: set[bytes]) -> None:
         """Remembers new words, each as a stem in lower case and the marks that follow it."""
-        parts = {w: self._stem(w) for w in words}
+        parts = {}
+        for w in words:
+            stem = w.rstrip(TRAILING_MARKS)
+            apart = self.marks_apart and stem[-1:].isalnum() and self.guard not in w
+            parts[w] = (stem.lower(), w[len(stem) :]) if apart else (w, b"")
         unseen = {p for pair in parts.values() for p in pair}.difference(self.stems)
         if len(self.stems) + len(unseen) > self.most_stems:
             self.stems.clear()
             unseen = {p for pair in parts.values() for p in pair}
-        plain = [p for p in unseen if not self.guard.search(p)]
+        plain = [p for p in unseen if self.guard not in p]
         for at in range(0, len(plain), 1000):
             self._encode_joined(plain[at : at + 1000])
         for p in unseen.difference(plain):
@@ -70,12 +73,6 @@ class TextEncoder:
         for w, (stem, marks) in parts.items():
             self.words[w] = self.stems[stem] + self.stems[marks]
 
-    def _stem(self, word: bytes) -> tuple[bytes, bytes]:
-        stem = word.rstrip(TRAILING_MARKS)
-        if self.marks_apart and stem[-1:].isalnum() and not self.guard.search(word):
-            return stem.lower(), word[len(stem) :]
-        return word, b""
-
     def _encode_joined(self, words: list[bytes]) -> None:
         """One call for many words, with a special token between them that shows where each one ends."""
         ids = np.array(self._ids(self.divider.join(w.decode() for w in words)), "<u4")
