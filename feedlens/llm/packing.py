@@ -98,11 +98,14 @@ def pack_documents(docs: Iterable[Piece], capacity: int, classes: int = 64, slac
         yield sequence
 
 
-def pack(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096, with_token_ids: bool = True) -> DataFrame:
+def pack(
+    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096, with_token_ids: bool = True, most_stems: int = 1_000_000
+) -> DataFrame:
     """One row for each piece: its place in its document and in its sequence, and its token ids if wanted.
 
     Every text is encoded whole and ended with ``end_id``; a null text is an empty one, which leaves that
-    id alone. Repeated rows are packed as often as they occur. An empty table gives no rows.
+    id alone. Repeated rows are packed as often as they occur. An empty table gives no rows. A worker
+    remembers ``most_stems`` words, at some 250 bytes each; with fewer it asks the tokenizer more often.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -110,7 +113,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096
 
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
         for doc_ids, texts in id_text_chunks(batches):
-            for doc_id, ids in zip(doc_ids.to_pylist(), text_encoder(tokenizer.value).encode(texts), strict=True):
+            for doc_id, ids in zip(doc_ids.to_pylist(), text_encoder(tokenizer.value, most_stems).encode(texts), strict=True):
                 yield Piece(doc_id, 0, ids + end, len(ids) // 4 + 1)
 
     def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

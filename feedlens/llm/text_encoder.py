@@ -24,7 +24,7 @@ class TextEncoder:
     Stems cost more to encode than to keep, so there is room for more of them: some 200 bytes each.
     """
 
-    def __init__(self, tokenizer_json: str, most_words: int = 400_000, most_stems: int = 600_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 600_000, most_stems: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.most_words, self.most_stems = most_words, most_stems
@@ -84,9 +84,9 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(tokenizer_json: str) -> TextEncoder:
+def text_encoder(tokenizer_json: str, most_stems: int = 1_000_000) -> TextEncoder:
     """The encoder of this Python worker, kept from task to task with the words it has learned."""
-    return TextEncoder(tokenizer_json)
+    return TextEncoder(tokenizer_json, most_words=most_stems * 3 // 5, most_stems=most_stems)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
