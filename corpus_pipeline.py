@@ -37,7 +37,7 @@ def clean_of_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of all documents, in pieces with their places in sequences of 4,096 tokens."""
-    return packing.pack(docs, tokenizer_path("word_bpe_49k.json"), end_id=2, capacity=4096)
+    return packing.pack(docs, tokenizer_path("word_bpe_49k.json"), end_id=2, capacity=4096, most_stems=300_000)
 
 
 STAGES = [
