@@ -105,12 +105,13 @@ def shapiro_wilk(units: DataFrame, metric: str = "ctr", max_calibrated: int = 50
     Ranks come from distributed prefix sums over distinct values; each value's rank range is
     split into chunks that are spread over tasks before the normal scores are evaluated, so a
     heavily tied value does not land in one task. Equal values throughout give W = 1, as in common libraries.
+    A group without values has a row with n = 0 and nulls.
     """
-    values = units.where(F.col(metric).isNotNull()).select("exp_group", F.col(metric).cast("double").alias("x"))
+    values = units.select("exp_group", F.col(metric).cast("double").alias("x"))
     spread = values.groupBy("exp_group").agg(
         F.count("x").alias("n"), (F.var_pop("x") * F.count("x")).alias("ss")
     )
-    ranked = prefix_sums(value_counts(values, ["exp_group"], "x"), ["exp_group"], "x", ["cnt"])
+    ranked = prefix_sums(value_counts(values.where(F.col("x").isNotNull()), ["exp_group"], "x"), ["exp_group"], "x", ["cnt"])
     ranked = ranked.join(F.broadcast(spread.select("exp_group", "n")), "exp_group")  # a row for each group
     lo = F.col("cnt_below") + 1
     chunks = ranked.select(
@@ -140,12 +141,12 @@ def shapiro_wilk(units: DataFrame, metric: str = "ctr", max_calibrated: int = 50
         F.max(F.when(F.col("i") == F.col("n") - 1, F.col("x"))).alias("xn1"),
         F.max(F.when(F.col("i") == F.col("n"), F.col("x"))).alias("xn"),
     )
-    sums = sums.join(spread.select("exp_group", "ss"), "exp_group").select(
+    sums = sums.drop("n").join(spread, "exp_group", "right").select(
         "*",
         normal_ppf((n_d - 0.375) / (n_d + 0.25)).alias("mn"),
         normal_ppf((n_d - 1.375) / (n_d + 0.25)).alias("mn1"),
     )
-    u = 1.0 / F.sqrt(n_d)
+    u = F.try_divide(F.lit(1.0), F.sqrt(n_d))
     mn, mn1 = F.col("mn"), F.col("mn1")
     coefs = sums.select(
         "*",

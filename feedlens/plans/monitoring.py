@@ -13,7 +13,7 @@ from feedlens.functions.columns import lit_ts
 from feedlens.operators import monitoring as ops
 from feedlens.plans.defaults import ALERT_COEF, ALERT_FIRST_DAY, ALERT_LAST_DAY, SNAPSHOT_NOW
 from feedlens.session import ensure_checkpoint_dir, fresh_dir
-from feedlens.sources.sinks import append_outbox
+from feedlens.sources.sinks import append_outbox, write_partitions
 from feedlens.sources.tables import feed_actions, message_actions
 
 LOOKBACK_DAYS = 14
@@ -113,21 +113,23 @@ def alert_backtest_summary(
 
 def anomaly_alert_run(
     spark: SparkSession, tables_dir: str, now: dt.datetime = SNAPSHOT_NOW, coef: float = ALERT_COEF,
-    outbox_path: str | None = None,
+    outbox_path: str | None = None, series_path: str | None = None,
 ) -> DataFrame:
     """The 15-minute alert job: score the last closed bucket and append its alerts to the outbox once.
 
+    The same-slot series behind each alert is stored in partition alert_bucket of the series table.
     Returns the scored rows of that bucket, one per OS and metric.
     """
     bucket = last_closed_bucket(now)
     values, oses = same_slot_values(spark, tables_dir, bucket, now)
     grid = ops.bucket_grid(oses, bucket, bucket)
-    scored = ops.score_buckets(values, grid, coef)
+    scored = ops.score_buckets(values, grid, coef).checkpoint(eager=True)  # a few rows that messages, series and result share
     outbox = outbox_path or fresh_dir(spark, "alert-outbox")
     messages_out = ops.alert_messages(scored).select(
         "message_key", F.lit("alert").alias("kind"), F.date_format("bucket", "yyyy-MM-dd HH:mm:ss").alias("period"), "text"
     )
     append_outbox(spark, messages_out, outbox)
+    write_partitions(ops.alert_history(values, scored), series_path or fresh_dir(spark, "alert-series"), "alert_bucket")
     return scored
 
 

@@ -63,22 +63,24 @@ def feed_report_charts(
 
 def app_metrics_report(
     spark: SparkSession, tables_dir: str, run_date: dt.date = RUN_DATE, outbox_path: str | None = None,
-    export_path: str | None = None,
+    export_path: str | None = None, series_path: str | None = None,
 ) -> DataFrame:
     """The daily app report: 31-day KPIs, cohort retention, growth accounting and audience slices.
 
     Each section becomes one outbox message keyed by run date and section; the slice counts are
-    also exported as a CSV file. Returns the report's outbox rows for the run date.
+    also exported as a CSV file. What the report's charts show is stored under ``series_path`` in the tables
+    kpis, retention, growth and crosstabs, in partition run_date. Returns the report's outbox rows for the run date.
     """
-    root = fresh_dir(spark, "app-report") if outbox_path is None or export_path is None else None
+    root = fresh_dir(spark, "app-report") if None in (outbox_path, export_path, series_path) else None
     outbox = outbox_path or f"{root}/outbox"
     export = export_path or f"{root}/slices_csv"
+    series = series_path or f"{root}/series"
     feed, messages = feed_actions(spark, tables_dir), message_actions(spark, tables_dir)
     first, last = run_date - dt.timedelta(days=31), run_date - dt.timedelta(days=1)
     key = f"app_report|{run_date.isoformat()}"
 
-    # Sections share two small saved tables: the 31 daily KPI rows, and each user's set of
-    # active weeks over all history, which both cohorts and growth accounting read.
+    # Sections, their messages and their series share saved tables: daily KPI rows, each user's set of
+    # active weeks over all history, which both cohorts and growth accounting read, and the profiles.
     ensure_checkpoint_dir(spark)
     feed_kpis = ops.daily_feed_kpis(act.between_days(feed, first, last)).checkpoint(eager=True)
     week_sets = cohorts.user_week_sets(feed).checkpoint(eager=True)
@@ -90,7 +92,7 @@ def app_metrics_report(
             F.format_number(feed_kpis.select(F.avg("dau")).scalar(), 1),
         ))
     )
-    msg_kpis = ops.daily_message_kpis(act.between_days(messages, first, last))
+    msg_kpis = ops.daily_message_kpis(act.between_days(messages, first, last)).checkpoint(eager=True)
     msg_latest = ops.latest_day(msg_kpis).select(
         *_message(f"{key}|messenger", "report", run_date, F.format_string(
             "Messenger %s: senders %d, messages %d, per sender %s",
@@ -98,16 +100,24 @@ def app_metrics_report(
         ))
     )
     min_start = run_date - dt.timedelta(days=FEED_COHORT_MAX_AGE_DAYS)
-    retention = cohorts.cohort_retention(cohorts.cohort_counts_of_weeks(week_sets, min_start))
-    retention_msg = retention.where(F.col("week_offset") == 1).agg(
-        F.count(F.lit(1)).alias("cohorts"), F.avg("retention").alias("r1")
-    ).select(
-        *_message(f"{key}|retention", "report", run_date, F.format_string(
-            "Feed cohorts since %s: %d with a second week, mean week-1 retention %s",
-            F.lit(min_start.isoformat()), F.col("cohorts"), F.coalesce(F.format_number("r1", 3), F.lit("n/a")),
-        ))
+    counts = cohorts.cohort_counts_of_weeks(week_sets, min_start).select(F.lit("feed").alias("service"), "*").unionByName(
+        cohorts.cohort_counts(messages).select(F.lit("messenger").alias("service"), "*")
+    )
+    retention = cohorts.cohort_retention(counts).checkpoint(eager=True)
+
+    def retention_message(service: str, cohorts_named: str) -> DataFrame:
+        second_week = retention.where((F.col("service") == service) & (F.col("week_offset") == 1))
+        return second_week.agg(F.count(F.lit(1)).alias("cohorts"), F.avg("retention").alias("r1")).select(
+            *_message(f"{key}|{service}_retention", "report", run_date, F.format_string(
+                "%s: %d with a second week, mean week-1 retention %s",
+                F.lit(cohorts_named), F.col("cohorts"), F.coalesce(F.format_number("r1", 3), F.lit("n/a")),
+            ))
+        )
+
+    retention_msg = retention_message("feed", f"Feed cohorts since {min_start.isoformat()}").unionByName(
+        retention_message("messenger", "All messenger cohorts")
     )
-    growth = cohorts.growth_of_weeks(week_sets, run_date)
+    growth = cohorts.growth_of_weeks(week_sets, run_date).checkpoint(eager=True)
     this_week = F.trunc(F.lit(run_date), "week")
     growth_msg = growth.where(F.col("this_week") == this_week).agg(
         F.coalesce(F.sum(F.when(F.col("status") == "new", F.col("num_users"))), F.lit(0)).alias("new"),
@@ -118,13 +128,18 @@ def app_metrics_report(
             "Feed users this week: %d new, %d retained, %d gone", F.col("new"), F.col("retained"), F.col("gone"),
         ))
     )
-    slices = audience.slice_counts(act.distinct_profiles(feed))
+    profiles = act.distinct_profiles(feed).checkpoint(eager=True)
+    slices = audience.slice_counts(profiles)
     write_csv(slices, export)
     slices_msg = slices.agg(
         F.array_join(F.sort_array(F.collect_list(F.concat_ws(": ", F.concat_ws("=", "dimension", "slice"), F.col("users").cast("string")))), ", ").alias("t")
     ).select(*_message(f"{key}|slices", "report", run_date, F.concat(F.lit("Profiles by slice: "), F.col("t"))))
     report = feed_latest.unionByName(msg_latest).unionByName(retention_msg).unionByName(growth_msg).unionByName(slices_msg)
     append_outbox(spark, report, outbox)
+    kpi_series = ops.metric_series(feed_kpis, "feed", ops.FEED_KPI_METRICS).unionByName(ops.metric_series(msg_kpis, "messenger", ops.MESSAGE_KPI_METRICS))
+    tables = {"kpis": kpi_series, "retention": retention, "growth": growth, "crosstabs": audience.profile_crosstabs(profiles)}
+    for name, table in tables.items():
+        write_partitions(table.withColumn("run_date", F.lit(run_date)), f"{series}/{name}", "run_date")
     return read_outbox(spark, outbox).where(F.col("period") == run_date.isoformat())
 
 

@@ -20,7 +20,7 @@ from feedlens.plans import incremental
 from feedlens.plans.defaults import FIRST_LOG_DAY, REPORT_DAY
 from feedlens.session import ensure_checkpoint_dir, fresh_dir
 from feedlens.sources.manifest import list_files, new_files, read_manifest, save_manifest
-from feedlens.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA, ROLLUP_SCHEMA, SLOT_HISTORY_SCHEMA
+from feedlens.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA, PROFILE_SNAPSHOT_SCHEMA, ROLLUP_SCHEMA, SLOT_HISTORY_SCHEMA
 from feedlens.sources.sinks import read_if_exists, write_partitions
 from feedlens.sources.tables import feed_actions, message_actions
 from feedlens.sources.tables import table_path as input_path
@@ -56,12 +56,42 @@ def _rollup_of_days(feed: DataFrame, messages: DataFrame, profiles: DataFrame, d
     return ops.daily_rollup(incremental.on_days(feed, days), incremental.on_days(messages, days), profiles)
 
 
+def profiles_from_snapshot(spark: SparkSession, feed: DataFrame, messages: DataFrame, day: dt.date, path: str) -> DataFrame:
+    """Profile tuples of all rows, read from the last snapshot before ``day`` and the log rows since then.
+
+    The tuples of all rows up to ``day`` are saved as that day's snapshot, in partition as_of. The first run
+    reads all history. Rows that arrive later for days before a snapshot are left to the late-data merge.
+    """
+    stored = read_if_exists(spark, path, PROFILE_SNAPSHOT_SCHEMA)
+    last = stored.where(F.col("as_of") < F.lit(day)).agg(F.max("as_of")).first()[0] if stored is not None else None
+    date = event_date("time")
+    if last is None:
+        up_to_day = F.coalesce(date <= F.lit(day), F.lit(True))
+        state = incremental.profile_state(feed.where(up_to_day), messages.where(up_to_day))
+    else:
+        since = (date > F.lit(last)) & (date <= F.lit(day))
+        before = stored.where(F.col("as_of") == F.lit(last)).drop("as_of")
+        state, _ = incremental.merge_profiles(before, feed.where(since), messages.where(since))
+    write_partitions(state.withColumn("as_of", F.lit(day)), path, "as_of", one_task_each=False)
+    state = spark.read.schema(PROFILE_SNAPSHOT_SCHEMA).parquet(path).where(F.col("as_of") == F.lit(day)).drop("as_of")
+    later = date > F.lit(day)
+    return incremental.merge_profiles(state, feed.where(later), messages.where(later))[0].select(*incremental.PROFILE_KEY)
+
+
 def daily_dimension_rollup(
-    spark: SparkSession, tables_dir: str, report_date: dt.date = REPORT_DAY, table_path: str | None = None
+    spark: SparkSession, tables_dir: str, report_date: dt.date = REPORT_DAY, table_path: str | None = None,
+    profiles_path: str | None = None,
 ) -> DataFrame:
-    """The daily job: rollup of ``report_date`` written as that day's partition, then read back."""
+    """The daily job: rollup of ``report_date`` written as that day's partition, then read back.
+
+    With ``profiles_path``, a table of profile snapshots, a run reads only the log rows since the last one.
+    Without it, profiles come from all history.
+    """
     feed, messages = feed_actions(spark, tables_dir), message_actions(spark, tables_dir)
-    profiles = ops.user_profiles(feed, messages)
+    if profiles_path:
+        profiles = profiles_from_snapshot(spark, feed, messages, report_date, profiles_path)
+    else:
+        profiles = ops.user_profiles(feed, messages)
     path = table_path or fresh_dir(spark, "dimension-rollup")
     write_partitions(_rollup_of_days(feed, messages, profiles, [report_date]), path)
     return read_rollup(spark, path).where(F.col("event_date") == F.lit(report_date))

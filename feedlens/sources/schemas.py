@@ -72,6 +72,18 @@ ROLLUP_SCHEMA = T.StructType(
     ]
 )
 
+# Profile tuples of every user up to a day, partitioned by that day.
+PROFILE_SNAPSHOT_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("gender", T.IntegerType()),
+        T.StructField("age", T.IntegerType()),
+        T.StructField("os", T.StringType()),
+        T.StructField("from_feed", T.BooleanType()),
+        T.StructField("as_of", T.DateType()),
+    ]
+)
+
 # The stored slot history, partitioned by the bucket's day.
 SLOT_HISTORY_SCHEMA = T.StructType(
     [

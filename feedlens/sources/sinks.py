@@ -25,14 +25,15 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None =
         raise
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str = "event_date") -> None:
+def write_partitions(df: DataFrame, path: str, partition_col: str = "event_date", one_task_each: bool = True) -> None:
     """Creates the table if absent and replaces exactly the partitions present in ``df``.
 
     Dynamic partition overwrite leaves every other partition's files untouched, so a rerun for
-    the same day replaces that day and adds no rows.
+    the same day replaces that day and adds no rows. A partition that grows with the users needs
+    ``one_task_each=False``, which leaves its rows in the tasks they are in.
     """
     (
-        df.repartition(partition_col)
+        (df.repartition(partition_col) if one_task_each else df)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

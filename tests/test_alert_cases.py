@@ -6,6 +6,7 @@ import pytest
 
 from feedlens.operators import monitoring as ops
 from feedlens.plans.monitoring import last_closed_bucket
+from tests.compare import rows_of_spark
 
 SLOT = dt.time(6, 0)
 SCORED = dt.datetime(2025, 12, 15, 6, 0)
@@ -61,8 +62,8 @@ def test_alert_run_in_an_outage_agrees_with_scoring_all_buckets(spark, data_root
 
     from feedlens.plans import monitoring
 
-    tables, outbox = f"{data_root}/sf0.01", str(tmp_path / "outbox")
-    rows = monitoring.alert_run_outage(spark, tables, outbox)
+    tables, outbox, series = f"{data_root}/sf0.01", str(tmp_path / "outbox"), str(tmp_path / "series")
+    rows = monitoring.anomaly_alert_run(spark, tables, monitoring.OUTAGE_NOW, outbox_path=outbox, series_path=series)
     day = dt.date(2025, 12, 27)
     every = monitoring.iqr_alerts(spark, tables, day, day, dt.datetime(2025, 12, 27, 15)).where("bucket = TIMESTAMP_NTZ'2025-12-27 14:45:00'")
     assert sorted(map(str, rows.collect())) == sorted(map(str, every.collect()))
@@ -70,3 +71,5 @@ def test_alert_run_in_an_outage_agrees_with_scoring_all_buckets(spark, data_root
     sent = spark.read.parquet(outbox).count()
     monitoring.alert_run_outage(spark, tables, outbox)
     assert spark.read.parquet(outbox).count() == sent == rows.where("is_alert").count()
+    history = monitoring.alert_history(spark, tables, day, day, dt.datetime(2025, 12, 27, 15)).where("alert_bucket = TIMESTAMP_NTZ'2025-12-27 14:45:00'")
+    assert rows_of_spark(spark.read.parquet(series).select(history.columns)) == rows_of_spark(history)

@@ -7,8 +7,9 @@ import statistics
 import pyarrow.parquet as pq
 import pytest
 
-from feedlens.plans import cohorts, experiments, kpis, monitoring, reports
+from feedlens.plans import audience, cohorts, experiments, kpis, monitoring, reports
 from feedlens.plans.defaults import AA_FIRST_DAY, AA_LAST_DAY, SNAPSHOT_NOW
+from tests.compare import rows_of_spark
 
 
 @pytest.fixture(scope="module")
@@ -90,8 +91,8 @@ def test_backtest_counts_every_coefficient(spark, tables):
 
 
 def test_alert_run_scores_the_last_bucket_and_sends_once(spark, tables, tmp_path):
-    outbox = str(tmp_path / "outbox")
-    run = monitoring.anomaly_alert_run(spark, tables, outbox_path=outbox).collect()
+    outbox, series = str(tmp_path / "outbox"), str(tmp_path / "series")
+    run = monitoring.anomaly_alert_run(spark, tables, outbox_path=outbox, series_path=series).collect()
     bucket = monitoring.last_closed_bucket(SNAPSHOT_NOW)
     day = bucket.date()
     batch = [r for r in monitoring.iqr_alerts(spark, tables, from_day=day, to_day=day).collect() if r.bucket == bucket]
@@ -229,12 +230,24 @@ def test_latest_day_digest_is_the_last_report_day(spark, tables):
 
 
 def test_app_report_sends_each_section_once(spark, tables, tmp_path):
-    outbox, export = str(tmp_path / "outbox"), str(tmp_path / "export")
-    first = reports.app_metrics_report(spark, tables, outbox_path=outbox, export_path=export).collect()
+    outbox, export, series = (str(tmp_path / name) for name in ("outbox", "export", "series"))
+    first = reports.app_metrics_report(spark, tables, outbox_path=outbox, export_path=export, series_path=series).collect()
     assert len(first) == len({r.message_key for r in first}) > 0
-    reports.app_metrics_report(spark, tables, outbox_path=outbox, export_path=export)
+    reports.app_metrics_report(spark, tables, outbox_path=outbox, export_path=export, series_path=series)
     stored = spark.read.parquet(outbox).collect()
     assert sorted(r.message_key for r in stored) == sorted(r.message_key for r in first)
+    jobs = {
+        "kpis": kpis.metric_series, "retention": cohorts.cohort_retention, "growth": cohorts.growth_accounting,
+        "crosstabs": audience.profile_crosstabs,
+    }
+    for name, job in jobs.items():
+        expected = job(spark, tables)
+        assert rows_of_spark(spark.read.parquet(f"{series}/{name}").select(expected.columns)) == rows_of_spark(expected)
+    (exported,) = (tmp_path / "export").glob("*.csv")
+    assert len(exported.read_text().splitlines()) == audience.slice_counts_export(spark, tables).count() + 1
+    week_1 = [r.retention for r in cohorts.cohort_retention(spark, tables).collect() if (r.service, r.week_offset) == ("messenger", 1)]
+    (text,) = [r.text for r in first if r.message_key.endswith("messenger_retention")]
+    assert f"{len(week_1)} with a second week" in text and f"{statistics.mean(week_1):.3f}" in text
 
 
 def test_aa_welch_ttest_on_the_whole_groups(spark, tables):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.plans import rollup
 from feedlens.sources.schemas import FEED_SCHEMA
 from feedlens.sources.sinks import append_outbox, read_outbox
-from tests.compare import assert_same, duck
+from tests.compare import assert_same, duck, rows_of_spark
 from tests.tables import feed_row, message_row, write_tables
 
 
@@ -48,6 +48,17 @@ def test_backfill_resumes_and_reruns_unchanged(spark, tmp_path):
     assert again.count() == full.count()
 
 
+def test_daily_rollup_from_profile_snapshots(spark, tmp_path):
+    feed, messages = _rows()
+    feed += [feed_row(2, "2025-12-04 09:00:00", "view", age=70), feed_row(8, "2025-12-05 09:00:00", "view", os="Android")]
+    messages += [message_row(u, 1, f"2025-12-0{d} 12:00:00", os="Android") for u in (7, 8) for d in (2, 4)]
+    tables, path, profiles = write_tables(spark, str(tmp_path / "t"), feed, messages), str(tmp_path / "rollup"), str(tmp_path / "profiles")
+    for day in (dt.date(2025, 12, 2), dt.date(2025, 12, 4), dt.date(2025, 12, 4), dt.date(2025, 12, 5)):
+        from_snapshot = rollup.daily_dimension_rollup(spark, tables, day, path, profiles)
+        from_history = rollup.daily_dimension_rollup(spark, tables, day)
+        assert rows_of_spark(from_snapshot) == rows_of_spark(from_history)
+
+
 def test_late_rows_rewrite_only_their_days(spark, tmp_path):
     feed, messages = _rows()
     tables = str(tmp_path / "t")

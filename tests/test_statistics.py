@@ -113,6 +113,7 @@ def test_groups_of_one_value_without_values_and_of_ties(spark):
     units = spark.createDataFrame(rows, "exp_group int, user_id long, ctr double")
     shapiro = {r.exp_group: r for r in ops.shapiro_wilk(units).collect()}
     assert shapiro[1].w is None and shapiro[1].p_value is None and shapiro[3].w == 1.0
+    assert (shapiro[2].n, shapiro[2].w, shapiro[2].p_value) == (0, None, None)
     described = {r.exp_group: r for r in ops.describe_by_group(units, ["ctr"]).collect()}
     assert (described[2]["count"], described[2].mean, described[2].q50) == (0, None, None) and described[1]["count"] == 1
     assert {r.exp_group: (r.n, r.skewness) for r in ops.group_skewness(units).collect()}[2] == (0, None)
