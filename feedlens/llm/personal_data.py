@@ -64,7 +64,7 @@ def pattern_spans(text: bytes) -> list[Span]:
     if not NUMBER_OR_AT.search(text):
         return []
     spans = [(0, *span) for span in emails(text)]
-    spans += [(1, *m.span()) for m in IP.finditer(text) if all(len(p.lstrip(b"0")) <= 3 and int(p) <= 255 for p in m.groups())]
+    spans += [(1, *m.span()) for m in IP.finditer(text) if all(len(p.lstrip(b"0")) <= 3 and int(p[-3:]) <= 255 for p in m.groups())]
     cards = ((m.span(), digits_of(m[0])) for m in CARD.finditer(text))
     spans += [(2, *span) for span, digits in cards if 16 <= len(digits) <= 19 and passes_luhn(digits)]
     return spans + [(3, *m.span()) for m in PHONE.finditer(text) if 8 <= len(digits_of(m[0])) <= 15]

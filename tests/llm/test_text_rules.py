@@ -67,6 +67,7 @@ def test_personal_data_patterns():
         text = "".join(r.choice("1234567890.@+- ()aé_") for _ in range(r.randrange(40)))
         at = code_points(text.encode())
         assert [(k, at[a], at[b]) for k, a, b in personal_data.pattern_spans(text.encode())] == plain_spans(PERSONAL, text), repr(text)
+    assert personal_data.pattern_spans(b"0" * 5000 + b"1.2.3.4") == [(1, 0, 5007)]
 
 
 def test_secret_patterns():
