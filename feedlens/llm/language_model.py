@@ -130,7 +130,7 @@ def block_of(row: dict) -> Block:
 
 
 def corpus_counts(blocks: DataFrame, owners: int) -> DataFrame:
-    """For each block and owner the counts in all training texts, in the order of the hashes that the block sent.
+    """For each block and owner of its hashes the counts in all training texts, in the order of the hashes that the block sent.
 
     ``n_distinct`` has the owner's number of known words or pairs, in one row for each owner.
     """
@@ -139,11 +139,13 @@ def corpus_counts(blocks: DataFrame, owners: int) -> DataFrame:
         for row in one_by_one(batches):
             for length, hashes, counts in block_of(row).keys():
                 order, cuts = in_order(hashes, owners)
-                parts = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+                # Owners without a hash in this block get no row, so rows grow with the hashes and not with all pairs of block and owner.
+                to = np.flatnonzero(np.diff(cuts))
+                parts = [order[cuts[owner] : cuts[owner + 1]] for owner in to]
                 arrays = [
-                    pa.array([row["block"]] * owners, pa.int64()),
-                    pa.array([length] * owners, pa.int32()),
-                    pa.array(range(owners), pa.int32()),
+                    pa.array([row["block"]] * len(to), pa.int64()),
+                    pa.array([length] * len(to), pa.int32()),
+                    pa.array(to, pa.int32()),
                     pa.array([planes(hashes[p]) for p in parts], pa.binary()),
                     pa.array([planes(counts[p].astype(np.uint32)) for p in parts], pa.binary()),
                 ]
