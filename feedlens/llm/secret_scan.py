@@ -2,8 +2,8 @@
 
 Three patterns find assigned values, access keys and long hexadecimal strings. Values they find in the
 corpus are the labelled examples of a probabilistic automaton. Every other string of credential
-characters with a digit is then scored by it, and one that looks more like a credential than
-the strings in ordinary text do is reported as ``format``.
+characters with a digit is then scored by it, and one that is far more likely as a credential than as
+an ordinary string is reported as ``format``, however many of them the corpus holds.
 
 A null or empty text has no secrets, repeated rows have the same ones, and a corpus without any
 labelled example is scanned by the patterns alone.
@@ -13,13 +13,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from heapq import nsmallest
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from feedlens.llm.character_model import CharacterPairs
 from feedlens.llm.documents import code_points, id_text_chunks, n_of_kind, spans_text, with_bytes, with_text
 from feedlens.llm.format_automaton import FormatAutomaton
 
@@ -30,6 +33,7 @@ ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 HEX = re.compile(rb"(?<![0-9a-f])[0-9a-f]{24,}")
 CANDIDATE = re.compile(rb"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{12,}")
 DIGIT = re.compile(rb"[0-9]")
+LAST_MARKS = b".=-/"  # after a string these mostly belong to the sentence
 SPAN_TYPE = "array<struct<kind: string, start: int, end: int, value_start: int>>"
 ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "value_start": pa.int32()}))
 
@@ -60,45 +64,94 @@ def candidates(text: bytes, spans: list[Span]) -> Iterator[tuple[int, int]]:
     if not DIGIT.search(text):
         return
     for m in CANDIDATE.finditer(text):
-        begin, end = m.start(), m.start() + len(m[0].rstrip(b".=-/"))
+        begin, end = m.start(), m.start() + len(m[0].rstrip(LAST_MARKS))
         if end - begin >= 12 and DIGIT.search(text, begin, end) and not any(s.start < end and begin < s.end for s in spans):
             yield begin, end
 
 
-class CredentialFormat(NamedTuple):
-    automaton: FormatAutomaton
-    least_score: float
+class CredentialFormat:
+    """Tells credentials from ordinary strings by the format of the former and the characters of the latter.
+
+    A string passes if the automaton gives it at least ``least_score``, and if it is more likely under the
+    automaton than among ordinary strings by a factor of 2 ** ``least_ratio``.
+    """
+
+    def __init__(self, automaton: FormatAutomaton, least_score: float, ordinary: np.ndarray, least_ratio: float):
+        self.automaton, self.least_score = automaton, least_score
+        self.ordinary, self.least_ratio = ordinary, least_ratio
+        self.seen: dict[bytes, bool] = {}
+
+    def passes(self, value: bytes) -> bool:
+        score = self.automaton.score(value)
+        if score < self.least_score:
+            return False
+        return (len(value) + 1) * score - CharacterPairs([value]).log_chances(self.ordinary)[0] >= self.least_ratio
+
+    def remembered(self, value: bytes, most: int = 200_000) -> bool:
+        """Most strings of a text are words that come again; long ones are not kept."""
+        known = self.seen.get(value)
+        if known is None:
+            known = self.passes(value)
+            if len(value) <= 64:
+                if len(self.seen) >= most:
+                    self.seen.clear()
+                self.seen[value] = known
+        return known
 
     def spans(self, text: bytes, found: list[Span]) -> list[Span]:
-        return [Span(a, 3, b, a) for a, b in candidates(text, found) if self.automaton.score(text[a:b]) >= self.least_score]
+        return [Span(a, 3, b, a) for a, b in candidates(text, found) if self.remembered(text[a:b])]
+
+
+def format_of(secrets: list[bytes], others: list[bytes], rounds: int = 20, sure: float = 0.99) -> CredentialFormat:
+    """Learns from labelled credentials and from other strings, any share of which may be credentials too.
+
+    The least score is one that 99 % of credentials reach in an automaton that hasn't seen them. The other
+    strings are a mixture: in each round the ordinary ones are described by those not taken for credentials
+    so far. A string passes if it is a credential with probability ``sure`` or more.
+    """
+    automaton = FormatAutomaton(secrets)
+    halves = [secrets[::2], secrets[1::2] or secrets]
+    scores = [a.score(s) for a, half in zip(map(FormatAutomaton, halves), halves[::-1], strict=True) for s in half]
+    least_score = float(np.quantile(scores, 0.01))
+    pairs = CharacterPairs(others)
+    by_format = np.array([automaton.score(s) for s in others])
+    total = by_format * np.array([len(s) + 1 for s in others])
+    chance, share = np.zeros(len(others)), 0.5
+    for _ in range(rounds if others else 0):
+        ratio = total - pairs.log_chances(pairs.table(1 - chance)) + np.log2(share / (1 - share))
+        chance = np.where(by_format >= least_score, 1 / (1 + np.exp2(-np.clip(ratio, -500, 500))), 0.0)
+        share = float(np.clip(chance.mean(), 1 / (len(others) + 2), 0.5))
+    return CredentialFormat(automaton, least_score, pairs.table(1 - chance), float(np.log2((1 - share) / share * sure / (1 - sure))))
 
 
 def learn_format(docs: DataFrame, most_examples: int = 2000) -> CredentialFormat | None:
-    """Learns from at most ``most_examples`` distinct credentials and as many ordinary strings, those of lowest hash.
+    """Learns from at most ``most_examples`` distinct credentials and as many other strings, those of lowest hash.
 
-    A string passes if its score is no lower than that of 99 % of the credentials and higher than that of
-    999 in 1,000 ordinary strings.
+    A string that is labelled anywhere in the corpus is a credential, also where it stands alone.
     """
 
+    def rows(secret: bool, hashed: Iterable[tuple[int, bytes]]) -> pa.RecordBatch:
+        hashes, values = zip(*hashed, strict=True) if hashed else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array([secret] * len(values), pa.bool_()), pa.array(hashes, pa.int64()), pa.array(values, pa.binary())], ["secret", "hash", "value"])
+
     def examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lowest: list[tuple[int, bytes]] = []
         for _, texts in id_text_chunks(batches):
-            rows = set()
+            secrets, others = set(), set()
             for text in texts:
                 spans = pattern_spans(text)
-                rows.update((True, text[s.value_start : s.end]) for s in spans)
-                rows.update((False, text[a:b]) for a, b in candidates(text, spans))
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.bool_()), pa.array([r[1] for r in rows], pa.binary())], ["secret", "value"])
-
-    found = with_bytes(docs).mapInArrow(examples, "secret boolean, value binary").distinct()
-    order = Window.partitionBy("secret").orderBy(F.xxhash64("value"), "value")
-    picked = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most_examples).collect()
+                secrets.update(text[s.value_start : s.end].rstrip(LAST_MARKS) for s in spans)
+                others.update(text[a:b] for a, b in candidates(text, spans))
+            yield rows(True, [(xxh64_intdigest(v) >> 1, v) for v in secrets if v])
+            lowest = nsmallest(most_examples, {*lowest, *((xxh64_intdigest(v) >> 1, v) for v in others - secrets)})
+        yield rows(False, lowest)
+
+    found = with_bytes(docs).mapInArrow(examples, "secret boolean, hash long, value binary")
+    distinct = found.groupBy("hash", "value").agg(F.max("secret").alias("secret"))
+    order = Window.partitionBy("secret").orderBy("hash", "value")
+    picked = distinct.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most_examples).orderBy("hash", "value").collect()
     secrets = [bytes(r.value) for r in picked if r.secret]
-    if not secrets:
-        return None
-    automaton = FormatAutomaton(secrets)
-    limits = [np.quantile([automaton.score(s) for s in secrets], 0.01)]
-    limits += [np.quantile([automaton.score(bytes(r.value)) for r in picked if not r.secret] or [-np.inf], 0.999, method="higher")]
-    return CredentialFormat(automaton, float(np.nextafter(max(limits), np.inf)) if limits[1] >= limits[0] else float(limits[0]))
+    return format_of(secrets, [bytes(r.value) for r in picked if not r.secret]) if secrets else None
 
 
 def with_secrets(docs: DataFrame, learned: CredentialFormat | None) -> DataFrame:

@@ -119,6 +119,18 @@ def test_automaton_prefers_the_learned_format():
     assert all(automaton.score(w) < least for w in (b"0123456789abcd", b"XY0123", b"mail7.example.com", b"XYZ123456789ab"))
 
 
+def test_bare_keys_are_found_where_they_are_common(spark):
+    """Invented keys of 20 small letters and digits: some are assigned to a name, as many stand alone."""
+    r = random.Random(8)
+    keys = ["".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=10) + r.choices("0123456789", k=10)) for _ in range(600)]
+    keys = ["".join(r.sample(k, 20)) for k in keys]
+    texts = [f"{prose(i, 30)} {'token = ' * (i % 2)}{key} {prose(-i, 30)} version-2.{i}.17-beta" for i, key in enumerate(keys)]
+    rows = secret_scan.scan(documents(spark, texts)).collect()
+    found = {r.doc_id: [texts[r.doc_id][int(a) : int(b)] for _, a, b in (s.split(":") for s in r.spans.split(",") if s)] for r in rows}
+    assert sum(found[i] == [keys[i]] for i in range(0, 600, 2)) >= 290
+    assert all(found[i] == [f"token = {keys[i]}"] for i in range(1, 600, 2))
+
+
 def test_licences_are_found_in_longer_texts():
     matcher = license_scan.LicenseMatcher()
     for name, text in TEMPLATES:
