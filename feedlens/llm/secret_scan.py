@@ -2,7 +2,7 @@
 
 Three patterns find assigned values, access keys and long hexadecimal strings. Values they find in the
 corpus are the labelled examples of a probabilistic automaton. Every other string of credential
-characters with a digit is then scored by it, and one that is far more likely as a credential than as
+characters is then scored by it, and one that is far more likely as a credential than as
 an ordinary string is reported as ``format``, however many of them the corpus holds.
 
 A null or empty text has no secrets, repeated rows have the same ones, and a corpus without any
@@ -31,8 +31,10 @@ ASSIGN = re.compile(rb"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=
 ASSIGN_KEYS = (b"passw", b"secret", b"token", b"api")
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 HEX = re.compile(rb"(?<![0-9a-f])[0-9a-f]{24,}")
-CANDIDATE = re.compile(rb"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{12,}")
-DIGIT = re.compile(rb"[0-9]")
+CANDIDATE = re.compile(rb"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{6,}")
+PLAIN_WORD = re.compile(rb"[A-Za-z][a-z]+[0-9]{0,2}")
+NUMBERS = [b"%02d" % n * 4 for n in range(100)]
+LEAST_LENGTH = 6
 LAST_MARKS = b".=-/"  # after a string these mostly belong to the sentence
 SPAN_TYPE = "array<struct<kind: string, start: int, end: int, value_start: int>>"
 ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "value_start": pa.int32()}))
@@ -52,7 +54,7 @@ def pattern_spans(text: bytes) -> list[Span]:
     spans = []
     lower = text.lower()
     if any(key in lower for key in ASSIGN_KEYS):
-        spans += [Span(m.start(), 0, m.end(), m.start(1)) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 6]
+        spans += [Span(m.start(), 0, m.end(), m.start(1)) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= LEAST_LENGTH]
     if b"AKIA" in text:
         spans += [Span(m.start(), 1, m.end(), m.start()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     spans += [Span(m.start(), 2, m.end(), m.start()) for m in HEX.finditer(text)]
@@ -60,12 +62,14 @@ def pattern_spans(text: bytes) -> list[Span]:
 
 
 def candidates(text: bytes, spans: list[Span]) -> Iterator[tuple[int, int]]:
-    """Strings of 12 or more credential characters with a digit, outside the spans."""
-    if not DIGIT.search(text):
-        return
+    """Strings of credential characters, as long as the shortest assigned value or longer, outside the spans."""
+    at, covered = 0, 0
     for m in CANDIDATE.finditer(text):
         begin, end = m.start(), m.start() + len(m[0].rstrip(LAST_MARKS))
-        if end - begin >= 12 and DIGIT.search(text, begin, end) and not any(s.start < end and begin < s.end for s in spans):
+        while at < len(spans) and spans[at].start < end:
+            covered = max(covered, spans[at].end)
+            at += 1
+        if end - begin >= LEAST_LENGTH and covered <= begin:
             yield begin, end
 
 
@@ -102,26 +106,33 @@ class CredentialFormat:
         return [Span(a, 3, b, a) for a, b in candidates(text, found) if self.remembered(text[a:b])]
 
 
-def format_of(secrets: list[bytes], others: list[bytes], rounds: int = 20, sure: float = 0.99) -> CredentialFormat:
+def format_of(secrets: list[bytes], others: list[bytes], rounds: int = 20, sure: float = 0.99, in_capitals: float = 0.05) -> CredentialFormat:
     """Learns from labelled credentials and from other strings, any share of which may be credentials too.
 
     The least score is one that 99 % of credentials reach in an automaton that hasn't seen them. The other
     strings are a mixture: in each round the ordinary ones are described by those not taken for credentials
-    so far. A string passes if it is a credential with probability ``sure`` or more.
+    so far, at first by plain words and by what doesn't have the format. Plain words also count as written
+    ``in_capitals``, by that weight, and numbers of any digits are ordinary. A string passes if it is a credential with probability ``sure`` or more.
     """
     automaton = FormatAutomaton(secrets)
     halves = [secrets[::2], secrets[1::2] or secrets]
     scores = [a.score(s) for a, half in zip(map(FormatAutomaton, halves), halves[::-1], strict=True) for s in half]
     least_score = float(np.quantile(scores, 0.01))
-    pairs = CharacterPairs(others)
+    pairs = CharacterPairs([*others, *map(bytes.upper, others), *NUMBERS])
+    words = np.array([PLAIN_WORD.fullmatch(s) is not None for s in others], bool)
     by_format = np.array([automaton.score(s) for s in others])
     total = by_format * np.array([len(s) + 1 for s in others])
-    chance, share = np.zeros(len(others)), 0.5
+    fits = by_format >= least_score
+    chance, share = np.where(fits & ~words, 1.0, 0.0), 0.5
+
+    def ordinary() -> np.ndarray:
+        return pairs.table(np.concatenate([1 - chance, (1 - chance) * words * in_capitals, np.ones(len(NUMBERS))]))
+
     for _ in range(rounds if others else 0):
-        ratio = total - pairs.log_chances(pairs.table(1 - chance)) + np.log2(share / (1 - share))
-        chance = np.where(by_format >= least_score, 1 / (1 + np.exp2(-np.clip(ratio, -500, 500))), 0.0)
+        ratio = total - pairs.log_chances(ordinary())[: len(others)] + np.log2(share / (1 - share))
+        chance = np.where(fits, 1 / (1 + np.exp2(-np.clip(ratio, -500, 500))), 0.0)
         share = float(np.clip(chance.mean(), 1 / (len(others) + 2), 0.5))
-    return CredentialFormat(automaton, least_score, pairs.table(1 - chance), float(np.log2((1 - share) / share * sure / (1 - sure))))
+    return CredentialFormat(automaton, least_score, ordinary(), float(np.log2((1 - share) / share * sure / (1 - sure))))
 
 
 def learn_format(docs: DataFrame, most_examples: int = 2000) -> CredentialFormat | None:

@@ -131,6 +131,18 @@ def test_bare_keys_are_found_where_they_are_common(spark):
     assert all(found[i] == [f"token = {keys[i]}"] for i in range(1, 600, 2))
 
 
+def test_bare_keys_are_found_without_digits_and_when_short(spark):
+    """Invented keys of 10 capitals and digits. Some have no digit."""
+    r = random.Random(9)
+    keys = ["".join(r.choices("BCDFGHJKLMNPQRSTVWXZ0123456789", k=10)) for _ in range(600)]
+    texts = [f"{prose(i, 60)} {'token = ' * (i % 2)}{key} {prose(-i, 60)} required" for i, key in enumerate(keys)]
+    rows = secret_scan.scan(documents(spark, texts)).collect()
+    found = {r.doc_id for r in rows if f"format:{texts[r.doc_id].index(keys[r.doc_id])}:" in r.spans}
+    plain = {i for i in range(0, 600, 2) if keys[i].isalpha()}
+    assert plain and plain <= found and len(found) >= 290
+    assert all(r.spans.count(":") == 2 for r in rows if r.doc_id in found or r.doc_id % 2)
+
+
 def test_licences_are_found_in_longer_texts():
     matcher = license_scan.LicenseMatcher()
     for name, text in TEMPLATES:
