@@ -1,15 +1,17 @@
 """Licence scans: passages of documents compared with licence notices by the Dice coefficient of their word pairs.
 
-Two sets of pairs can only reach a coefficient if their sizes are close, so a passage meets the few
-templates within these bounds. A passage is a line, a run of neighbouring lines, or a whole text, in
-which at least half of all word pairs occur in some template; others can't reach a limit of two thirds.
+Windows of words slide over the whole text, wherever enough word pairs of a template stand together, so a
+notice is found beside other text, across lines and next to another notice. Two sets of pairs can only
+reach a coefficient if their sizes are close, which bounds the windows that a template meets.
 
 A null or empty text has no licence, repeated rows have the same, and an empty table gives no rows.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -37,9 +39,15 @@ class LicenseMatcher:
         if least < 2 / 3:
             raise ValueError("least must be two thirds or more")
         self.least = least
-        self.templates = sorted(((pairs_of(words_of(text.encode())), name) for name, text in templates), key=lambda t: len(t[0]))
+        texts = [(words_of(text.encode()), name) for name, text in templates]
+        texts.sort(key=lambda t: len(pairs_of(t[0])))
+        self.templates = [(pairs_of(words), name) for words, name in texts]
+        self.lengths = [len(words) - 1 for words, _ in texts]
         self.sizes = [len(pairs) for pairs, _ in self.templates]
-        self.known = set().union(*(pairs for pairs, _ in self.templates))
+        self.owners: dict[tuple[bytes, bytes], list[int]] = {}
+        for t, (pairs, _) in enumerate(self.templates):
+            for pair in pairs:
+                self.owners.setdefault(pair, []).append(t)
 
     def best(self, words: Sequence[bytes]) -> tuple[float, str] | None:
         """The closest template and its coefficient, the first by name if several are equally close."""
@@ -50,30 +58,52 @@ class LicenseMatcher:
         score, name = min(scored, default=(0.0, ""))
         return (-score, name) if -score >= self.least else None
 
-    def passages(self, text: bytes) -> Iterator[list[bytes]]:
-        """Lines, runs of lines and the whole text, as far as half of their word pairs are known."""
-        run: list[list[bytes]] = []
-        everything: list[list[bytes]] = []
-        for line in [*text.split(b"\n"), None]:
-            words = words_of(line) if line is not None else []
-            everything.append(words)
-            if line is not None and not words:
+    def windows(self, pairs: Sequence[tuple[bytes, bytes]]) -> Iterator[tuple[int, float, int, int]]:
+        """Shared pairs, coefficient, first and last place of windows that are close enough to some template.
+
+        The closest window begins and ends with a pair of the template, so only these places are tried.
+        """
+        places: dict[int, list[int]] = {}
+        for place, owners in enumerate(map(self.owners.get, pairs)):
+            for t in owners or ():
+                places.setdefault(t, []).append(place)
+        for t, at in places.items():
+            template, size = self.templates[t][0], self.sizes[t]
+            if len(at) < (fewest := math.ceil(size * self.least / (2 - self.least) - 1e-9)):
                 continue
-            if line is not None and 2 * sum(map(self.known.__contains__, zip(words, words[1:]))) >= len(words) - 1:
-                run.append(words)
-                continue
-            yield from run
-            if len(run) > 1:
-                yield [w for words in run for w in words]
-            run = []
-        if sum(map(len, everything)) <= 2 * self.sizes[-1] + 2:
-            yield [w for words in everything for w in words]
+            reach = int(self.lengths[t] * (2 - self.least) / self.least + 1e-9)
+            near: Counter[tuple[bytes, bytes]] = Counter()  # the template's pairs within reach
+            end = 0
+            for first in at:
+                while end < len(at) and at[end] < first + reach:
+                    near[pairs[at[end]]] += 1
+                    end += 1
+                if len(near) >= fewest:
+                    seen: Pairs = set()
+                    shared, best = 0, (0.0, 0, 0)
+                    for place in range(first, min(first + reach, len(pairs))):
+                        if pairs[place] not in seen:
+                            seen.add(pairs[place])
+                            if pairs[place] in template:
+                                shared += 1
+                                best = max(best, (2 * shared / (len(seen) + size), shared, place))
+                    if best[0] >= self.least:
+                        yield best[1], best[0], first, best[2]
+                near[pairs[first]] -= 1
+                if not near[pairs[first]]:
+                    del near[pairs[first]]
 
     def find(self, text: bytes) -> dict[str, float]:
-        """The licences of a text, each with its best coefficient."""
+        """The licences of a text, each with its best coefficient. Of windows that overlap, the one that shares most counts."""
         found: dict[str, float] = {}
-        for words in self.passages(text):
-            if match := self.best(words):
+        words = words_of(text)
+        taken: list[tuple[int, int]] = []
+        for _, _, first, last in sorted(self.windows(list(zip(words, words[1:]))), reverse=True):
+            at = bisect_left(taken, (first, first))
+            if (at < len(taken) and taken[at][0] <= last) or (at and taken[at - 1][1] >= first):
+                continue
+            taken.insert(at, (first, last))
+            if match := self.best(words[first : last + 2]):
                 found[match[1]] = max(found.get(match[1], 0.0), match[0])
         return found
 

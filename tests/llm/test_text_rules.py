@@ -152,3 +152,11 @@ def test_licences_are_found_in_longer_texts():
         words = license_scan.words_of(TEMPLATES[0][1].encode())[:size]
         best = max(license_scan.dice(license_scan.pairs_of(words), p) for p in pairs)
         assert (matcher.best(words) or (None,))[0] == (best if best >= 0.8 else None)
+
+
+def test_licences_are_found_beside_other_text():
+    matcher = license_scan.LicenseMatcher()
+    assert matcher.find(b"Copyright 2021 Jane Doe. Licensed under the MIT License. See LICENSE.").keys() == {"MIT"}
+    notices = {name: text for name, text in TEMPLATES if len(text) > 200}
+    assert matcher.find(f"{notices['MIT']}\n\n{notices['Apache-2.0']}".encode()).keys() == {"MIT", "Apache-2.0"}
+    assert matcher.find(" ".join([prose(1, 3000), *notices["MIT"].split(), prose(2, 3000)]).encode()) == {"MIT": 1.0}
