@@ -159,6 +159,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The documents without those that have a near-duplicate with a smaller doc_id in their group."""
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    return docs.join(groups.where("doc_id > component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Exactly one row of each group of near-duplicates: one with the smallest doc_id, or without any if no row has one.
+
+    Ids may repeat or be missing, so rows are told apart by a number that is written beside them.
+    """
+    spark = docs.sparkSession
+    path = fresh_dir(spark, "numbered-documents")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle_words, max_bits)
+    ids = rows.select("row", F.col("doc.doc_id").alias("doc_id"))
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row")).alias("first"))
+    others = ids.select("row").join(first.select("first.row"), "row", "left_anti")
+    return rows.join(others, "row", "left_anti").select("doc.*")

@@ -40,6 +40,16 @@ def test_near_duplicates_of_texts(spark):
     assert {r.doc_id for r in simhash.one_of_each_group(documents(spark, texts)).collect()} == set(groups_of(prints, 2))
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat_or_are_missing(spark):
+    texts = [prose(1, 80), prose(2, 80), prose(3, 80), prose(2, 80), prose(3, 80), prose(4, 80)]
+    ids = [1, 1, None, 0, None, 1]
+    docs = documents(spark, texts).drop("doc_id")
+    numbers = spark.createDataFrame(list(enumerate(ids)), "start long, doc_id long")
+    rows = numbers.join(docs, "start")
+    kept = simhash.one_of_each_group(rows.union(rows)).collect()
+    assert sorted((r.text, r.doc_id or 0) for r in kept) == sorted([(texts[0], 1), (texts[1], 0), (texts[2], 0), (texts[5], 1)])
+
+
 def test_links_connect_what_is_close(spark):
     r = random.Random(8)
     prints = set()
