@@ -17,6 +17,10 @@ from tokenizers import Tokenizer
 TRAILING_MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
+#: Bytes of the longest words that are remembered, so that texts without spaces don't fill the memory.
+LONGEST_KEPT = 64
+
+
 class TextEncoder:
     """Encodes texts with a tokenizer given as JSON.
 
@@ -52,7 +56,11 @@ class TextEncoder:
                 self.words.clear()
                 unseen = set().union(*split)
             self._learn(unseen)
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        ids = [b"".join(map(self.words.__getitem__, words)) for words in split]
+        for w in unseen:
+            if len(w) > LONGEST_KEPT:
+                del self.words[w]
+        return ids
 
     def _learn(self, words: set[bytes]) -> None:
         """Remembers new words, each as a stem in lower case and the marks that follow it."""
@@ -72,6 +80,9 @@ class TextEncoder:
             self.stems[p] = np.array(self._ids(p.decode()), "<u4").tobytes()
         for w, (stem, marks) in parts.items():
             self.words[w] = self.stems[stem] + self.stems[marks]
+        for p in unseen:
+            if len(p) > LONGEST_KEPT:
+                del self.stems[p]
 
     def _encode_joined(self, words: list[bytes]) -> None:
         """One call for many words, with a special token between them that shows where each one ends."""

@@ -24,6 +24,7 @@ from feedlens.llm.documents import id_text_chunks, with_bytes
 
 SPACE = "▁".encode()  # what the model writes for a space; in a text it counts as one
 SPACED_WORD = re.compile(b" +[^ ]*")
+LONGEST_KEPT = 64  # bytes; longer pre-tokens, such as texts without spaces, are encoded where they occur
 
 
 def pretokens(text: bytes) -> list[bytes]:
@@ -51,6 +52,8 @@ class PretokenLengths(dict):
         return len(self.model.encode(text.decode()))
 
     def __missing__(self, pretoken: bytes) -> int:
+        if len(pretoken) > LONGEST_KEPT:
+            return self.whole(pretoken)
         if len(self) >= self.most:
             self.clear()
         self[pretoken] = n = self.whole(pretoken) if pretoken else 1  # a last space alone
@@ -66,6 +69,7 @@ def pretoken_lengths(model: bytes) -> PretokenLengths:
 def frequent_pretokens(docs: DataFrame, share: float = 1 / 20_000, most: int = 50_000) -> list[bytes]:
     """Pre-tokens that make up at least ``share`` of all in some part of the corpus, the ``most`` frequent ones.
 
+    Long ones are left out, which bounds the bytes that are collected and shared.
     Each task counts its whole part and returns no more than 1 / share of them. One that is frequent in
     the corpus is frequent in some part of it, so none is missed.
     """
@@ -75,7 +79,7 @@ def frequent_pretokens(docs: DataFrame, share: float = 1 / 20_000, most: int = 5
         for _, texts in id_text_chunks(batches):
             for text in texts:
                 words = pretokens(text)
-                counts.update(words)
+                counts.update(w for w in words if len(w) <= LONGEST_KEPT)
                 total += len(words)
             if len(counts) > 20 / share:  # keeps every pre-token that can still reach the share
                 counts = Counter({w: n for w, n in counts.items() if n > share * total / 20})

@@ -100,3 +100,15 @@ def test_token_counts_are_the_models(spark):
 def test_frequent_words_are_found_in_any_part(spark):
     docs = documents(spark, ["common " * 50 + prose(i, 50) for i in range(20)])
     assert b"common" in token_counts.frequent_pretokens(docs, share=0.2)
+
+
+def test_texts_without_spaces_are_not_remembered(spark):
+    texts = [f"{i}中文没有空格" * 50 for i in range(40)] + ["a few words"]
+    assert all(len(w) <= 64 for w in token_counts.frequent_pretokens(documents(spark, texts)))
+    with open(tokenizer_path("piece_bpe_32k.model"), "rb") as f:
+        lengths = token_counts.PretokenLengths(f.read())
+    assert [lengths[t.encode()] for t in texts[:40]] == [lengths.whole(t.encode()) for t in texts[:40]]
+    with open(tokenizer_path("word_bpe_49k.json")) as f:
+        encoder = TextEncoder(f.read())
+    assert encoder.encode([t.encode() for t in texts]) == encoder.encode([t.encode() for t in texts])
+    assert max(map(len, [*lengths, *encoder.words, *encoder.stems])) <= 64
