@@ -5,7 +5,7 @@ an @ is a token of the random field. Tokens inside a pattern's span have its lab
 are linked to their neighbours and to the last token alike before them in the document, such as the same
 number without its country code, and loopy message passing carries labels over these links.
 
-The field is trained on what the patterns find. A null or empty text has no personal data, repeated
+The field is trained on what the patterns find; other tokens alike to these have no label there. A null or empty text has no personal data, repeated
 rows have the same, and a corpus without tokens is scanned by the patterns alone.
 """
 
@@ -133,6 +133,15 @@ class Tokens:
                     self.skip.append((last_alike[key], token))
                 last_alike[key] = token
 
+    def labels_to_learn(self) -> list[int]:
+        """The labels, but -1 for tokens outside the spans that are alike to one inside: these may be personal data too."""
+        alike = [label > 0 for label in self.labels]
+        for a, b in self.skip:
+            alike[b] |= alike[a]
+        for a, b in reversed(self.skip):
+            alike[a] |= alike[b]
+        return [-1 if linked and not label else label for label, linked in zip(self.labels, alike, strict=True)]
+
     def graph(self) -> Graph:
         pairs = (np.array(p, np.int64).reshape(-1, 2) for p in (self.chain, self.skip))
         return Graph(np.array(self.features, float), *pairs)
@@ -152,7 +161,7 @@ def learn(docs: DataFrame, most_documents: int = 2000) -> SkipChainCrf | None:
                     tokens = Tokens()
                     tokens.add(0, text, spans)
                     if len(tokens.places) <= 1000:
-                        rows.append((tokens.features, tokens.labels, tokens.chain, tokens.skip))
+                        rows.append((tokens.features, tokens.labels_to_learn(), tokens.chain, tokens.skip))
             features, labels, chain, skip = zip(*rows, strict=True) if rows else ((), (), (), ())
             pairs = pa.list_(pa.list_(pa.int32()))
             arrays = [pa.array(features, pa.list_(pa.list_(pa.bool_()))), pa.array(labels, pa.list_(pa.int32())), pa.array(chain, pairs), pa.array(skip, pairs)]

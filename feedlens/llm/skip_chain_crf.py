@@ -28,11 +28,22 @@ class SkipChainCrf:
         self.step = np.zeros((n_labels, n_labels))
         self.agree = 1.0
 
-    def fit(self, graph: Graph, labels: np.ndarray, rounds: int = 400, rate: float = 0.5, penalty: float = 1e-3) -> None:
-        """Maximises the pseudo-likelihood: each token's label given its features and the labels linked to it."""
-        n, size = len(labels), len(self.step)
-        truth = np.eye(size)[labels]
-        before, after, linked = np.zeros((n, size)), np.zeros((n, size)), np.zeros((n, size))
+    def fit(self, graph: Graph, labels: np.ndarray, rounds: int = 400, rate: float = 0.5, penalty: float = 1e-3, passes: int = 2) -> None:
+        """Maximises the pseudo-likelihood: each token's label given its features and the labels linked to it.
+
+        A label of -1 is unknown. The first pass learns from the known ones alone; each further pass also
+        from the others, with the label that the field found likeliest for each after the pass before.
+        """
+        unknown = labels < 0
+        truth = np.eye(len(self.step))[labels] * ~unknown[:, None]
+        self._climb(graph, truth, ~unknown, rounds, rate, penalty)
+        for _ in range(passes - 1 if unknown.any() else 0):
+            truth[unknown] = np.eye(len(self.step))[self.marginals(graph, labels)[unknown].argmax(axis=1)]
+            self._climb(graph, truth, np.ones(len(labels), bool), rounds, rate, penalty)
+
+    def _climb(self, graph: Graph, truth: np.ndarray, counted: np.ndarray, rounds: int, rate: float, penalty: float) -> None:
+        n = max(int(counted.sum()), 1)
+        before, after, linked = (np.zeros(truth.shape) for _ in range(3))
         (a, b), (c, d) = graph.chain.T, graph.skip.T
         np.add.at(before, b, truth[a])
         np.add.at(after, a, truth[b])
@@ -40,7 +51,7 @@ class SkipChainCrf:
         np.add.at(linked, d, truth[c])
         for _ in range(rounds):
             scores = graph.features @ self.state + before @ self.step + after @ self.step.T + self.agree * linked
-            error = truth - np.exp(scores - log_sum(scores, 1)[:, None])
+            error = (truth - np.exp(scores - log_sum(scores, 1)[:, None])) * counted[:, None]
             self.state += rate * (graph.features.T @ error / n - penalty * self.state)
             self.step += rate * ((before.T @ error + error.T @ after) / n - penalty * self.step)
             self.agree += rate * ((linked * error).sum() / n - penalty * (self.agree - 1))

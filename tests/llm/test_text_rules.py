@@ -94,6 +94,23 @@ def test_an_address_is_recognised_again_without_its_domain(spark):
     assert all(r.n_email == r.n_ip == 1 and r.spans.count(":") == 4 for r in rows)
 
 
+def test_shortened_repeats_are_reported_where_they_are_common(spark):
+    """All numbers and addresses are made up."""
+    r = random.Random(10)
+    texts, repeats = [], []
+    for i in range(200):
+        a, b, c = r.randrange(200, 999), r.randrange(200, 999), r.randrange(1000, 9999)
+        repeats.append((f"{a}-{b}-{c}", f"ann.lee{i}@mail{i}"))
+        texts.append(f"call +1 ({a}) {b}-{c} on day {i} or {repeats[i][0]} at home , write to {repeats[i][1]}.example.com in week {i % 50} or {repeats[i][1]} too")
+    rows = personal_data.scan(documents(spark, texts)).collect()
+    for r in rows:
+        text = texts[r.doc_id]
+        number, address = repeats[r.doc_id]
+        for kind, repeat, start in (("phone", number, text.index(number)), ("email", address, text.rindex(address))):
+            assert f"{kind}:{start}:{start + len(repeat)}" in r.spans.split(",")
+        assert r.spans.count(",") == 3
+
+
 def test_belief_propagation_is_exact_on_a_chain():
     r = np.random.default_rng(5)
     field = SkipChainCrf(2, 3)
