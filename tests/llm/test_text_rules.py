@@ -177,3 +177,12 @@ def test_licences_are_found_beside_other_text():
     notices = {name: text for name, text in TEMPLATES if len(text) > 200}
     assert matcher.find(f"{notices['MIT']}\n\n{notices['Apache-2.0']}".encode()).keys() == {"MIT", "Apache-2.0"}
     assert matcher.find(" ".join([prose(1, 3000), *notices["MIT"].split(), prose(2, 3000)]).encode()) == {"MIT": 1.0}
+
+
+def test_licences_are_told_from_their_neighbours():
+    find = license_scan.LicenseMatcher().find
+    assert find(b"This work is licensed under the GNU General Public License, version 2.").keys() == {"GPL-2.0"}
+    assert find(b"This work is licensed under the GNU Lesser General Public License, version 3.").keys() == {"LGPL-3.0"}
+    assert find(b"This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.").keys() == {"CC-BY-SA-4.0"}
+    assert {name for name, _ in TEMPLATES} >= {"AGPL-3.0", "CC-BY-ND-4.0", "CC-BY-NC-SA-4.0", "CC0-1.0", "Unlicense"}
+    assert find(next(text for name, text in TEMPLATES if name == "BSD-3-Clause").encode()) == {"BSD-3-Clause": 1.0}
