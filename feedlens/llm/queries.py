@@ -7,7 +7,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.llm import decontamination, language_model, license_scan, packing, personal_data, quality_rules, secret_scan, simhash, token_counts, token_files
+from feedlens.llm import (
+    decontamination,
+    language_model,
+    lexical_search,
+    license_scan,
+    line_dedup,
+    merkle_manifest,
+    packing,
+    personal_data,
+    quality_rules,
+    secret_scan,
+    simhash,
+    token_counts,
+    token_files,
+)
 from feedlens.llm.documents import read_table
 from feedlens.llm.text_encoder import tokenizer_path
 from feedlens.session import fresh_dir
@@ -64,3 +78,18 @@ def personal_data_of_documents(spark: SparkSession, tables_dir: str) -> DataFram
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is under a model of the corpus, which learns from six sevenths of it."""
     return language_model.score(read_table(spark, tables_dir, "documents"))
+
+
+def line_dedup_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which lines every document loses because at least five documents share them and a later one keeps them."""
+    return line_dedup.line_digests(read_table(spark, tables_dir, "documents"), min_chars=40, min_docs=5)
+
+
+def manifest_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's proof in a Merkle manifest, checked after half of the texts lost their line breaks."""
+    return merkle_manifest.verify_joined_lines(read_table(spark, tables_dir, "documents"), fanout=3)
+
+
+def documents_for_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 documents that match the words of each benchmark item best."""
+    return lexical_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), top=10)

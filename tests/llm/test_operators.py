@@ -3,7 +3,20 @@
 import pytest
 
 import corpus_pipeline
-from feedlens.llm import decontamination, language_model, license_scan, packing, personal_data, quality_rules, secret_scan, simhash, token_counts, token_files
+from feedlens.llm import (
+    decontamination,
+    language_model,
+    license_scan,
+    line_dedup,
+    merkle_manifest,
+    packing,
+    personal_data,
+    quality_rules,
+    secret_scan,
+    simhash,
+    token_counts,
+    token_files,
+)
 from feedlens.llm.text_encoder import tokenizer_path
 from feedlens.session import fresh_dir
 from tests.llm.rows import documents, odd_documents, prose
@@ -27,6 +40,8 @@ OPERATORS = {
     "language model": language_model.score,
     "near-duplicates": simhash.near_duplicates,
     "benchmark": lambda docs: decontamination.contamination(docs, docs.selectExpr("doc_id as item_id", "text")),
+    "line dedup": line_dedup.without_repeated_lines,
+    "manifest": merkle_manifest.verify_joined_lines,
     "packing": lambda docs: packing.pack(docs, tokenizer_path(WORD_BPE), end_id=2).select("doc_id", "doc_tokens").distinct(),
 }
 
