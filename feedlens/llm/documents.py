@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,6 +27,20 @@ def id_text_chunks(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterat
             yield part.column(0), part.column(1).to_pylist()
 
 
+def lowest_hashes(rows: DataFrame, most: int) -> list[Row]:
+    """The rows with the ``most`` lowest values of ``hash``, from 0 to 2 ** 63, in order, one for each value.
+
+    ``rows`` is read three times, so it should be a written table. A threshold first leaves hardly more than ``most``
+    hashes, so what tasks hand over doesn't grow with their number or with the table. Should it leave too few, all count.
+    """
+    n = rows.select("hash").distinct().count()
+    if n > most:
+        few = rows.where(F.col("hash") <= min(2**63 - 1, int(2**63 * (most + 10 * most**0.5 + 10) / n)))
+        if few.select("hash").distinct().count() >= most:
+            rows = few
+    return rows.dropDuplicates(["hash"]).orderBy("hash").limit(most).collect()
+
+
 def code_points(text: bytes) -> np.ndarray:
     """For each byte offset of a UTF-8 text, its end included, the number of code points before it."""
     starts = (np.frombuffer(text, np.uint8) & 0xC0) != 0x80

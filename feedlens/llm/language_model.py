@@ -32,6 +32,7 @@ BLOCK_SCHEMA = "block long, doc_ids array<long>, held_out array<boolean>, length
 COUNTED_SCHEMA = "doc_ids array<long>, held_out array<boolean>, lengths array<int>, words binary, tokens binary, pairs binary"
 END = b" "  # stands for the end of a text; no word is a space
 STEPS = 4  # ratios of probabilities are counted in steps of a quarter of a power of two
+LEAST_SHARE = 0.001  # of each part in every mixture, so that an unknown word is never impossible
 WIDTH = 1024  # steps between the smallest and the largest ratio; 0 is a ratio of zero
 
 
@@ -207,6 +208,9 @@ def mixture_weights(counted: DataFrame, n_train: int, n_words: int, rounds: int
 
     What expectation-maximisation needs of a token is how its pair and word probabilities compare with
     the uniform one. These ratios are counted over all training tokens, in a table of bounded size.
+
+    Where a corpus repeats itself, pairs explain nearly every token, and nothing would be left for words never seen.
+    So each part keeps ``LEAST_SHARE``, but for pairs after a context never seen, which have no counts at all.
     """
 
     def step(ratio: np.ndarray) -> np.ndarray:
@@ -228,10 +232,12 @@ def mixture_weights(counted: DataFrame, n_train: int, n_words: int, rounds: int
     for b in np.unique(table[:, 0]).astype(int):
         rows = table[table[:, 0] == b]
         odds = np.concatenate([np.where(rows[:, 1:3] == 0, 0, 2 ** ((rows[:, 1:3] - WIDTH // 2) / STEPS)), np.ones((len(rows), 1))], axis=1)
+        least = np.array([LEAST_SHARE * (b > 0), LEAST_SHARE, LEAST_SHARE])
         w = np.full(3, 1 / 3)
         for _ in range(rounds):
             shares = odds * w
             w = (shares / shares.sum(axis=1, keepdims=True) * rows[:, 3:]).sum(axis=0) / rows[:, 3].sum()
+            w = least + (1 - least.sum()) * w
         weights[b] = w
     return weights
 

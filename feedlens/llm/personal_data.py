@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.documents import code_points, id_text_chunks, n_of_kind, spans_text, with_bytes
+from feedlens.llm.documents import code_points, id_text_chunks, lowest_hashes, n_of_kind, spans_text, with_bytes
 from feedlens.llm.skip_chain_crf import Graph, SkipChainCrf
+from feedlens.session import fresh_dir
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -147,10 +148,10 @@ class Tokens:
         return Graph(np.array(self.features, float), *pairs)
 
 
-def learn(docs: DataFrame, most_documents: int = 2000) -> SkipChainCrf | None:
-    """Trains on the tokens of at most ``most_documents`` documents with personal data, those of lowest hash.
+def learn(docs: DataFrame, most_documents: int = 2000, most_tokens: int = 1000) -> SkipChainCrf | None:
+    """Trains on the tokens of at most ``most_documents`` different documents with personal data, those of lowest hash.
 
-    Documents with over 1,000 tokens are left out of the sample, which bounds its size.
+    Documents with over ``most_tokens`` tokens are left out of the sample, which bounds its size.
     """
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +161,7 @@ def learn(docs: DataFrame, most_documents: int = 2000) -> SkipChainCrf | None:
                 if spans := pattern_spans(text):
                     tokens = Tokens()
                     tokens.add(0, text, spans)
-                    if len(tokens.places) <= 1000:
+                    if len(tokens.places) <= most_tokens:
                         rows.append((tokens.features, tokens.labels_to_learn(), tokens.chain, tokens.skip))
             features, labels, chain, skip = zip(*rows, strict=True) if rows else ((), (), (), ())
             pairs = pa.list_(pa.list_(pa.int32()))
@@ -168,10 +169,11 @@ def learn(docs: DataFrame, most_documents: int = 2000) -> SkipChainCrf | None:
             yield pa.RecordBatch.from_arrays(arrays, ["features", "labels", "chain", "skip"])
 
     schema = "features array<array<boolean>>, labels array<int>, chain array<array<int>>, skip array<array<int>>"
+    path = fresh_dir(docs.sparkSession, "personal-data-sample")
     rows = with_bytes(docs).mapInArrow(sample, schema)
-    order = F.xxhash64("features", "labels", "chain", "skip")
+    rows.withColumn("hash", F.shiftrightunsigned(F.xxhash64("features", "labels", "chain", "skip"), 1)).write.parquet(path)
     both = Tokens()
-    for row in rows.withColumn("order", order).orderBy("order").limit(most_documents).collect():
+    for row in lowest_hashes(docs.sparkSession.read.schema(f"{schema}, hash long").parquet(path), most_documents):
         first = len(both.labels)
         both.features += row.features
         both.labels += row.labels

@@ -18,13 +18,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from feedlens.llm.character_model import CharacterPairs
-from feedlens.llm.documents import code_points, id_text_chunks, n_of_kind, spans_text, with_bytes, with_text
+from feedlens.llm.documents import code_points, id_text_chunks, lowest_hashes, n_of_kind, spans_text, with_bytes, with_text
 from feedlens.llm.format_automaton import FormatAutomaton
+from feedlens.session import fresh_dir
 
 KINDS = ("assign", "access", "hex", "format")
 ASSIGN = re.compile(rb"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -158,11 +159,11 @@ def learn_format(docs: DataFrame, most_examples: int = 2000) -> CredentialFormat
         yield rows(False, lowest)
 
     found = with_bytes(docs).mapInArrow(examples, "secret boolean, hash long, value binary")
-    distinct = found.groupBy("hash", "value").agg(F.max("secret").alias("secret"))
-    order = Window.partitionBy("secret").orderBy("hash", "value")
-    picked = distinct.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most_examples).orderBy("hash", "value").collect()
-    secrets = [bytes(r.value) for r in picked if r.secret]
-    return format_of(secrets, [bytes(r.value) for r in picked if not r.secret]) if secrets else None
+    path = fresh_dir(docs.sparkSession, "credential-examples")
+    found.groupBy("hash", "value").agg(F.max("secret").alias("secret")).write.parquet(path)
+    distinct = docs.sparkSession.read.schema("hash long, value binary, secret boolean").parquet(path)
+    secrets, others = ([bytes(r.value) for r in lowest_hashes(distinct.where(F.col("secret") == is_secret), most_examples)] for is_secret in (True, False))
+    return format_of(secrets, others) if secrets else None
 
 
 def with_secrets(docs: DataFrame, learned: CredentialFormat | None) -> DataFrame:

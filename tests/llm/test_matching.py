@@ -121,3 +121,35 @@ def test_language_model_counts_and_held_out_likelihood(spark):
     assert len(held_out) > 10 and sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
     again = {r.doc_id: r.score for r in language_model.score(documents(spark, texts).repartition(3)).collect()}
     assert all(math.isclose(again[r.doc_id], r.score, rel_tol=1e-6) for r in rows)  # the same in other blocks
+
+
+def test_mixture_of_a_repetitive_corpus_equals_a_plain_one(spark, monkeypatch):
+    learned = []
+
+    def keep(*args, learn=language_model.mixture_weights):
+        learned.append(learn(*args))
+        return learned[-1]
+
+    monkeypatch.setattr(language_model, "mixture_weights", keep)
+    copies = [prose(1, 50)] * 80 + ["alpha beta gamma " * 30] * 80  # pairs explain nearly every token of these
+    held_out = [i for i in range(1000, 1100) if language_model.is_held_out(i)]
+    texts = dict(enumerate(copies)) | {i: t for i, t in zip(held_out, ["alpha zzz beta", "zzz", "", "beta beta alpha", prose(1, 50), "zzz zzz zzz"], strict=False)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = language_model.score(docs, block_tokens=900).collect()
+
+    words = {i: ["<end>", *t.lower().split(), "<end>"] for i, t in texts.items()}
+    training = [w for i, w in words.items() if not language_model.is_held_out(i)]
+    single = Counter(w for own in training for w in own[1:])
+    pairs = Counter(p for own in training for p in zip(own, own[1:]))
+    total = sum(single.values())
+
+    def chance(before, word):
+        by_pair, by_word, uniform = learned[0][single[before].bit_length()]
+        return by_pair * pairs[before, word] / max(single[before], 1) + by_word * single[word] / total + uniform / (len(single) + 1)
+
+    for r in rows:
+        own = words[r.doc_id]
+        assert math.isfinite(r.score)
+        assert math.isclose(r.score, sum(math.log10(chance(a, b)) for a, b in zip(own, own[1:])), rel_tol=1e-6)
+    for before in [*single, "zzz"]:
+        assert math.isclose(sum(chance(before, w) for w in [*single, "zzz"]), 1)

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 
 from feedlens.llm import license_scan, personal_data, quality_rules, secret_scan
-from feedlens.llm.documents import code_points
+from feedlens.llm.documents import code_points, lowest_hashes
 from feedlens.llm.format_automaton import FormatAutomaton
 from feedlens.llm.license_templates import TEMPLATES
 from feedlens.llm.skip_chain_crf import Graph, SkipChainCrf
@@ -186,3 +186,12 @@ def test_licences_are_told_from_their_neighbours():
     assert find(b"This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.").keys() == {"CC-BY-SA-4.0"}
     assert {name for name, _ in TEMPLATES} >= {"AGPL-3.0", "CC-BY-ND-4.0", "CC-BY-NC-SA-4.0", "CC0-1.0", "Unlicense"}
     assert find(next(text for name, text in TEMPLATES if name == "BSD-3-Clause").encode()) == {"BSD-3-Clause": 1.0}
+
+
+def test_the_lowest_hashes_are_found_through_a_threshold(spark):
+    values = [random.Random(i).randrange(2**63) for i in range(5000)]
+    rows = spark.createDataFrame([(v, i) for i, v in enumerate(values)] + [(min(values), 0)] * 3000, "hash long, place long")
+    for most in (1, 50, 4999, 9000):
+        assert [r.hash for r in lowest_hashes(rows, most)] == sorted(values)[:most]
+    close = spark.createDataFrame([(2**62 + i, i) for i in range(500)], "hash long, place long")  # none below the threshold
+    assert [r.place for r in lowest_hashes(close, 20)] == list(range(20))
