@@ -458,8 +458,11 @@ def bootstrap_diff(boot: DataFrame, a: int, b: int) -> DataFrame:
     return paired.select("replicate", "ctr_a", "ctr_b", (F.col("ctr_a") - F.col("ctr_b")).alias("diff"))
 
 
-def linearized_likes(units: DataFrame, control_of: dict[int, int]) -> DataFrame:
-    """likes - control_ctr * views, where control_ctr is the global CTR of the unit's control group."""
+def linearized_likes(units: DataFrame, control_of: dict[int, int], keep: list[str] | None = None) -> DataFrame:
+    """likes - control_ctr * views, where control_ctr is the global CTR of the unit's control group.
+
+    Columns of ``units`` named in ``keep`` stay too.
+    """
     mapping = F.create_map(*[F.lit(x) for kv in control_of.items() for x in kv])
     controls = global_ctr(units.where(F.col("exp_group").isin(sorted(set(control_of.values())))))
     controls = controls.select(F.col("exp_group").alias("control_group"), F.col("ctr").alias("control_ctr"))
@@ -467,7 +470,7 @@ def linearized_likes(units: DataFrame, control_of: dict[int, int]) -> DataFrame:
     joined = mapped.join(F.broadcast(controls), "control_group", "left")
     return joined.select(
         "exp_group", "user_id", "likes", "views", "ctr", "control_ctr",
-        (F.col("likes") - F.col("control_ctr") * F.col("views")).alias("linearized_likes"),
+        (F.col("likes") - F.col("control_ctr") * F.col("views")).alias("linearized_likes"), *(keep or []),
     )
 
 
@@ -482,3 +485,44 @@ def linearized_ttest(units: DataFrame, pairs: list[tuple[int, int]], alternative
         )
         out = tested if out is None else out.unionByName(tested)
     return out
+
+
+def prior_adjusted_ttest(units: DataFrame, prior: DataFrame, pairs: list[tuple[int, int]]) -> DataFrame:
+    """Welch tests of linearized likes, freed of what the users' earlier behaviour explains.
+
+    Part of the spread between users was there before the experiment. Its share is estimated by regression on the
+    same users' linearized likes of ``prior``, units of an earlier period, and taken off. The treatment can't have
+    changed that period, so the difference between groups stays unbiased while its error shrinks by ``variance_ratio``.
+    Users without earlier rows had 0 likes and views then.
+    """
+    before = prior.select("exp_group", "user_id", F.col("likes").alias("prior_likes"), F.col("views").alias("prior_views"))
+    zero = F.lit(0)
+    both = units.join(before, ["exp_group", "user_id"], "left")
+    y = linearized_likes(both, {g: control for control, treatment in pairs for g in (control, treatment)}, ["prior_likes", "prior_views"])
+    control_of = F.create_map(*[F.lit(x) for control, treatment in pairs for g in (control, treatment) for x in (g, control)])
+    rows = y.where(F.col("linearized_likes").isNotNull()).select(
+        control_of[F.col("exp_group")].alias("control_group"), "exp_group", F.col("linearized_likes").alias("y"),
+        (F.coalesce("prior_likes", zero) - F.col("control_ctr") * F.coalesce("prior_views", zero)).alias("x"),
+    )
+    ensure_checkpoint_dir(units.sparkSession)
+    rows = rows.checkpoint()
+    slope = F.when(F.max("x") > F.min("x"), F.covar_pop("x", "y") / F.var_pop("x")).otherwise(0.0)
+    fit = rows.groupBy("control_group").agg(slope.alias("theta"), F.avg("x").alias("mean_x"))  # one row per pair
+    z = rows.join(F.broadcast(fit), "control_group").withColumn("z", F.col("y") - F.col("theta") * (F.col("x") - F.col("mean_x")))
+    moments = z.groupBy("control_group", "exp_group", "theta").agg(
+        F.count("*").alias("n"), F.avg("z").alias("mean"), F.var_samp("z").alias("var"), F.var_samp("y").alias("var_y")
+    )
+    is_control = F.col("exp_group") == F.col("control_group")
+    side = {"a": is_control, "b": ~is_control}
+    wide = moments.groupBy("control_group", "theta").agg(
+        *(F.max(F.when(of, F.col(c))).alias(f"{c}_{s}") for s, of in side.items() for c in ("n", "mean", "var", "var_y"))
+    ).withColumns({n: F.coalesce(n, F.lit(0).cast("long")) for n in ("n_a", "n_b")})
+    t, df = welch_columns(*(F.col(c) for c in ("n_a", "mean_a", "var_a", "n_b", "mean_b", "var_b")))
+    treatment_of = F.create_map(*[F.lit(x) for pair in pairs for x in pair])
+    error = {v: F.try_divide(f"{v}_a", "n_a") + F.try_divide(f"{v}_b", "n_b") for v in ("var", "var_y")}
+    tested = wide.select("*", t.alias("t"), df.alias("df"))
+    return tested.select(
+        "control_group", treatment_of[F.col("control_group")].alias("treatment_group"), "n_a", "n_b", "theta",
+        (F.col("mean_a") - F.col("mean_b")).alias("diff"), "t", "df",
+        t_pvalue(F.col("t"), F.col("df"), "two-sided").alias("p_value"), ratio(error["var"], error["var_y"]).alias("variance_ratio"),
+    )

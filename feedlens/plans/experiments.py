@@ -236,6 +236,12 @@ def linearized_ttest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.linearized_ttest(saved_units(spark, tables_dir), LINEARIZED_PAIRS)
 
 
+def ab_prior_adjusted_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linearized likes of the experiment week, adjusted for each user's week before it: a test that sees smaller effects."""
+    prior = units(spark, tables_dir, EXPERIMENT_GROUPS, AA_FIRST_DAY, AA_LAST_DAY)
+    return ops.prior_adjusted_ttest(saved_units(spark, tables_dir), prior, LINEARIZED_PAIRS)
+
+
 def hash_split(spark: SparkSession, tables_dir: str, salt: str = "exp2026", n: int = 5) -> DataFrame:
     """Salted MD5 group assignment of every feed user."""
     return hash_split_users(feed_actions(spark, tables_dir).select("user_id").distinct(), salt, n)

@@ -34,6 +34,11 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
+# The logs as nightly loads bring them: rows with the same loaded_at form a load, and a load may withdraw an earlier one.
+_LOAD = [T.StructField("loaded_at", T.TimestampNTZType()), T.StructField("replaces", T.TimestampNTZType())]
+FEED_LOAD_SCHEMA = T.StructType([*_LOAD, *FEED_SCHEMA.fields])
+MESSAGE_LOAD_SCHEMA = T.StructType([*_LOAD, *MESSAGE_SCHEMA.fields])
+
 # Per-user totals exported from an earlier experiment; row_index is the file's unnamed index.
 EXPORT_SCHEMA = T.StructType(
     [
@@ -108,8 +113,37 @@ OUTBOX_SCHEMA = T.StructType(
     ]
 )
 
+# What each load adds to a day, one row per user; ``load`` names the load in folder names.
+LOAD_LEDGER_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("replaces", T.TimestampNTZType()),
+        T.StructField("views", T.LongType()),
+        T.StructField("likes", T.LongType()),
+        T.StructField("messages", T.LongType()),
+        T.StructField("load", T.StringType()),
+        T.StructField("event_date", T.DateType()),
+    ]
+)
+
+# Daily KPIs as they stood after each load.
+RESTATEMENT_SCHEMA = T.StructType(
+    [
+        T.StructField("service", T.StringType()),
+        T.StructField("loaded_at", T.TimestampNTZType()),
+        T.StructField("event_date", T.DateType()),
+        T.StructField("dau", T.LongType()),
+        T.StructField("views", T.LongType()),
+        T.StructField("likes", T.LongType()),
+        T.StructField("messages", T.LongType()),
+        T.StructField("restated", T.BooleanType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "feed_actions": FEED_SCHEMA,
     "message_actions": MESSAGE_SCHEMA,
     "experiment_export": EXPORT_SCHEMA,
+    "feed_loads": FEED_LOAD_SCHEMA,
+    "message_loads": MESSAGE_LOAD_SCHEMA,
 }

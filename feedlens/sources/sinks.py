@@ -14,7 +14,7 @@ from pyspark.sql.utils import AnalysisException
 from feedlens.sources.schemas import OUTBOX_SCHEMA
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there yet."""
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["feed_actions", "message_actions", "experiment_export"]
+TABLES = ["feed_actions", "message_actions", "experiment_export", "feed_loads", "message_loads"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
