@@ -56,26 +56,30 @@ def _rollup_of_days(feed: DataFrame, messages: DataFrame, profiles: DataFrame, d
     return ops.daily_rollup(incremental.on_days(feed, days), incremental.on_days(messages, days), profiles)
 
 
-def profiles_from_snapshot(spark: SparkSession, feed: DataFrame, messages: DataFrame, day: dt.date, path: str) -> DataFrame:
-    """Profile tuples of all rows, read from the last snapshot before ``day`` and the log rows since then.
+def profiles_from_snapshot(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Profile tuples of all rows, read from the last snapshot and the log files added since.
 
-    The tuples of all rows up to ``day`` are saved as that day's snapshot, in partition as_of. The first run
-    reads all history. Rows that arrive later for days before a snapshot are left to the late-data merge.
+    New rows are found by their files, not by their dates, so rows that arrive late for an old day count too. The
+    first run, or one after the logs were rewritten, reads all history. The file list names the snapshot it belongs
+    to and is saved last: after a stop before that, the next run starts from the snapshot before.
     """
-    stored = read_if_exists(spark, path, PROFILE_SNAPSHOT_SCHEMA)
-    last = stored.where(F.col("as_of") < F.lit(day)).agg(F.max("as_of")).first()[0] if stored is not None else None
-    date = event_date("time")
-    if last is None:
-        up_to_day = F.coalesce(date <= F.lit(day), F.lit(True))
-        state = incremental.profile_state(feed.where(up_to_day), messages.where(up_to_day))
+    files = {name: list_files(spark, input_path(tables_dir, name)) for name in ("feed_actions", "message_actions")}
+    recorded = read_manifest(spark, f"{path}_files") or {}
+    added = {name: new_files(recorded[name], entries) if name in recorded else None for name, entries in files.items()}
+    stored = spark.read.schema(PROFILE_SNAPSHOT_SCHEMA)
+    if None in added.values():
+        state = incremental.profile_state(feed_actions(spark, tables_dir), message_actions(spark, tables_dir))
     else:
-        since = (date > F.lit(last)) & (date <= F.lit(day))
-        before = stored.where(F.col("as_of") == F.lit(last)).drop("as_of")
-        state, _ = incremental.merge_profiles(before, feed.where(since), messages.where(since))
-    write_partitions(state.withColumn("as_of", F.lit(day)), path, "as_of", one_task_each=False)
-    state = spark.read.schema(PROFILE_SNAPSHOT_SCHEMA).parquet(path).where(F.col("as_of") == F.lit(day)).drop("as_of")
-    later = date > F.lit(day)
-    return incremental.merge_profiles(state, feed.where(later), messages.where(later))[0].select(*incremental.PROFILE_KEY)
+        state = stored.parquet(f"{path}/{next(iter(recorded['_state']))}")
+        if not any(added.values()):
+            return state.select(*incremental.PROFILE_KEY)
+        state, _ = incremental.merge_profiles(
+            state, _read_added(spark, added["feed_actions"], FEED_SCHEMA), _read_added(spark, added["message_actions"], MESSAGE_SCHEMA)
+        )
+    version = f"version={uuid.uuid4().hex}"
+    state.write.parquet(f"{path}/{version}")
+    save_manifest(spark, {**files, "_state": [(version, 0, 0)]}, f"{path}_files")
+    return stored.parquet(f"{path}/{version}").select(*incremental.PROFILE_KEY)
 
 
 def daily_dimension_rollup(
@@ -84,12 +88,12 @@ def daily_dimension_rollup(
 ) -> DataFrame:
     """The daily job: rollup of ``report_date`` written as that day's partition, then read back.
 
-    With ``profiles_path``, a table of profile snapshots, a run reads only the log rows since the last one.
+    With ``profiles_path``, a table of profile snapshots, a run reads profiles only from the log files added since the last one.
     Without it, profiles come from all history.
     """
     feed, messages = feed_actions(spark, tables_dir), message_actions(spark, tables_dir)
     if profiles_path:
-        profiles = profiles_from_snapshot(spark, feed, messages, report_date, profiles_path)
+        profiles = profiles_from_snapshot(spark, tables_dir, profiles_path.rstrip("/"))
     else:
         profiles = ops.user_profiles(feed, messages)
     path = table_path or fresh_dir(spark, "dimension-rollup")

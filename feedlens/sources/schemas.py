@@ -77,7 +77,7 @@ ROLLUP_SCHEMA = T.StructType(
     ]
 )
 
-# Profile tuples of every user up to a day, partitioned by that day.
+# Profile tuples of every user, and whether they come from the feed.
 PROFILE_SNAPSHOT_SCHEMA = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
@@ -85,7 +85,6 @@ PROFILE_SNAPSHOT_SCHEMA = T.StructType(
         T.StructField("age", T.IntegerType()),
         T.StructField("os", T.StringType()),
         T.StructField("from_feed", T.BooleanType()),
-        T.StructField("as_of", T.DateType()),
     ]
 )
 

@@ -76,6 +76,21 @@ def test_late_rows_rewrite_only_their_days(spark, tmp_path):
     assert_same(merged, duck(tables), rollup.ROLLUP_LATE_DATA_MERGE_SQL)
 
 
+def test_late_rows_for_old_days_reach_the_profile_snapshot(spark, tmp_path):
+    feed = [feed_row(1, "2025-12-01 10:00", "view", os="iOS")]
+    messages = [message_row(2, 1, "2025-12-02 09:00", os="iOS"), message_row(3, 3, "2025-12-02 09:00", os="iOS")]
+    tables, profiles = write_tables(spark, str(tmp_path / "t"), feed, messages), str(tmp_path / "profiles")
+    rollup.daily_dimension_rollup(spark, tables, dt.date(2025, 12, 1), str(tmp_path / "rollup"), profiles)
+    late = [feed_row(3, "2025-12-01 08:00", "view", os="Android"), feed_row(1, "2025-11-01 08:00", "view", os="Android")]
+    spark.createDataFrame(late, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tables}/feed_actions.parquet")
+    for _ in range(2):  # the second run finds no new files
+        from_snapshot = rollup.daily_dimension_rollup(spark, tables, dt.date(2025, 12, 2), str(tmp_path / "rollup"), profiles)
+        from_history = rollup.daily_dimension_rollup(spark, tables, dt.date(2025, 12, 2))
+        assert sorted(map(str, from_snapshot.collect())) == sorted(map(str, from_history.collect()))
+    by_os = {r.dimension_value: r.messages_sent for r in from_snapshot.where("dimension = 'os'").collect()}
+    assert by_os["Android"] == 1
+
+
 def test_profile_change_rewrites_the_users_days(spark, tmp_path):
     feed, messages = _rows()
     tables = str(tmp_path / "t")
