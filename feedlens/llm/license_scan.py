@@ -13,6 +13,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,8 +33,22 @@ def dice(a: Pairs, b: Pairs) -> float:
     return 2 * len(a & b) / (len(a) + len(b)) if a and b else 0.0
 
 
+def versions(words: Sequence[bytes]) -> set[tuple[bytes, ...]]:
+    """Version numbers that the words name, without a last zero: 2.0 is 2."""
+    found = set()
+    for at, word in enumerate(words):
+        if word in (b"version", b"v"):
+            number = tuple(takewhile(bytes.isdigit, words[at + 1 : at + 3]))
+            found.add(number[:1] if number[1:] == (b"0",) else number)
+    return found - {()}
+
+
 class LicenseMatcher:
-    """Templates in order of size; ``least`` is the coefficient from which a passage counts as a licence."""
+    """Templates in order of size; ``least`` is the coefficient from which a passage counts as a licence.
+
+    A template of fewer than four word pairs must be there in full, and a passage that names a version only
+    matches templates with that version or none.
+    """
 
     def __init__(self, templates: Iterable[tuple[str, str]] = TEMPLATES, least: float = 0.8):
         if least < 2 / 3:
@@ -43,20 +58,31 @@ class LicenseMatcher:
         texts.sort(key=lambda t: len(pairs_of(t[0])))
         self.templates = [(pairs_of(words), name) for words, name in texts]
         self.lengths = [len(words) - 1 for words, _ in texts]
+        self.versions = [versions(words) for words, _ in texts]
         self.sizes = [len(pairs) for pairs, _ in self.templates]
         self.owners: dict[tuple[bytes, bytes], list[int]] = {}
         for t, (pairs, _) in enumerate(self.templates):
             for pair in pairs:
                 self.owners.setdefault(pair, []).append(t)
 
-    def best(self, words: Sequence[bytes]) -> tuple[float, str] | None:
-        """The closest template and its coefficient, the first by name if several are equally close."""
-        pairs = pairs_of(words)
+    def least_of(self, template: int) -> float:
+        return 1.0 if self.sizes[template] < 4 else self.least
+
+    def best(self, words: Sequence[bytes], named: set[tuple[bytes, ...]] | None = None) -> tuple[float, str] | None:
+        """The closest template and its coefficient, the first by name if several are equally close.
+
+        ``named`` are the versions that the passage names, its own if not given.
+        """
+        pairs, named = pairs_of(words), versions(words) if named is None else named
         low, high = len(pairs) * self.least / (2 - self.least), len(pairs) * (2 - self.least) / self.least
-        near = self.templates[bisect_left(self.sizes, low - 1e-9) : bisect_right(self.sizes, high + 1e-9)]
-        scored = [(-dice(pairs, template), name) for template, name in near]
+        scored = []
+        for t in range(bisect_left(self.sizes, low - 1e-9), bisect_right(self.sizes, high + 1e-9)):
+            template, name = self.templates[t]
+            score = dice(pairs, template)
+            if score >= self.least_of(t) and (not named or not self.versions[t] or named & self.versions[t]):
+                scored.append((-score, name))
         score, name = min(scored, default=(0.0, ""))
-        return (-score, name) if -score >= self.least else None
+        return (-score, name) if name else None
 
     def windows(self, pairs: Sequence[tuple[bytes, bytes]]) -> Iterator[tuple[int, float, int, int]]:
         """Shared pairs, coefficient, first and last place of windows that are close enough to some template.
@@ -87,7 +113,7 @@ class LicenseMatcher:
                             if pairs[place] in template:
                                 shared += 1
                                 best = max(best, (2 * shared / (len(seen) + size), shared, place))
-                    if best[0] >= self.least:
+                    if best[0] >= self.least_of(t):
                         yield best[1], best[0], first, best[2]
                 near[pairs[first]] -= 1
                 if not near[pairs[first]]:
@@ -103,7 +129,7 @@ class LicenseMatcher:
             if (at < len(taken) and taken[at][0] <= last) or (at and taken[at - 1][1] >= first):
                 continue
             taken.insert(at, (first, last))
-            if match := self.best(words[first : last + 2]):
+            if match := self.best(words[first : last + 2], versions(words[first : last + 4])):  # a version may end the passage
                 found[match[1]] = max(found.get(match[1], 0.0), match[0])
         return found
 

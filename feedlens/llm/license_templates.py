@@ -40,6 +40,10 @@ granted, provided that the above copyright notice and this permission notice app
 MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
 was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
+LGPL_HEADER = """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser
+General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your
+option) any later version."""
+
 GNU = (
     ("GPL-2.0", "General", "2"),
     ("LGPL-2.1", "Lesser General", "2.1"),
@@ -56,6 +60,8 @@ CREATIVE_COMMONS = (
 )
 CREATIVE_COMMONS_VERSIONS = (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"))
 
+SPDX = ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "ISC", "MIT", "MPL-2.0", "Unlicense")
+
 TEMPLATES = (
     ("Apache-2.0", APACHE_HEADER),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -69,12 +75,20 @@ TEMPLATES = (
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("ISC", ISC),
     ("MIT", MIT),
+    ("Apache-2.0", "Apache License 2.0"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("LGPL-2.1", LGPL_HEADER),
+    ("LGPL-3.0", LGPL_HEADER.replace("version 2.1", "version 3")),
+    ("MIT", "The MIT License (MIT)"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MPL-2.0", MPL_HEADER),
     ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
     ("Unlicense", UNLICENSE),
     *((name, GPL_HEADER.replace("GNU General", f"GNU {kind}").replace("version 3", f"version {version}")) for name, kind, version in GNU),
+    *((name, f"SPDX-License-Identifier: {name}") for name in SPDX),
+    *((name, f"SPDX-License-Identifier: {name}{suffix}") for name, _, _ in (*GNU, ("GPL-3.0", "", "")) for suffix in ("", "-only", "-or-later")),
+    *((f"CC-{short}-{version}", f"SPDX-License-Identifier: CC-{short}-{version}") for short, _ in CREATIVE_COMMONS for version, _ in CREATIVE_COMMONS_VERSIONS),
     *((name, f"This work is licensed under the GNU {kind} Public License, version {version}.") for name, kind, version in GNU),
     *((f"CC-{short}-{version}", f"Licensed under CC {short} {version}.") for short, _ in CREATIVE_COMMONS for version, _ in CREATIVE_COMMONS_VERSIONS),
     *(

@@ -188,6 +188,22 @@ def test_licences_are_told_from_their_neighbours():
     assert find(next(text for name, text in TEMPLATES if name == "BSD-3-Clause").encode()) == {"BSD-3-Clause": 1.0}
 
 
+def test_versions_and_short_forms_of_licences():
+    def find(text):
+        return set(license_scan.LicenseMatcher().find(f"{prose(1, 30)}. {text} {prose(2, 30)}".encode()))
+
+    assert find("Licensed under the Apache License, Version 1.1.") == set()
+    assert find("This work is licensed under the GNU General Public License, version 1.") == set()
+    assert find("Licensed under the Mozilla Public License, version 1.1.") == set()
+    assert find("The MIT License (MIT)") == {"MIT"} and find("unlike the MIT license") == set()
+    assert find("Apache License 2.0") == find("Apache License, Version 2.0") == {"Apache-2.0"}
+    for name in ("MIT", "GPL-2.0", "GPL-3.0", "CC-BY-SA-3.0", "BSD-3-Clause"):
+        assert find(f"SPDX-License-Identifier: {name}") == {name}
+    assert find("SPDX-License-Identifier: Zlib") == set()
+    lesser = "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    assert find(lesser.format("2.1")) == {"LGPL-2.1"} and find(lesser.format("3")) == {"LGPL-3.0"}
+
+
 def test_the_lowest_hashes_are_found_through_a_threshold(spark):
     values = [random.Random(i).randrange(2**63) for i in range(5000)]
     rows = spark.createDataFrame([(v, i) for i, v in enumerate(values)] + [(min(values), 0)] * 3000, "hash long, place long")
