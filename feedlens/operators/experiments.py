@@ -526,3 +526,41 @@ def prior_adjusted_ttest(units: DataFrame, prior: DataFrame, pairs: list[tuple[i
         (F.col("mean_a") - F.col("mean_b")).alias("diff"), "t", "df",
         t_pvalue(F.col("t"), F.col("df"), "two-sided").alias("p_value"), ratio(error["var"], error["var_y"]).alias("variance_ratio"),
     )
+
+
+def always_valid_test(
+    feed: DataFrame, pairs: list[tuple[int, int]], first_day: dt.date, last_day: dt.date, alpha: float = 0.05, spread: float = 0.05
+) -> DataFrame:
+    """Tests of per-user CTR that may be read after every day, and stopped at any of them.
+
+    A usual p-value read daily raises false alarms well above ``alpha``. This one is a sequential likelihood ratio,
+    averaged over effects of about ``spread``; it stays valid however often one looks, and never rises again.
+    """
+    day = event_date("time")
+    groups = sorted({g for pair in pairs for g in pair})
+    rows = feed.where(F.col("exp_group").isin(groups) & day.between(lit_date(first_day), lit_date(last_day)))
+    daily = rows.groupBy("exp_group", "user_id", day.alias("day")).agg(count_action("like").alias("likes"), count_action("view").alias("views"))
+    looks = daily.withColumn("look_date", F.explode(F.sequence("day", lit_date(last_day))))
+    units = looks.groupBy("exp_group", "look_date", "user_id").agg(ratio(F.sum("likes"), F.sum("views")).alias("ctr"))
+    moments = units.groupBy("exp_group", "look_date").agg(F.count("ctr").alias("n"), F.avg("ctr").alias("mean"), F.var_samp("ctr").alias("var"))
+
+    # One row per pair and day, and at most one per group and day to fill it with.
+    grid = feed.sparkSession.createDataFrame(pairs, "control_group int, treatment_group int")
+    grid = grid.withColumn("look_date", F.explode(F.sequence(lit_date(first_day), lit_date(last_day))))
+    for side, group in (("a", "control_group"), ("b", "treatment_group")):
+        columns = [F.col(c).alias(f"{c}_{side}") for c in ("n", "mean", "var")]
+        grid = grid.join(F.broadcast(moments.select(F.col("exp_group").alias(group), "look_date", *columns)), [group, "look_date"], "left")
+    n_a, n_b = (F.coalesce(n, F.lit(0).cast("long")) for n in ("n_a", "n_b"))
+    variance = F.col("var_a") / n_a + F.col("var_b") / n_b
+    tested = grid.select(
+        "control_group", "treatment_group", "look_date", n_a.alias("n_a"), n_b.alias("n_b"), (F.col("mean_a") - F.col("mean_b")).alias("diff"),
+        F.when((n_a >= 2) & (n_b >= 2) & (variance > 0), variance).alias("v"),
+    )
+    v, t, diff = F.col("v"), spread**2, F.col("diff")
+    p_value = F.sqrt((v + t) / v) * F.exp(-t * diff * diff / (2 * v * (v + t)))
+    reach = F.sqrt(2 * v * (v + t) / t * F.log(F.sqrt((v + t) / v) / alpha))
+    so_far = Window.partitionBy("control_group", "treatment_group").orderBy("look_date")
+    return tested.select(
+        "control_group", "treatment_group", "look_date", "n_a", "n_b", "diff",
+        F.least(F.min(p_value).over(so_far), F.lit(1.0)).alias("p_value"), (diff - reach).alias("ci_low"), (diff + reach).alias("ci_high"),
+    )

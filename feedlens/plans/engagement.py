@@ -1,10 +1,11 @@
-"""Engagement jobs: feed sessions and sliding audiences over all history."""
+"""Engagement jobs over all history: feed sessions, sliding audiences, and the network of messenger users."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators import engagement as ops
+from feedlens.operators import network
 from feedlens.sources.tables import feed_actions, message_actions
 
 
@@ -18,6 +19,11 @@ def active_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.active_audience(feed_actions(spark, tables_dir), message_actions(spark, tables_dir))
 
 
+def messenger_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely messenger users are connected each week."""
+    return network.messenger_network(message_actions(spark, tables_dir))
+
+
 FEED_SESSIONS_SQL = """
 WITH o AS (SELECT *, lag(time) OVER (PARTITION BY user_id ORDER BY time) AS before FROM feed_actions),
 n AS (SELECT *, sum(CASE WHEN before IS NULL OR time - before > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
@@ -43,3 +49,17 @@ SELECT d.service, d.event_date, count(DISTINCT user_id) FILTER (WHERE a.day = d.
 FROM d JOIN a ON a.service = d.service AND a.day BETWEEN d.event_date - 29 AND d.event_date
 GROUP BY d.service, d.event_date
 """
+
+MESSENGER_NETWORK_SQL = """
+WITH m AS (SELECT DISTINCT CAST(date_trunc('week', time) AS DATE) AS week, user_id AS s, receiver_id AS r
+           FROM message_actions WHERE user_id <> receiver_id),
+l AS (SELECT week, least(s, r) AS a, greatest(s, r) AS b, count(*) = 2 AS answered FROM m GROUP BY ALL),
+d AS (SELECT week, u, count(*) AS d FROM (SELECT week, a AS u FROM l UNION ALL SELECT week, b FROM l) GROUP BY ALL),
+u AS (SELECT week, count(*) AS users, CAST(sum(d * (d - 1) / 2) AS BIGINT) AS triples FROM d GROUP BY week),
+k AS (SELECT week, count(*) AS links, count(*) FILTER (WHERE answered) AS answered FROM l GROUP BY week),
+t AS (SELECT x.week, count(*) AS triangles FROM l x JOIN l y ON y.week = x.week AND y.a = x.b
+      JOIN l z ON z.week = x.week AND z.a = x.a AND z.b = y.b GROUP BY x.week)
+SELECT week, users, links, answered, answered / links AS reciprocity, coalesce(triangles, 0) AS triangles, triples,
+       3 * coalesce(triangles, 0) / nullif(triples, 0) AS clustering
+FROM u JOIN k USING (week) LEFT JOIN t USING (week)
+"""

@@ -242,6 +242,11 @@ def ab_prior_adjusted_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.prior_adjusted_ttest(saved_units(spark, tables_dir), prior, LINEARIZED_PAIRS)
 
 
+def always_valid_ab_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CTR of both pairs after each day of the experiment week, with p-values that may be read every day."""
+    return ops.always_valid_test(feed_actions(spark, tables_dir), LINEARIZED_PAIRS, EXPERIMENT_FIRST_DAY, EXPERIMENT_LAST_DAY)
+
+
 def hash_split(spark: SparkSession, tables_dir: str, salt: str = "exp2026", n: int = 5) -> DataFrame:
     """Salted MD5 group assignment of every feed user."""
     return hash_split_users(feed_actions(spark, tables_dir).select("user_id").distinct(), salt, n)
@@ -388,6 +393,23 @@ SELECT u.exp_group, u.user_id, u.likes, u.views, g.ctr AS control_ctr, u.likes -
 FROM u JOIN m USING (exp_group) LEFT JOIN g ON g.exp_group = m.control_group
 """
 
+ALWAYS_VALID_AB_TEST_SQL = """
+WITH d AS (SELECT CAST(generate_series AS DATE) AS look_date FROM generate_series(TIMESTAMP '2025-12-01', TIMESTAMP '2025-12-07', INTERVAL 1 DAY)),
+u AS (SELECT look_date, exp_group, user_id, count(*) FILTER (WHERE action = 'like') / nullif(count(*) FILTER (WHERE action = 'view'), 0) AS ctr
+      FROM d JOIN feed_actions ON CAST(time AS DATE) BETWEEN DATE '2025-12-01' AND look_date GROUP BY ALL),
+g AS (SELECT look_date, exp_group, count(ctr) AS n, avg(ctr) AS m, var_samp(ctr) AS v FROM u GROUP BY ALL),
+p AS (SELECT * FROM (VALUES (0, 3), (1, 2)) t(control_group, treatment_group)),
+j AS (SELECT control_group, treatment_group, d.look_date, coalesce(a.n, 0) AS n_a, coalesce(b.n, 0) AS n_b, a.m - b.m AS diff,
+             CASE WHEN a.n >= 2 AND b.n >= 2 THEN nullif(a.v / a.n + b.v / b.n, 0) END AS v, 0.0025 AS t
+      FROM p CROSS JOIN d LEFT JOIN g a ON a.look_date = d.look_date AND a.exp_group = control_group
+      LEFT JOIN g b ON b.look_date = d.look_date AND b.exp_group = treatment_group)
+SELECT control_group, treatment_group, look_date, n_a, n_b, diff,
+       least(1.0, min(sqrt((v + t) / v) * exp(-t * diff * diff / (2 * v * (v + t)))) OVER (PARTITION BY control_group ORDER BY look_date)) AS p_value,
+       diff - sqrt(2 * v * (v + t) / t * ln(sqrt((v + t) / v) / 0.05)) AS ci_low,
+       diff + sqrt(2 * v * (v + t) / t * ln(sqrt((v + t) / v) / 0.05)) AS ci_high
+FROM j
+"""
+
 HASH_SPLIT_SQL = """
 WITH u AS (SELECT DISTINCT user_id, md5(CAST(user_id AS VARCHAR) || '-exp2026') AS h FROM feed_actions),
 w AS (SELECT user_id, ('0x' || substr(h, 1, 8))::UBIGINT AS w0, ('0x' || substr(h, 9, 8))::UBIGINT AS w1,

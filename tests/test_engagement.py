@@ -84,3 +84,17 @@ def test_without_earlier_rows_nothing_is_adjusted(spark):
     units = spark.createDataFrame([(g, u, u % 3, 4, 0.0) for g in (0, 3) for u in range(9)], schema)
     row = experiments.prior_adjusted_ttest(units, units.limit(0), [(0, 3)]).first()
     assert (row.theta, row.variance_ratio, row.diff) == (0.0, 1.0, 0.0)
+
+
+def test_daily_looks_raise_no_more_false_alarms(spark):
+    r = np.random.default_rng(5)
+    days = [dt.datetime(2025, 12, 1 + d) for d in range(5)]
+    pairs = [(2 * k, 2 * k + 1) for k in range(60)]  # no pair differs
+    users = [(g, u, d, float(r.random())) for g in range(120) for u in range(12) for d in days]
+    rows = [(g, 100 * g + u, d, "like" if k < int(r.binomial(8, taste)) else "other") for g, u, d, taste in users for k in range(8)]
+    rows += [(g, 100 * g + u, d, "view") for g, u, d, _ in users for _ in range(8)]
+    feed = spark.createDataFrame(rows, "exp_group int, user_id long, time timestamp_ntz, action string")
+    looks = experiments.always_valid_test(feed, pairs, days[0].date(), days[-1].date()).collect()
+    assert len(looks) == 300
+    alarms = {x.control_group for x in looks if x.p_value <= 0.05}
+    assert len(alarms) <= 6
