@@ -143,6 +143,14 @@ def value_oses(values: DataFrame) -> DataFrame:
     return values.select("os").distinct()
 
 
+def slot_series(values: DataFrame, oses: DataFrame, bucket: dt.datetime) -> DataFrame:
+    """Observed values of one time of day up to ``bucket``, which has a row for every OS and metric even without log rows."""
+    current = bucket_grid(oses, bucket, bucket).join(values, ["os", "metric", "bucket"], "left")
+    filled = F.coalesce("value", F.when(F.col("metric").isin(COUNT_METRICS), 0.0))
+    series = current.withColumn("value", filled).unionByName(values.where(F.col("bucket") < lit_ts(bucket)))
+    return series.select("os", "metric", "bucket", F.date_format("bucket", "dd.MM").alias("label"), "value", (F.col("bucket") == lit_ts(bucket)).alias("is_current"))
+
+
 def alert_messages(alerts: DataFrame) -> DataFrame:
     """One text per flagged bucket with a key built from os, metric and bucket only."""
     flagged = alerts.where(F.col("is_alert"))

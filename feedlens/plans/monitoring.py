@@ -133,6 +133,12 @@ def anomaly_alert_run(
     return scored
 
 
+def alert_run_series(spark: SparkSession, tables_dir: str, now: dt.datetime = SNAPSHOT_NOW) -> DataFrame:
+    """The last closed bucket and the same time on the 14 days before, per OS and metric: what an alert's chart shows."""
+    bucket = last_closed_bucket(now)
+    return ops.slot_series(*same_slot_values(spark, tables_dir, bucket, now), bucket)
+
+
 def alert_run_outage(spark: SparkSession, tables_dir: str, outbox_path: str | None = None) -> DataFrame:
     """The alert job at 15:00 on 2025-12-27, in the middle of an iOS feed outage: a total drop must raise alerts."""
     return anomaly_alert_run(spark, tables_dir, OUTAGE_NOW, outbox_path=outbox_path)
@@ -187,3 +193,16 @@ SELECT os, metric, bucket, value, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3
        CASE WHEN n > 0 AND value IS NOT NULL THEN value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1) END AS is_alert
 FROM q WHERE scored
 """
+
+ALERT_RUN_SERIES_SQL = f"""
+WITH {_SLOT_VALUES},
+oses AS (SELECT os FROM feed_actions WHERE os IS NOT NULL AND time >= DATE '2025-12-15' AND time < TIMESTAMP '2025-12-29 12:00:00'
+         UNION SELECT os FROM message_actions WHERE os IS NOT NULL AND time >= DATE '2025-12-15' AND time < TIMESTAMP '2025-12-29 12:00:00'),
+k AS (SELECT * FROM (VALUES ('feed_users'), ('likes'), ('views'), ('ctr'), ('message_users'), ('messages')) t(metric)),
+s AS (SELECT os, metric, bucket, value FROM obs
+      WHERE hour(bucket) = 11 AND minute(bucket) = 45 AND bucket >= DATE '2025-12-15' AND bucket < DATE '2025-12-29'
+      UNION ALL
+      SELECT oses.os, k.metric, TIMESTAMP '2025-12-29 11:45:00', CASE WHEN k.metric = 'ctr' THEN o.value ELSE coalesce(o.value, 0) END
+      FROM oses CROSS JOIN k LEFT JOIN obs o ON o.os = oses.os AND o.metric = k.metric AND o.bucket = TIMESTAMP '2025-12-29 11:45:00')
+SELECT os, metric, bucket, strftime(bucket, '%d.%m') AS label, value, bucket = TIMESTAMP '2025-12-29 11:45:00' AS is_current FROM s
+"""

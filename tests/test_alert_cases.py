@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from feedlens.operators import monitoring as ops
+from feedlens.plans import monitoring
 from feedlens.plans.monitoring import last_closed_bucket
 from tests.compare import rows_of_spark
 
@@ -73,3 +74,11 @@ def test_alert_run_in_an_outage_agrees_with_scoring_all_buckets(spark, data_root
     assert spark.read.parquet(outbox).count() == sent == rows.where("is_alert").count()
     history = monitoring.alert_history(spark, tables, day, day, dt.datetime(2025, 12, 27, 15)).where("alert_bucket = TIMESTAMP_NTZ'2025-12-27 14:45:00'")
     assert rows_of_spark(spark.read.parquet(series).select(history.columns)) == rows_of_spark(history)
+
+
+def test_alert_run_series_ends_with_the_values_of_the_run(spark, data_root):
+    now = dt.datetime(2025, 12, 27, 15)
+    run = {(r.os, r.metric): r.value for r in monitoring.anomaly_alert_run(spark, f"{data_root}/sf0.01", now).collect()}
+    series = monitoring.alert_run_series(spark, f"{data_root}/sf0.01", now).collect()
+    assert {(r.os, r.metric): r.value for r in series if r.is_current} == run
+    assert all(r.bucket.time() == dt.time(14, 45) for r in series)
