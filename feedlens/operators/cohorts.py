@@ -131,3 +131,35 @@ def weekly_uniques_approx(events: DataFrame, relative_sd: float = 0.01) -> DataF
     return events.groupBy(week_monday(event_date("time")).alias("week")).agg(
         F.approx_count_distinct("user_id", relative_sd).cast("double").alias("approx_users")
     )
+
+
+def retention_survival(events: DataFrame, run_date: dt.date | str) -> DataFrame:
+    """Share of new users still active in each week after their first, per acquisition source (Kaplan-Meier).
+
+    A user is gone in the first week without a row. Those whose next week isn't over yet leave the count there, as
+    nobody knows. Users are first counted by how long they were followed, so what is multiplied has a row per source and week.
+    """
+    this_week = week_monday(lit_date(run_date))
+    users = events.where(event_date("time") < this_week).groupBy("user_id").agg(
+        F.sort_array(F.collect_set(week_monday(event_date("time")))).alias("weeks"), F.collect_set("source").alias("sources")
+    )
+    first = F.col("weeks")[0]
+    in_a_row = F.size(F.filter("weeks", lambda w, i: w == F.date_add(first, 7 * i)))
+    sources = F.when(F.size("sources") > 0, F.col("sources")).otherwise(F.array(F.lit("unknown")))
+    followed = users.select(
+        F.explode(sources).alias("source"), in_a_row.alias("weeks"), (F.datediff(this_week, first) / 7 - 1).cast("int").alias("known_weeks")
+    )
+    counts = followed.groupBy("source", "weeks", "known_weeks").agg(F.count("*").alias("users"))
+    last = F.least("weeks", "known_weeks")
+    weeks = counts.where(last > 0).select("source", "users", "weeks", F.explode(F.sequence(F.lit(1), last)).alias("week"))
+    table = weeks.groupBy("source", "week").agg(
+        F.sum("users").alias("at_risk"), F.sum(F.when(F.col("week") == F.col("weeks"), F.col("users")).otherwise(0)).alias("gone")
+    )
+    so_far = Window.partitionBy("source").orderBy("week")
+    stay = F.col("at_risk") - F.col("gone")
+    survival = table.select(
+        "*", F.product(stay / F.col("at_risk")).over(so_far).alias("survival"),
+        F.sum(F.try_divide(F.col("gone"), F.col("at_risk") * stay)).over(so_far).alias("spread"),
+    )
+    error = F.when(F.col("survival") > 0, F.col("survival") * F.sqrt("spread"))
+    return survival.select("source", "week", "at_risk", "gone", "survival", error.alias("std_error"))

@@ -287,23 +287,24 @@ def welch_ttest(units: DataFrame, a: int, b: int, metrics: list[str], alternativ
     )
 
 
-def mann_whitney_u(units: DataFrame, a: int, b: int, metrics: list[str], alternatives: list[str] | None = None) -> DataFrame:
-    """Mann-Whitney U of each metric (normal approximation, tie and continuity corrections).
+def mann_whitney_u(units: DataFrame, a: int, b: int, metrics: list[str], alternatives: list[str] | None = None, keys: list[str] | None = None) -> DataFrame:
+    """Mann-Whitney U of each metric (normal approximation, tie and continuity corrections), apart for each value of ``keys``.
 
     u counts pairs where the ``a`` value is greater, plus half the ties, from per-value counts and
     a distributed prefix sum of ``b`` counts over values.
     """
     alternatives = alternatives or ALTERNATIVES
-    long = long_metrics(units, metrics).where(F.col("exp_group").isin(a, b))
+    by = [*(keys or []), "metric"]
+    long = long_metrics(units, metrics, keys).where(F.col("exp_group").isin(a, b))
     counts = value_counts(
-        long, ["metric"], "value",
+        long, by, "value",
         {"ca": F.count_if(F.col("exp_group") == a), "cb": F.count_if(F.col("exp_group") == b)},
     )
-    ranked = prefix_sums(counts, ["metric"], "value", ["cb"])
+    ranked = prefix_sums(counts, by, "value", ["cb"])
     ca = F.col("ca").cast("double")
     cb = F.col("cb").cast("double")
     tie = ca + cb
-    stats = ranked.groupBy("metric").agg(
+    stats = ranked.groupBy(*by).agg(
         F.sum("ca").cast("long").alias("n_a"),
         F.sum("cb").cast("long").alias("n_b"),
         F.sum(ca * (F.col("cb_below").cast("double") + cb / 2.0)).alias("u"),
@@ -323,7 +324,7 @@ def mann_whitney_u(units: DataFrame, a: int, b: int, metrics: list[str], alterna
     z = F.when(var > 0, (u_stat - na * nb / 2.0 - 0.5) / F.sqrt(var))
     tail = normal_sf(z)
     p = F.when(z.isNotNull(), F.when(alt == "two-sided", F.least(F.lit(1.0), 2.0 * tail)).otherwise(tail))
-    return with_alt.select("metric", "alternative", "n_a", "n_b", "u", z.alias("z"), p.alias("p_value"))
+    return with_alt.select(*by, "alternative", "n_a", "n_b", "u", z.alias("z"), p.alias("p_value"))
 
 
 def candidate_count(n: int, candidate_factor: float = 1.0) -> float:

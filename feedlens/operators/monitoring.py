@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import (
@@ -24,6 +24,7 @@ from feedlens.functions.columns import (
     quarter_hour,
     ratio,
 )
+from feedlens.session import ensure_checkpoint_dir
 
 FEED_METRICS = ["feed_users", "likes", "views", "ctr"]
 MESSAGE_METRICS = ["message_users", "messages"]
@@ -33,17 +34,22 @@ COUNT_METRICS = ["feed_users", "likes", "views", "message_users", "messages"]
 
 def slot_values(feed: DataFrame, messages: DataFrame, minutes: int = 15) -> DataFrame:
     """(os, bucket, metric, value) for every bucket with rows of that source; null OS ignored."""
-    f = feed.where(F.col("os").isNotNull()).groupBy("os", quarter_hour("time", minutes).alias("bucket")).agg(
+    return metric_values(feed, messages, quarter_hour("time", minutes).alias("bucket"), "bucket")
+
+
+def metric_values(feed: DataFrame, messages: DataFrame, period: Column, name: str) -> DataFrame:
+    """(os, ``name``, metric, value) for every ``period``, an expression over ``time`` with that name."""
+    f = feed.where(F.col("os").isNotNull()).groupBy("os", period).agg(
         F.count_distinct("user_id").cast("double").alias("feed_users"),
         count_action("like").cast("double").alias("likes"),
         count_action("view").cast("double").alias("views"),
     ).withColumn("ctr", ratio("likes", "views"))
-    m = messages.where(F.col("os").isNotNull()).groupBy("os", quarter_hour("time", minutes).alias("bucket")).agg(
+    m = messages.where(F.col("os").isNotNull()).groupBy("os", period).agg(
         F.count_distinct("user_id").cast("double").alias("message_users"),
         F.count(F.lit(1)).cast("double").alias("messages"),
     )
-    f_long = f.unpivot(["os", "bucket"], FEED_METRICS, "metric", "value")
-    m_long = m.unpivot(["os", "bucket"], MESSAGE_METRICS, "metric", "value")
+    f_long = f.unpivot(["os", name], FEED_METRICS, "metric", "value")
+    m_long = m.unpivot(["os", name], MESSAGE_METRICS, "metric", "value")
     return f_long.unionByName(m_long)
 
 
@@ -198,3 +204,49 @@ def backtest_summary(scored: DataFrame, coefs: list[float]) -> DataFrame:
         F.count("is_alert").alias("scored"), F.count_if(F.col("is_alert")).alias("alerts")
     )
     return counts.select("coef", "os", "metric", "scored", "alerts", ratio("alerts", "scored").alias("alert_rate"))
+
+
+def drift_scores(
+    feed: DataFrame, messages: DataFrame, first: dt.date, last: dt.date, history_days: int = 28, slack: float = 0.5, limit: float = 5.0
+) -> DataFrame:
+    """Cumulative sums of each OS's daily metrics above and below their level of the days before ``first``.
+
+    A day counts by how many standard deviations it lies from the mean of ``history_days``, less ``slack``. A sum never
+    falls below 0, so it equals the running total less the lowest total so far, and small deviations to one side
+    add up until they pass ``limit``. A day without a value changes nothing. There is one row per OS, metric and day.
+    """
+    start = first - dt.timedelta(days=history_days)
+    feed, messages = in_days(feed, start, last), in_days(messages, start, last)
+    days = metric_values(feed, messages, event_date("time").alias("event_date"), "event_date")
+    ensure_checkpoint_dir(feed.sparkSession)
+    days = days.checkpoint()
+    grid = value_oses(days).select("os", F.explode(F.sequence(lit_date(start), lit_date(last))).alias("event_date"))
+    grid = grid.select("os", "event_date", F.explode(F.array(*map(F.lit, SLOT_METRICS))).alias("metric"))
+    value = F.coalesce("value", F.when(F.col("metric").isin(COUNT_METRICS), 0.0))
+    series = grid.join(days, ["os", "event_date", "metric"], "left").withColumn("value", value)
+
+    each = Window.partitionBy("os", "metric")
+    before = F.when(F.col("event_date") < lit_date(first), F.col("value"))
+    levels = series.select("*", F.avg(before).over(each).alias("mean"), F.stddev_samp(before).over(each).alias("std"))
+    so_far = each.orderBy("event_date")
+    z = (F.col("value") - F.col("mean")) / F.when(F.col("std") > 0, F.col("std"))
+    totals = levels.where(F.col("event_date") >= lit_date(first)).select(
+        "*", *(F.sum(F.coalesce(side * z - slack, F.lit(0.0))).over(so_far).alias(name) for name, side in (("up", 1), ("down", -1)))
+    )
+    sums = totals.select(
+        "os", "metric", "event_date", "value",
+        *(F.when(F.col("std") > 0, F.col(c) - F.least(F.min(c).over(so_far), F.lit(0.0))).alias(f"sum_{c}") for c in ("up", "down")),
+    )
+    return sums.withColumn("is_alert", (F.col("sum_up") > limit) | (F.col("sum_down") > limit))
+
+
+def drift_messages(scores: DataFrame) -> DataFrame:
+    """An outbox message for every day on which a metric has drifted too far."""
+    day = F.date_format("event_date", "yyyy-MM-dd")
+    text = F.format_string(
+        "Drift: %s on %s has been %s its earlier level, now %s on %s",
+        F.col("metric"), F.col("os"), F.when(F.col("sum_up") > F.col("sum_down"), "above").otherwise("below"),
+        F.coalesce(F.format_number("value", 3), F.lit("n/a")), day,
+    )
+    key = F.concat_ws("|", F.lit("drift"), "os", "metric", day)
+    return scores.where("is_alert").select(key.alias("message_key"), F.lit("drift").alias("kind"), day.alias("period"), text.alias("text"))

@@ -75,6 +75,11 @@ def weekly_uniques_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.weekly_uniques_approx(feed_actions(spark, tables_dir))
 
 
+def retention_survival(spark: SparkSession, tables_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """How long new feed users keep coming back, per source, with recent users counted as far as they are known."""
+    return ops.retention_survival(feed_actions(spark, tables_dir), run_date)
+
+
 # Reference SQL (DuckDB) for the jobs above at their default parameters.
 FIRST_ACTIVE_WEEK_SQL = """
 SELECT 'feed' AS service, user_id, CAST(date_trunc('week', min(CAST(time AS DATE))) AS DATE) AS date_start
@@ -130,3 +135,17 @@ FROM s GROUP BY this_week, status
 
 GROWTH_GONE_SQL = f"SELECT * FROM ({GROWTH_ACCOUNTING_SQL}) WHERE status = 'gone'"
 GROWTH_NEW_RETAINED_SQL = f"SELECT * FROM ({GROWTH_ACCOUNTING_SQL}) WHERE status <> 'gone'"
+
+RETENTION_SURVIVAL_SQL = """
+WITH e AS (SELECT user_id, source, CAST(date_trunc('week', time) AS DATE) AS wk FROM feed_actions WHERE time < DATE '2025-12-29'),
+u AS (SELECT user_id, min(wk) AS start FROM e GROUP BY user_id),
+s AS (SELECT DISTINCT user_id, source FROM e WHERE source IS NOT NULL
+      UNION SELECT user_id, 'unknown' FROM e GROUP BY user_id HAVING count(source) = 0),
+k AS (SELECT user_id, CAST(k AS INTEGER) AS week, EXISTS (SELECT 1 FROM e WHERE e.user_id = u.user_id AND e.wk = u.start + 7 * CAST(k AS INTEGER)) AS there
+      FROM u, generate_series(1, 60) g(k) WHERE u.start + 7 * CAST(k AS INTEGER) < DATE '2025-12-29'),
+r AS (SELECT *, coalesce(bool_and(there) OVER (PARTITION BY user_id ORDER BY week ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), TRUE) AS at_risk FROM k),
+t AS (SELECT source, week, count(*) AS at_risk, count(*) FILTER (WHERE NOT there) AS gone FROM r JOIN s USING (user_id) WHERE at_risk GROUP BY ALL),
+v AS (SELECT *, product(1 - gone / at_risk) OVER w AS survival, sum(gone / nullif(at_risk * (at_risk - gone), 0)) OVER w AS spread
+      FROM t WINDOW w AS (PARTITION BY source ORDER BY week))
+SELECT source, week, at_risk, gone, survival, CASE WHEN survival > 0 THEN survival * sqrt(spread) END AS std_error FROM v
+"""

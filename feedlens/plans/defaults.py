@@ -16,6 +16,10 @@ FIRST_LOG_DAY = dt.date(2025, 10, 6)
 # Range scored when backtesting alerts: the two weeks before the run date and the run date.
 ALERT_FIRST_DAY = RUN_DATE - dt.timedelta(days=14)
 ALERT_LAST_DAY = RUN_DATE
+# First of the four weeks watched for slow drifts.
+DRIFT_FIRST_DAY = dt.date(2025, 12, 1)
+# Monday of the week whose users are scored for churn; the week after it is over at the snapshot.
+CHURN_WEEK = dt.date(2025, 12, 15)
 # The A/B experiment week (treatment starts 2025-12-01) and the A/A week before any treatment.
 EXPERIMENT_FIRST_DAY = dt.date(2025, 12, 1)
 EXPERIMENT_LAST_DAY = dt.date(2025, 12, 7)

@@ -1,11 +1,14 @@
-"""Engagement jobs over all history: feed sessions, sliding audiences, and the network of messenger users."""
+"""Engagement jobs: feed sessions, sliding audiences, the network of messenger users, and who is likely to leave."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlens.operators import churn, network
 from feedlens.operators import engagement as ops
-from feedlens.operators import network
+from feedlens.plans.defaults import CHURN_WEEK
 from feedlens.sources.tables import feed_actions, message_actions
 
 
@@ -24,6 +27,11 @@ def messenger_network(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.messenger_network(message_actions(spark, tables_dir))
 
 
+def churn_scores(spark: SparkSession, tables_dir: str, week: dt.date = CHURN_WEEK) -> DataFrame:
+    """How likely each active feed user is to stay away next week, and whether they did."""
+    return churn.churn_scores(feed_actions(spark, tables_dir), week)
+
+
 FEED_SESSIONS_SQL = """
 WITH o AS (SELECT *, lag(time) OVER (PARTITION BY user_id ORDER BY time) AS before FROM feed_actions),
 n AS (SELECT *, sum(CASE WHEN before IS NULL OR time - before > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import experiments as ops
+from feedlens.operators import scorecards
 from feedlens.operators.profiling import clean_export, hash_split as hash_split_users, table_profile as profile_tables
 from feedlens.plans.defaults import (
     AA_FIRST_DAY,
@@ -247,6 +248,19 @@ def always_valid_ab_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.always_valid_test(feed_actions(spark, tables_dir), LINEARIZED_PAIRS, EXPERIMENT_FIRST_DAY, EXPERIMENT_LAST_DAY)
 
 
+def ab_segment_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the new feed algorithm raised or lowered CTR: by gender, country, age group, OS and source."""
+    feed = feed_actions(spark, tables_dir)
+    return scorecards.segment_effects(feed, AB_CONTROL, AB_TREATMENT, EXPERIMENT_FIRST_DAY, EXPERIMENT_LAST_DAY)
+
+
+def experiment_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each treatment changed how much users read, like, write and come back."""
+    feed, messages = feed_actions(spark, tables_dir), message_actions(spark, tables_dir)
+    users = scorecards.scorecard_units(feed, messages, EXPERIMENT_GROUPS, EXPERIMENT_FIRST_DAY, EXPERIMENT_LAST_DAY)
+    return scorecards.scorecard(users, LINEARIZED_PAIRS, scorecards.SCORECARD_METRICS)
+
+
 def hash_split(spark: SparkSession, tables_dir: str, salt: str = "exp2026", n: int = 5) -> DataFrame:
     """Salted MD5 group assignment of every feed user."""
     return hash_split_users(feed_actions(spark, tables_dir).select("user_id").distinct(), salt, n)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import lit_ts
 from feedlens.operators import monitoring as ops
-from feedlens.plans.defaults import ALERT_COEF, ALERT_FIRST_DAY, ALERT_LAST_DAY, SNAPSHOT_NOW
+from feedlens.plans.defaults import ALERT_COEF, ALERT_FIRST_DAY, ALERT_LAST_DAY, DRIFT_FIRST_DAY, REPORT_DAY, SNAPSHOT_NOW
 from feedlens.session import ensure_checkpoint_dir, fresh_dir
 from feedlens.sources.sinks import append_outbox, write_partitions
 from feedlens.sources.tables import feed_actions, message_actions
@@ -144,6 +144,16 @@ def alert_run_outage(spark: SparkSession, tables_dir: str, outbox_path: str | No
     return anomaly_alert_run(spark, tables_dir, OUTAGE_NOW, outbox_path=outbox_path)
 
 
+def drift_alerts(
+    spark: SparkSession, tables_dir: str, first_day: dt.date = DRIFT_FIRST_DAY, last_day: dt.date = REPORT_DAY, outbox_path: str | None = None
+) -> DataFrame:
+    """The daily check for slow drifts: every watched day's metrics per OS, and one outbox message per alert."""
+    ensure_checkpoint_dir(spark)
+    scores = ops.drift_scores(feed_actions(spark, tables_dir), message_actions(spark, tables_dir), first_day, last_day).checkpoint()
+    append_outbox(spark, ops.drift_messages(scores), outbox_path or fresh_dir(spark, "drift-outbox"))
+    return scores.select("os", "metric", "event_date", "value", "sum_up", "sum_down", "is_alert")
+
+
 # Reference SQL (DuckDB) for the jobs above at their default parameters.
 _SLOT_VALUES = """
 f AS (SELECT os, time_bucket(INTERVAL 15 MINUTE, time) AS bucket, CAST(count(DISTINCT user_id) AS DOUBLE) AS feed_users,
@@ -206,3 +216,26 @@ s AS (SELECT os, metric, bucket, value FROM obs
       FROM oses CROSS JOIN k LEFT JOIN obs o ON o.os = oses.os AND o.metric = k.metric AND o.bucket = TIMESTAMP '2025-12-29 11:45:00')
 SELECT os, metric, bucket, strftime(bucket, '%d.%m') AS label, value, bucket = TIMESTAMP '2025-12-29 11:45:00' AS is_current FROM s
 """
+
+DRIFT_ALERTS_SQL = """
+WITH RECURSIVE d AS (SELECT CAST(generate_series AS DATE) AS event_date FROM generate_series(DATE '2025-11-03', DATE '2025-12-28', INTERVAL 1 DAY)),
+f AS (SELECT os, CAST(time AS DATE) AS event_date, count(DISTINCT user_id) AS feed_users, count(*) FILTER (WHERE action = 'like') AS likes,
+             count(*) FILTER (WHERE action = 'view') AS views FROM feed_actions WHERE os IS NOT NULL GROUP BY ALL),
+m AS (SELECT os, CAST(time AS DATE) AS event_date, count(DISTINCT user_id) AS message_users, count(*) AS messages
+      FROM message_actions WHERE os IS NOT NULL GROUP BY ALL),
+o AS (SELECT os FROM f SEMI JOIN d USING (event_date) UNION SELECT os FROM m SEMI JOIN d USING (event_date)),
+w AS (SELECT os, event_date, coalesce(feed_users, 0) AS feed_users, coalesce(likes, 0) AS likes, coalesce(views, 0) AS views,
+             likes / nullif(views, 0) AS ctr, coalesce(message_users, 0) AS message_users, coalesce(messages, 0) AS messages
+      FROM o CROSS JOIN d LEFT JOIN f USING (os, event_date) LEFT JOIN m USING (os, event_date)),
+v AS (SELECT os, event_date, unnest(['feed_users', 'likes', 'views', 'ctr', 'message_users', 'messages']) AS metric,
+             unnest([CAST(feed_users AS DOUBLE), likes, views, ctr, message_users, messages]) AS value FROM w),
+b AS (SELECT os, metric, avg(value) AS mean, nullif(stddev_samp(value), 0) AS std FROM v WHERE event_date < DATE '2025-12-01' GROUP BY ALL),
+s AS (SELECT os, metric, DATE '2025-11-30' AS event_date, CAST(NULL AS DOUBLE) AS value, CASE WHEN std > 0 THEN 0.0::DOUBLE END AS up,
+             CASE WHEN std > 0 THEN 0.0::DOUBLE END AS down FROM b
+      UNION ALL
+      SELECT v.os, v.metric, v.event_date, v.value,
+             CASE WHEN s.up IS NULL OR v.value IS NULL THEN s.up ELSE greatest(0, s.up + (v.value - b.mean) / b.std - 0.5) END,
+             CASE WHEN s.down IS NULL OR v.value IS NULL THEN s.down ELSE greatest(0, s.down - (v.value - b.mean) / b.std - 0.5) END
+      FROM s JOIN v ON v.os = s.os AND v.metric = s.metric AND v.event_date = s.event_date + 1 JOIN b ON b.os = v.os AND b.metric = v.metric)
+SELECT os, metric, event_date, value, up AS sum_up, down AS sum_down, up > 5 OR down > 5 AS is_alert FROM s WHERE event_date >= DATE '2025-12-01'
+"""

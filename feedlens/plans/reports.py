@@ -8,6 +8,7 @@ written as long metric series that any plotting tool can read.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,10 @@ from pyspark.sql import functions as F
 from feedlens.operators import activity as act
 from feedlens.operators import audience, cohorts
 from feedlens.operators import kpis as ops
-from feedlens.plans.cohorts import FEED_COHORT_MAX_AGE_DAYS
+from feedlens.plans.audience import PROFILE_CROSSTABS_SQL
+from feedlens.plans.cohorts import COHORT_RETENTION_SQL, FEED_COHORT_MAX_AGE_DAYS, GROWTH_ACCOUNTING_SQL
 from feedlens.plans.defaults import RUN_DATE
+from feedlens.plans.kpis import METRIC_SERIES_SQL
 from feedlens.session import ensure_checkpoint_dir, fresh_dir
 from feedlens.sources.sinks import append_outbox, read_outbox, write_csv, write_partitions
 from feedlens.sources.tables import feed_actions, message_actions
@@ -143,7 +146,27 @@ def app_metrics_report(
     return read_outbox(spark, outbox).where(F.col("period") == run_date.isoformat())
 
 
-# Reference SQL (DuckDB) for the report's table at the default run date.
+def app_report_series(spark: SparkSession, tables_dir: str, run_date: dt.date = RUN_DATE, series_path: str | None = None) -> DataFrame:
+    """Every series behind the app report's charts in one table, read back from the tables that the report writes them to."""
+    series_root = series_path or f"{fresh_dir(spark, 'app-series')}/series"
+    app_metrics_report(spark, tables_dir, run_date, series_path=series_root)
+    day = "yyyy-MM-dd"
+    points = {
+        "kpis": (F.when(F.col("service") == "feed", "feed_kpis").otherwise("message_kpis"), F.col("metric"), F.date_format("event_date", day), "value"),
+        "retention": (F.concat("service", F.lit("_retention")), F.date_format("date_start", day), F.date_format("date_visit", day), "retention"),
+        "growth": (F.lit("growth"), F.col("status"), F.date_format("this_week", day), "num_users"),
+        "crosstabs": (F.col("crosstab"), F.col("col_value"), F.col("row_value"), "users"),
+    }
+    tables = [
+        spark.read.parquet(f"{series_root}/{name}").where(F.col("run_date") == F.lit(run_date)).select(
+            section.alias("section"), series.alias("series"), x.alias("x"), F.col(value).cast("double").alias("value")
+        )
+        for name, (section, series, x, value) in points.items()
+    ]
+    return reduce(DataFrame.unionByName, tables)
+
+
+# Reference SQL (DuckDB) for the jobs above at the default run date.
 FEED_DAILY_REPORT_SQL = """
 SELECT CAST(time AS DATE) AS event_date, count(DISTINCT user_id) AS dau,
        count(*) FILTER (WHERE action = 'view') AS views, count(*) FILTER (WHERE action = 'like') AS likes,
@@ -151,3 +174,11 @@ SELECT CAST(time AS DATE) AS event_date, count(DISTINCT user_id) AS dau,
 FROM feed_actions WHERE CAST(time AS DATE) BETWEEN DATE '2025-12-22' AND DATE '2025-12-28'
 GROUP BY 1
 """
+
+APP_REPORT_SERIES_SQL = f"""
+SELECT CASE service WHEN 'feed' THEN 'feed_kpis' ELSE 'message_kpis' END AS section, metric AS series, CAST(event_date AS VARCHAR) AS x, value
+FROM ({METRIC_SERIES_SQL})
+UNION ALL SELECT service || '_retention', CAST(date_start AS VARCHAR), CAST(date_visit AS VARCHAR), retention FROM ({COHORT_RETENTION_SQL})
+UNION ALL SELECT 'growth', status, CAST(this_week AS VARCHAR), num_users FROM ({GROWTH_ACCOUNTING_SQL})
+UNION ALL SELECT crosstab, col_value, row_value, users FROM ({PROFILE_CROSSTABS_SQL})
+"""

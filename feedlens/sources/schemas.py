@@ -139,6 +139,16 @@ RESTATEMENT_SCHEMA = T.StructType(
     ]
 )
 
+# A sketch of the users of each day and segment.
+USER_SKETCH_SCHEMA = T.StructType(
+    [
+        T.StructField("dimension", T.StringType()),
+        T.StructField("segment", T.StringType()),
+        T.StructField("users", T.BinaryType()),
+        T.StructField("event_date", T.DateType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "feed_actions": FEED_SCHEMA,
     "message_actions": MESSAGE_SCHEMA,
