@@ -1,11 +1,12 @@
 """Packing documents into sequences of equal capacity by the harmonic method.
 
-A piece of a document belongs to class k if k such pieces fit into a sequence and k + 1 don't, and each
-class fills its sequences with exactly k pieces. Pieces too short for a class of their own are poured
-into shared sequences. A worker packs the documents of its partition alone, so nothing is shuffled.
-Documents may be cut: longer ones at the capacity, and a piece that would waste room in its class gives
-a part that fills the next class exactly, and a short rest. What is left in open sequences at
-the end of a partition is poured together, and the last of it makes sequences of a power of two.
+A document belongs to class k if k such documents fit into a sequence and k + 1 don't, and each class fills its
+sequences with exactly k whole documents. The last class takes all short ones, as many as fit. A worker packs the
+documents of its partition alone, so nothing is shuffled.
+The room that is left in a full sequence goes to a donor, a document that is cut to fill such gaps one after another.
+Documents over the capacity are cut too, and their rests are the first donors. So at most one document that would fit
+whole is cut for each sequence. What is left in open sequences at the end of a partition is poured together, and the
+last of it makes sequences of a power of two.
 """
 
 from __future__ import annotations
@@ -41,58 +42,48 @@ class Piece(NamedTuple):
         return self._replace(ids=self.ids[: 4 * length]), self._replace(start=self.start + length, ids=self.ids[4 * length :])
 
 
-def class_pieces(doc: Piece, capacity: int, classes: int, slack: float) -> Iterator[Piece]:
-    """Cuts a document so that each piece leaves at most the share ``slack`` of its place in its class unused."""
-    rest = doc
-    while rest.length > capacity:
-        piece, rest = rest.cut(capacity)
-        yield piece
-    while rest.ids:
-        k = capacity // rest.length
-        place = capacity // k
-        if k >= classes or rest.length >= (1 - slack) * place:
-            yield rest
-            return
-        piece, rest = rest.cut(capacity // (k + 1))
-        yield piece
-
-
-def pack_documents(docs: Iterable[Piece], capacity: int, classes: int = 64, slack: float = 1 / 64) -> Iterator[list[Piece]]:
+def pack_documents(docs: Iterable[Piece], capacity: int, classes: int = 64) -> Iterator[list[Piece]]:
     """The pieces of each sequence. Holds one open sequence for each class."""
-    waiting: list[list[Piece]] = [[] for _ in range(classes)]
-    shared: list[Piece] = []
-    room = capacity
-
-    def pour(piece: Piece) -> Iterator[list[Piece]]:
-        nonlocal shared, room
-        while piece.ids:
-            head, piece = piece.cut(room)
-            shared.append(head)
+    waiting: list[list[Piece]] = [[] for _ in range(classes + 1)]
+    filled = [0] * (classes + 1)
+    short: list[Piece] = []  # a sequence with all documents of its class, which waits for a donor
+    room = 0
+    donor = Piece(None, 0, b"", 0)
+    for doc in docs:
+        while doc.length > capacity:
+            piece, doc = doc.cut(capacity)
+            yield [piece]
+        if not donor.ids and (short or doc.start):
+            donor = doc
+        else:
+            k = min(capacity // doc.length, classes)
+            waiting[k].append(doc)
+            filled[k] += doc.length
+            if len(waiting[k]) == k if k < classes else capacity - filled[k] < capacity // classes:
+                short, room = waiting[k], capacity - filled[k]
+                waiting[k], filled[k] = [], 0
+        if short and room and donor.ids:
+            head, donor = donor.cut(room)
+            short.append(head)
             room -= head.length
-            if not room:
-                yield shared
-                shared, room = [], capacity
+        if short and not room:
+            yield short
+            short = []
+    yield from pour([p for pieces in [short, *waiting, [donor]] for p in pieces if p.ids], capacity)
 
-    for doc in docs:
-        for piece in class_pieces(doc, capacity, classes, slack):
-            k = capacity // piece.length
-            if k >= classes:
-                yield from pour(piece)
-                continue
-            waiting[k].append(piece)
-            if len(waiting[k]) == k:
-                yield waiting[k]
-                waiting[k] = []
-    for piece in [p for pieces in waiting for p in pieces]:
-        yield from pour(piece)
-    last, left = shared, capacity - room
+
+def pour(pieces: list[Piece], capacity: int) -> Iterator[list[Piece]]:
+    """Full sequences of pieces one after another, then sequences of ever smaller powers of two for the rest."""
+    left = sum(p.length for p in pieces)
+    pieces = pieces[::-1]
     while left:
-        room = 1 << (left.bit_length() - 1)
+        room = capacity if left >= capacity else 1 << (left.bit_length() - 1)
         left -= room
         sequence = []
         while room:
-            head, rest = last[0].cut(room)
-            last = [rest, *last[1:]] if rest.ids else last[1:]
+            head, rest = pieces.pop().cut(room)
+            if rest.ids:
+                pieces.append(rest)
             sequence.append(head)
             room -= head.length
         yield sequence

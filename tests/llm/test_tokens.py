@@ -82,9 +82,30 @@ def test_packing_is_complete_gapless_and_tight(spark, tokenizer):
     assert padding < 0.02 * sum(p.length for p in pieces)
 
 
-def test_classes_fill_with_a_fixed_number_of_pieces():
-    docs = [packing.Piece(i, 0, b"\0" * 4 * 25, 25) for i in range(40)]
-    assert [len(s) for s in packing.pack_documents(docs, capacity=100)] == [4] * 10
+def piece(doc_id, length):
+    return packing.Piece(doc_id, 0, b"\0" * 4 * length, length)
+
+
+def test_classes_fill_with_a_fixed_number_of_documents():
+    assert [len(s) for s in packing.pack_documents([piece(i, 25) for i in range(40)], capacity=100)] == [4] * 10
+
+
+@pytest.mark.parametrize("longest", [3, 40, 300, 1500])
+def test_at_most_one_document_that_would_fit_is_cut_for_each_sequence(longest):
+    r = random.Random(longest)
+    docs = [piece(i, r.randint(1, longest)) for i in range(3000)]
+    sequences = list(packing.pack_documents(docs, capacity=256))
+    lengths = [sum(p.length for p in s) for s in sequences]
+    assert sum(lengths) == sum(d.length for d in docs)
+    assert all(n == 256 or n & (n - 1) == 0 for n in lengths) and sum(n < 256 for n in lengths) <= 8
+    pieces = sorted((p for s in sequences for p in s), key=lambda p: (p.doc_id, p.start))
+    cut = {p.doc_id for p in pieces if p.length < p.doc_tokens <= 256}
+    assert len(cut) <= len(sequences)
+    ends = {}
+    for p in pieces:
+        assert p.start == ends.get(p.doc_id, 0)
+        ends[p.doc_id] = p.start + p.length
+    assert ends == {d.doc_id: d.length for d in docs}
 
 
 def test_token_counts_are_the_models(spark):
