@@ -113,6 +113,13 @@ def ledger(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", ledger_entry(F.col("text")).alias("entry")).select("doc_id", "entry.measured.*", "entry.failed")
 
 
+def stored_ledger(docs: DataFrame, path: str) -> DataFrame:
+    """Writes the ledger to the new folder ``path`` and returns it as read from there, so no text is measured again."""
+    rows = ledger(docs)
+    rows.write.parquet(path)
+    return docs.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def passes(failed: Column, policy: str) -> Column:
     return failed.bitwiseAND(F.lit(mask(policy))) == 0
 

@@ -55,9 +55,18 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), window=10)
 
 
-def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality measurements, failed rules and verdict for every document."""
-    return quality_rules.verdicts(quality_rules.ledger(read_table(spark, tables_dir, "documents")), policy="prose-1")
+def quality_verdicts(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Quality measurements, failed rules and verdict for every document.
+
+    The ledger stays in ``ledger_path``, a new folder, where other policies and ``rule_ablation`` find it.
+    """
+    rows = quality_rules.stored_ledger(read_table(spark, tables_dir, "documents"), ledger_path or fresh_dir(spark, "quality-ledger"))
+    return quality_rules.verdicts(rows, policy="prose-1")
+
+
+def rule_ablation(spark: SparkSession, ledger_path: str, policy: str = "prose-1") -> DataFrame:
+    """What each rule of a policy contributes, from a stored ledger: a row for each rule."""
+    return quality_rules.ablation(spark.read.parquet(ledger_path), policy)
 
 
 def secrets_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from feedlens.llm import license_scan, personal_data, quality_rules, secret_scan
+from feedlens.llm import license_scan, personal_data, quality_rules, queries, secret_scan
 from feedlens.llm.documents import code_points, lowest_hashes
 from feedlens.llm.format_automaton import FormatAutomaton
 from feedlens.llm.license_templates import TEMPLATES
@@ -36,6 +36,18 @@ def test_quality_measurements_and_ablation(spark):
     assert ablation["many_symbols"] == (3, 1)
 
 
+def test_policies_and_ablations_read_the_stored_ledger(spark, tmp_path):
+    texts = [*ODD_TEXTS, *(prose(i, 90) for i in range(5)), prose(1, 60) + " ###" * 30]
+    docs, ledger = documents(spark, texts), str(tmp_path / "ledger")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    verdicts = queries.quality_verdicts(spark, str(tmp_path), ledger)
+    assert all(name.startswith(f"file://{ledger}/") for name in verdicts.inputFiles())
+    assert verdicts.exceptAll(quality_rules.verdicts(quality_rules.ledger(docs), "prose-1")).isEmpty() and verdicts.count() == len(texts)
+    contributions = {r.rule: r.n_only_this_rule for r in queries.rule_ablation(spark, ledger).collect()}
+    failed = [r.failed for r in verdicts.collect()]
+    assert contributions == {rule.name: failed.count(1 << bit) for bit, rule in enumerate(quality_rules.RULES)}
+
+
 def luhn(number):
     return sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(number))) % 10 == 0
 
