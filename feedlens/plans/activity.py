@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import activity as ops
+from feedlens.operators import profile_history as history
 from feedlens.plans.defaults import REPORT_DAY
 from feedlens.sources.tables import feed_actions, message_actions
 
@@ -69,6 +70,11 @@ def feed_only_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.feed_only_users(feed_actions(spark, tables_dir), message_actions(spark, tables_dir))
 
 
+def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value of every user's profile with the time it held, from both logs."""
+    return history.profile_history(feed_actions(spark, tables_dir), message_actions(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named like the tables, at the default day.
 FEED_USER_DAY_STATS_SQL = """
 SELECT user_id, count(*) FILTER (WHERE action = 'like') AS likes, count(*) FILTER (WHERE action = 'view') AS views
@@ -143,3 +149,14 @@ SELECT (SELECT count(DISTINCT user_id) FROM feed_actions
        (SELECT count(DISTINCT user_id) FROM feed_actions) AS feed_users,
        (SELECT count(DISTINCT user_id) FROM message_actions) AS messenger_users
 """
+
+PROFILE_HISTORY_SQL = """
+WITH r AS (
+  SELECT user_id, time, gender, age, os, source, exp_group, country, city FROM feed_actions
+  UNION ALL SELECT user_id, time, gender, age, os, source, exp_group, country, city FROM message_actions),
+v AS (SELECT user_id, time, unnest(['gender', 'age', 'os', 'source', 'exp_group', 'country', 'city']) AS attribute,
+             unnest([CAST(gender AS VARCHAR), CAST(age AS VARCHAR), os, source, CAST(exp_group AS VARCHAR), country, city]) AS value FROM r),
+c AS (SELECT *, lag(value) OVER (PARTITION BY user_id, attribute ORDER BY time, value) AS before FROM v WHERE value IS NOT NULL)
+SELECT user_id, attribute, value, time AS valid_from, lead(time) OVER (PARTITION BY user_id, attribute ORDER BY time, value) AS valid_to
+FROM c WHERE value IS DISTINCT FROM before
+"""
