@@ -78,3 +78,12 @@ def test_pipeline_keeps_clean_documents_and_drops_or_mends_the_others(spark, tmp
     assert kept[6].text.endswith('token = "[secret]"')
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(kept)
+
+
+@pytest.mark.parametrize("rows", ["odd", "none"])
+def test_pipeline_on_odd_rows_and_an_empty_table(spark, tmp_path, rows):
+    docs = odd_documents(spark)
+    (docs if rows == "odd" else docs.limit(0)).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, None), (None, "two words")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert packed.selectExpr("collect_set(doc_id)").first()[0] == ([10] if rows == "odd" else [])
