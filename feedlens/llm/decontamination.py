@@ -1,8 +1,8 @@
 """Benchmark decontamination: finds passages of test items in documents and removes them.
 
-Test items go into a suffix automaton that every task holds, and the words of each text run through it
-once. Items come in blocks of a bounded number of words; a benchmark of several blocks is matched
-block by block, so that no task ever holds more than one.
+Test items go into a suffix automaton, and the words of each text run through it. A large benchmark becomes
+several automata of a bounded number of words. Each task builds one at a time and runs its texts through all of
+them, so the documents are read once, however many there are.
 
 A null text has no words. Items without an item_id mark words but are not counted. Repeated documents
 and items change nothing for others, and without items nothing is found.
@@ -11,7 +11,8 @@ and items change nothing for others, and without items nothing is found.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,44 +35,69 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(NORMAL).split()
 
 
-def item_blocks(benchmark: DataFrame, most_words: int) -> Iterator[list[tuple[int | None, list[bytes]]]]:
-    """The items in blocks of at most ``most_words`` words, or of one longer item."""
-    block, size = [], 0
+def item_pieces(benchmark: DataFrame, window: int, most_words: int) -> Iterator[tuple[tuple[int | None, bytes], int]]:
+    """The items as normalised texts with their number of words.
+
+    A long item comes in pieces that overlap, so that each of its windows lies whole in one of them.
+    """
     for item_id, text in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
         words = words_of((text or "").encode())
-        if block and size + len(words) > most_words:
-            yield block
-            block, size = [], 0
-        block.append((item_id, words))
-        size += len(words)
-    yield block
+        for at in range(0, max(1, len(words) - window + 1), most_words):
+            piece = words[at : at + most_words + window - 1]
+            yield (item_id, b" ".join(piece)), len(piece)
+
+
+def grouped(sized: Iterable[tuple[object, int]], most: int) -> Iterator[tuple]:
+    """Consecutive things in groups whose sizes add up to at most ``most``, or of one larger thing."""
+    group, total = [], 0
+    for thing, size in sized:
+        if group and total + size > most:
+            yield tuple(group)
+            group, total = [], 0
+        group.append(thing)
+        total += size
+    yield tuple(group)
 
 
-def with_matches(docs: DataFrame, benchmark: DataFrame, window: int, block_words: int = 200_000) -> DataFrame:
-    """``doc``, the row as it is, and ``match``: its number of words, and the matched ranges of words and items."""
+@lru_cache(maxsize=1)
+def automaton_of(block: tuple[tuple[int | None, bytes], ...], window: int) -> SuffixAutomaton:
+    """The automaton of some items, kept by a worker until it needs another."""
+    return SuffixAutomaton([(item_id, text.split()) for item_id, text in block], window)
+
+
+def with_matches(
+    docs: DataFrame, benchmark: DataFrame, window: int, block_words: int = 200_000, most_bytes: int = 64 << 20
+) -> DataFrame:
+    """``doc``, the row as it is, and ``match``: its number of words, and the matched ranges of words and items.
+
+    An automaton holds ``block_words`` words. Tasks get ``most_bytes`` of item texts, some ten million words; only a
+    benchmark beyond that takes another pass over the documents.
+    """
     spark = docs.sparkSession
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.lit(None).cast(MATCH_TYPE).alias("match"))
-    for n, block in enumerate(item_blocks(benchmark, block_words)):
-        automaton = spark.sparkContext.broadcast(SuffixAutomaton(block, window))
+    blocks = grouped(item_pieces(benchmark, window, block_words), block_words)
+    for n, part in enumerate(grouped(((block, sum(len(text) for _, text in block)) for block in blocks), most_bytes)):
         if n:
             ensure_checkpoint_dir(spark)
             rows = rows.checkpoint()
-        rows = rows.withColumn("match", _matcher(automaton)(F.col("doc.text").cast("binary"), "match"))
+        rows = rows.withColumn("match", _matcher(spark.sparkContext.broadcast(part), window)(F.col("doc.text").cast("binary"), "match"))
     return rows
 
 
-def _matcher(automaton) -> object:
+def _matcher(blocks, window: int) -> object:
     @F.arrow_udf(MATCH_TYPE)
     def match(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        out = []
-        for text, before in zip(texts, earlier, strict=True):
-            words = words_of(text.as_py() or b"")
-            ranges, items = automaton.value.matches(words)
-            items.discard(None)
-            if before.is_valid:
-                ranges = merged(ranges + [(r["first"], r["last"]) for r in before["ranges"].as_py()])
-                items |= set(before["items"].as_py())
-            out.append({"n_words": len(words), "ranges": [{"first": a, "last": b} for a, b in ranges], "items": sorted(items)})
+        out = [before or {"n_words": 0, "ranges": [], "items": []} for before in earlier.to_pylist()]
+        for block in blocks.value:
+            automaton = automaton_of(block, window)
+            for text, found in zip(texts, out, strict=True):
+                words = words_of(text.as_py() or b"")
+                ranges, items = automaton.matches(words)
+                found["n_words"] = len(words)
+                if ranges:
+                    ranges = merged(ranges + [(r["first"], r["last"]) for r in found["ranges"]])
+                    found["ranges"] = [{"first": a, "last": b} for a, b in ranges]
+                    found["items"] = sorted((items - {None}).union(found["items"]))
         return pa.array(out, RESULT_TYPE)
 
     return match.asNondeterministic()  # so that a filter on its result doesn't run it again

@@ -20,6 +20,8 @@ class SuffixAutomaton:
         self.link, self.length = [-1], [0]
         own: dict[int, dict[int, set]] = {}
         sequences = [(item, [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words]) for item, words in items if words]
+        #: Every two words that follow each other in an item, as one number each, in order.
+        self.pairs = np.unique(np.concatenate([np.zeros(0, np.int64), *(self._pairs(np.array(words, np.int64)) for _, words in sequences)]))
         for _, words in sequences:
             last = 0
             for word in words:
@@ -40,6 +42,9 @@ class SuffixAutomaton:
             found = tuple((size, frozenset(items)) for size, items in own.get(state, {}).items())
             self.ending[state] = found + self.ending[self.link[state]]
 
+    def _pairs(self, words: np.ndarray) -> np.ndarray:
+        return words[:-1] * len(self.vocabulary) + words[1:]
+
     def _add(self, following: dict[int, int], length: int, link: int) -> int:
         self.next.append(following)
         self.length.append(length)
@@ -72,10 +77,16 @@ class SuffixAutomaton:
     def matches(self, words: Sequence[bytes]) -> tuple[list[tuple[int, int]], set]:
         """Merged ranges of word positions that lie in an occurrence of a window, and the items of these windows."""
         ids = np.fromiter(map(self.vocabulary.get, words, repeat(-1)), np.int64, len(words))
-        edges = np.flatnonzero(np.diff(np.concatenate([[False], ids >= 0, [False]]))).reshape(-1, 2)
+        known, joined = ids >= 0, np.zeros(len(ids) + 1, bool)
+        both = np.flatnonzero(known[:-1] & known[1:])
+        if len(both) and len(self.pairs):
+            pairs = ids[both] * len(self.vocabulary) + ids[both + 1]
+            joined[both + 1] = self.pairs[np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)] == pairs
+        begins, ends = np.flatnonzero(known & ~joined[:-1]), np.flatnonzero(known & ~joined[1:]) + 1
+        long_enough = ends - begins >= self.shortest
         ranges: list[tuple[int, int]] = []
         found: set = set()
-        for begin, end in edges[edges[:, 1] - edges[:, 0] >= self.shortest].tolist():  # only known words can match
+        for begin, end in zip(begins[long_enough].tolist(), ends[long_enough].tolist(), strict=True):  # only known pairs can match
             state = length = 0
             for at, word in enumerate(ids[begin:end].tolist(), begin + 1):
                 while state and word not in self.next[state]:

@@ -101,12 +101,22 @@ def test_benchmark_in_blocks_gives_the_same(spark):
     texts = [*ODD_TEXTS, *(prose(i, 30) + ". " + items[i][1].encode().upper().decode() + "! " + items[i - 1][1] for i in range(6)), "no id here"]
     docs = documents(spark, texts)
     whole = decontamination.with_matches(docs, benchmark, 10).select("doc.doc_id", "match.*").orderBy("doc_id").collect()
-    assert whole == decontamination.with_matches(docs, benchmark, 10, block_words=20).select("doc.doc_id", "match.*").orderBy("doc_id").collect()
+    for few in ({"block_words": 20}, {"block_words": 3}, {"block_words": 20, "most_bytes": 200}):  # several automata, cut items, several passes
+        assert whole == decontamination.with_matches(docs, benchmark, 10, **few).select("doc.doc_id", "match.*").orderBy("doc_id").collect()
     assert [len(r["items"]) for r in whole] == [0] * len(ODD_TEXTS) + [2] * 6 + [0]
     clean = decontamination.without_benchmark(docs, benchmark, max_share=1.0)
     assert decontamination.contamination(clean, benchmark).where("contaminated").count() == 0
 
 
+def test_large_benchmark_takes_one_pass(spark, tmp_path):
+    items = [(i, prose(i, 400)) for i in range(100)]
+    documents(spark, [text for _, text in items[::10]]).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    rows = decontamination.with_matches(docs, spark.createDataFrame(items, "item_id long, text string"), 10, block_words=5000)
+    assert rows.inputFiles() == docs.inputFiles() != []  # the files themselves, not a copy written between the blocks
+    assert sorted(tuple(r["items"]) for r in rows.select("match.items").collect()) == [(i,) for i in range(0, 100, 10)]
+
+
 def test_language_model_counts_and_held_out_likelihood(spark):
     texts = [*ODD_TEXTS[:7], *(prose(i, 60) for i in range(200))]
     words = {i: [*re.findall("[^\x20\x09-\x0d]+", (t or "").lower()), None] for i, t in enumerate(texts)}
