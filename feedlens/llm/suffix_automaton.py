@@ -77,28 +77,35 @@ class SuffixAutomaton:
     def matches(self, words: Sequence[bytes]) -> tuple[list[tuple[int, int]], set]:
         """Merged ranges of word positions that lie in an occurrence of a window, and the items of these windows."""
         ids = np.fromiter(map(self.vocabulary.get, words, repeat(-1)), np.int64, len(words))
-        known, joined = ids >= 0, np.zeros(len(ids) + 1, bool)
-        both = np.flatnonzero(known[:-1] & known[1:])
-        if len(both) and len(self.pairs):
-            pairs = ids[both] * len(self.vocabulary) + ids[both + 1]
-            joined[both + 1] = self.pairs[np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)] == pairs
-        begins, ends = np.flatnonzero(known & ~joined[:-1]), np.flatnonzero(known & ~joined[1:]) + 1
-        long_enough = ends - begins >= self.shortest
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], ids >= 0, [False]]))).reshape(-1, 2)
         ranges: list[tuple[int, int]] = []
         found: set = set()
-        for begin, end in zip(begins[long_enough].tolist(), ends[long_enough].tolist(), strict=True):  # only known pairs can match
-            state = length = 0
-            for at, word in enumerate(ids[begin:end].tolist(), begin + 1):
-                while state and word not in self.next[state]:
-                    state = self.link[state]
-                    length = self.length[state]
-                if word in self.next[state]:
-                    state, length = self.next[state][word], length + 1
-                for size, items in self.ending[state]:
-                    if size <= length:
-                        found |= items
-                        start = at - size
-                        while ranges and ranges[-1][1] >= start:
-                            start = min(start, ranges.pop()[0])
-                        ranges.append((start, at))
+        for begin, end in edges[edges[:, 1] - edges[:, 0] >= self.shortest].tolist():  # only known words can match
+            for first, last in self._runs_of_pairs(ids, begin, end):
+                self._match(ids, first, last, ranges, found)
         return ranges, found
+
+    def _runs_of_pairs(self, ids: np.ndarray, begin: int, end: int) -> list[list[int]]:
+        """The parts of a run of known words in which each two words follow each other in some item too."""
+        pairs = self._pairs(ids[begin:end])
+        places = np.searchsorted(self.pairs, pairs)
+        apart = np.flatnonzero(self.pairs.take(places, mode="clip") != pairs) + begin + 1 if len(self.pairs) else np.arange(begin + 1, end)
+        bounds = np.concatenate([[begin], apart, [end]])
+        return np.stack([bounds[:-1], bounds[1:]], axis=1)[np.diff(bounds) >= self.shortest].tolist()
+
+    def _match(self, ids: np.ndarray, begin: int, end: int, ranges: list[tuple[int, int]], found: set) -> None:
+        """Adds what occurs between two positions to the ranges and items found before."""
+        state = length = 0
+        for at, word in enumerate(ids[begin:end].tolist(), begin + 1):
+            while state and word not in self.next[state]:
+                state = self.link[state]
+                length = self.length[state]
+            if word in self.next[state]:
+                state, length = self.next[state][word], length + 1
+            for size, items in self.ending[state]:
+                if size <= length:
+                    found |= items
+                    start = at - size
+                    while ranges and ranges[-1][1] >= start:
+                        start = min(start, ranges.pop()[0])
+                    ranges.append((start, at))
