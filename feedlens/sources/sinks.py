@@ -25,17 +25,18 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | str |
         raise
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str = "event_date") -> None:
-    """Creates the table if absent and replaces exactly the partitions present in ``df``.
+def write_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
+    """Creates the table if absent and replaces exactly the partitions present in ``df``, by default those of event_date.
 
     Dynamic partition overwrite leaves every other partition's files untouched, so a rerun for
     the same day replaces that day and adds no rows.
     """
+    partition_cols = partition_cols or ("event_date",)
     (
-        df.repartition(partition_col)
+        df.repartition(*partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*partition_cols)
         .parquet(path)
     )
 

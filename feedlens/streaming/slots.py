@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from feedlens.functions.columns import count_action, day_number, minute_of_day, quarter_hour, ratio
 from feedlens.operators.monitoring import FEED_METRICS, MESSAGE_METRICS, alert_messages, with_bounds
 from feedlens.session import fresh_dir
-from feedlens.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
-from feedlens.sources.sinks import append_outbox, read_if_exists
+from feedlens.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA, SLOT_HISTORY_SCHEMA
+from feedlens.sources.sinks import append_outbox, read_if_exists, write_partitions
 from feedlens.sources.tables import check_columns, feed_actions, message_actions, table_path
 
 SLOT_COLUMNS = ["source", "os", "bucket", "active_users", "likes", "views", "messages"]
@@ -200,18 +200,28 @@ def stream_alert_scoring(
 ) -> DataFrame:
     """Streaming alerts: store each closed bucket, score it against the stored history, send alerts once.
 
+    The history is stored by day, and a batch lists and reads just the days that its buckets are compared with.
+
     A bucket that the stream has not closed may still fill, so it is neither stored nor scored before
     a later run closes it. Returns every (os, metric, bucket) scored so far.
     """
     root = root or fresh_dir(spark, "alert-stream")
     history_path, scores_path, outbox = f"{root}/history", f"{root}/scores", f"{root}/outbox"
 
+    def stored(days: set[dt.date], batch_id: str = "*") -> DataFrame:
+        names = ",".join(d.isoformat() for d in sorted(days))
+        return slot_long(spark.read.schema(SLOT_HISTORY_SCHEMA).parquet(f"{history_path}/day={{{names}}}/batch_id={batch_id}"))
+
     def handle(batch: DataFrame, batch_id: str) -> None:
-        batch.write.mode("overwrite").parquet(f"{history_path}/batch_id={batch_id}")
-        stored = spark.read.parquet(history_path).select(*SLOT_COLUMNS)
-        current = slot_long(spark.read.parquet(f"{history_path}/batch_id={batch_id}").select(*SLOT_COLUMNS))
-        lo = current.select(F.min("bucket")).scalar()
-        history = slot_long(stored.where(F.col("bucket") >= lo - F.expr("INTERVAL 15 DAYS")))
+        batch = batch.withColumn("day", F.to_date("bucket")).withColumn("batch_id", F.lit(batch_id)).persist()
+        days = {r.day for r in batch.select("day").distinct().collect()}
+        if days:
+            write_partitions(batch, history_path, "day", "batch_id")
+        batch.unpersist()
+        if not days:
+            return
+        current = stored(days, batch_id)
+        history = stored({d - dt.timedelta(days=back) for d in days for back in range(15)})
         scored = score_against_history(current, history, coef)
         scored.write.mode("overwrite").parquet(f"{scores_path}/batch_id={batch_id}")
         flagged = alert_messages(spark.read.parquet(f"{scores_path}/batch_id={batch_id}"))

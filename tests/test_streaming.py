@@ -112,3 +112,18 @@ def test_open_buckets_send_no_alert_and_bounds_stay_right_after_a_resume(spark,
     batch = monitoring.iqr_alerts(spark, folder)
     key = "metric = 'views' AND bucket = TIMESTAMP_NTZ'2025-12-15 06:00:00'"
     assert scored.where(key).collect() == batch.where(key).select(*scored.columns).collect() != []
+
+
+def test_stream_alerts_read_only_the_days_they_compare_with(spark, tmp_path):
+    from tests.tables import feed_row
+
+    # Invented rows: two slots on a few days, then two weeks later.
+    folder, root = str(tmp_path / "tables"), tmp_path / "alerts"
+    _append(spark, folder, [feed_row(1, f"2025-12-{d:02d} {h:02d}:05:00", "view") for d in (1, 16, 17) for h in (6, 12)])
+    slots.stream_alert_scoring(spark, folder, str(root))
+    for file in (root / "history" / "day=2025-12-01").rglob("*.parquet"):
+        file.write_text("no longer readable")  # damaged on purpose: a later run has no need of this day
+    _append(spark, folder, [feed_row(1, f"2025-12-31 {h:02d}:05:00", "view") for h in (6, 12)])
+    scored = slots.stream_alert_scoring(spark, folder, str(root))
+    later = scored.where("metric = 'views' AND bucket = TIMESTAMP_NTZ'2025-12-31 06:00:00'").collect()
+    assert [(r.value, r.lower, r.upper) for r in later] == [(1.0, 1.0, 1.0)]  # compared with 17 December
