@@ -1,11 +1,9 @@
 """Slot metrics and alert scoring over the logs read as streams.
 
-The event time is wall-clock without a zone; watermarks need a zoned timestamp, so the stream
-reads the wall-clock as UTC (independent of the session zone) for the watermark and keeps the
-original bucket start as TIMESTAMP_NTZ for output. Distinct counts are not supported on streams,
-so distinct users per bucket come from two chained windowed aggregations: one per (bucket, user),
-then one per bucket counting those rows. State is one small row per active user and bucket,
-spread over tasks by user, instead of one growing set per bucket.
+A bucket closes once its log has a row more than the allowed lateness after the bucket's end; rows that
+come for it later are left out. A batch counts the buckets that it closes straight from its rows. Only users of
+buckets that are still open are stored, for the next batch to go on from, so what is kept between
+batches covers little more than the lateness, however many rows a batch has.
 
 Each micro-batch is written under its batch id with overwrite, so a replayed batch after a
 restart rewrites the same files instead of adding rows; alerts go through the outbox, which
@@ -27,6 +25,7 @@ from feedlens.sources.sinks import append_outbox, read_if_exists, write_partitio
 from feedlens.sources.tables import check_columns, feed_actions, message_actions, table_path
 
 SLOT_COLUMNS = ["source", "os", "bucket", "active_users", "likes", "views", "messages"]
+OPEN_SCHEMA = "os string, user_id long, likes long, views long, messages long, time timestamp_ntz"
 SCORE_COLUMNS = ["os", "metric", "bucket", "value", "lower", "upper", "is_alert"]
 
 
@@ -47,37 +46,38 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, schema) -> Data
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
 
 
-def _event_ts(ts: str = "time") -> F.Column:
-    t = F.col(ts)
-    return F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t), F.lit("UTC"))
+def first_open(rows: DataFrame, lateness: str) -> dt.datetime:
+    """Start of the earliest bucket that no row lies more than ``lateness`` behind the end of."""
+    since = F.max("time") - F.expr(f"INTERVAL '{lateness}'") - F.expr("INTERVAL '15 minutes'")
+    since = rows.agg(since).first()[0] or dt.datetime.min
+    return since + (dt.datetime.min - since) % dt.timedelta(minutes=15)
 
 
-def slot_stream(log: DataFrame, source: str, lateness: str = "1 hour") -> DataFrame:
-    """Streaming aggregate of one log per OS and 15-minute bucket, emitted in append mode once closed.
+def close_buckets(batch: DataFrame, source: str, open_path: str, number: int, lateness: str) -> DataFrame:
+    """The buckets that a batch closes. Users of buckets that stay open are written for the next batch."""
+    def since(start: dt.datetime) -> F.Column:
+        return F.col("time") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
 
-    A log has a watermark of its own, so one that runs ahead never makes rows of the other late.
-    """
+    rows = batch
+    if number:
+        before = batch.sparkSession.read.schema(OPEN_SCHEMA).parquet(f"{open_path}/batch_id={number - 1}")
+        rows = rows.where(since(first_open(before, lateness))).unionByName(before)
+    start = first_open(rows, lateness)
+    counts = [F.sum(c).alias(c) for c in ("likes", "views", "messages")]
+    bucket = quarter_hour("time").alias("bucket")
+    still_open = rows.where(since(start)).groupBy("os", bucket, "user_id").agg(*counts, F.max("time").alias("time"))
+    still_open.drop("bucket").write.mode("overwrite").parquet(f"{open_path}/batch_id={number}")
+    slots = rows.where(~since(start)).groupBy("os", bucket).agg(F.count_distinct("user_id").alias("active_users"), *counts)
+    counted = ("likes", "views") if source == "feed" else ("messages",)
+    columns = (F.col(c) if c in counted else F.lit(None).cast("long").alias(c) for c in ("likes", "views", "messages"))
+    return slots.select(F.lit(source).alias("source"), "os", "bucket", "active_users", *columns)
+
+
+def slot_rows(log: DataFrame, source: str) -> DataFrame:
+    """The rows of a log that belong to an OS, each with what it counts for."""
     action = F.col("action") if source == "feed" else F.lit("message")
-    events = log.where(F.col("os").isNotNull()).select(
-        F.lit(source).alias("source"), "os", "user_id", "time",
-        *((action == kind).cast("long").alias(f"is_{kind}") for kind in ("like", "view", "message")),
-    ).withColumn("event_ts", _event_ts()).withWatermark("event_ts", lateness)
-    per_user = events.groupBy(
-        "source", "os", F.window("event_ts", "15 minutes").alias("w"), quarter_hour("time").alias("bucket"), "user_id"
-    ).agg(F.sum("is_like").alias("likes"), F.sum("is_view").alias("views"), F.sum("is_message").alias("messages"))
-    grouped = per_user.groupBy(
-        "source", "os", F.window(F.window_time("w"), "15 minutes").alias("w"), "bucket"
-    ).agg(
-        F.count(F.lit(1)).alias("active_users"),
-        F.sum("likes").alias("likes"), F.sum("views").alias("views"), F.sum("messages").alias("messages"),
-    )
-    feed_side = F.col("source") == "feed"
-    return grouped.select(
-        "source", "os", "bucket", "active_users",
-        F.when(feed_side, F.col("likes")).alias("likes"),
-        F.when(feed_side, F.col("views")).alias("views"),
-        F.when(~feed_side, F.col("messages")).alias("messages"),
-    )
+    counts = (F.coalesce((action == kind).cast("long"), F.lit(0)).alias(f"{kind}s") for kind in ("like", "view", "message"))
+    return log.where(F.col("os").isNotNull()).select("os", "user_id", *counts, "time")
 
 
 def _batch_slots(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -92,13 +92,18 @@ def _batch_slots(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def _run(spark: SparkSession, tables_dir: str, root: str, handler, lateness: str) -> None:
-    """Runs one query for each log; ``handler`` gets each batch with a name that a replay repeats."""
+    """Runs one query for each log; ``handler`` gets the buckets each batch closes with a name that a replay repeats.
+
+    A log has a latest time of its own, so one that runs ahead never makes rows of the other late.
+    """
     for source, name, schema in (("feed", "feed_actions", FEED_SCHEMA), ("messenger", "message_actions", MESSAGE_SCHEMA)):
+        def close(batch: DataFrame, number: int, source: str = source) -> None:
+            handler(close_buckets(batch, source, f"{root}/open-{source}", number, lateness), f"{source}-{number}")
+
         query = (
-            slot_stream(read_stream(spark, tables_dir, name, schema), source, lateness)
-            .writeStream.outputMode("append")
+            slot_rows(read_stream(spark, tables_dir, name, schema), source)
+            .writeStream.foreachBatch(close)
             .option("checkpointLocation", f"{root}/checkpoint-{source}")
-            .foreachBatch(lambda batch, number, source=source: handler(batch, f"{source}-{number}"))
             .trigger(availableNow=True)
             .start()
         )
@@ -116,9 +121,8 @@ def _emitted(spark: SparkSession, path: str) -> DataFrame | None:
 def _tail(spark: SparkSession, tables_dir: str, stored: DataFrame | None) -> DataFrame:
     """Buckets still open when a bounded input ends, from the rows after the last emitted bucket.
 
-    Append mode emits a bucket once the log's watermark passes its end, so every bucket of a log that
-    was not emitted starts after its latest emitted one, whatever the lag of the chained
-    aggregations. One aggregate row for each log gives that point.
+    A log's buckets close in order of time, so every bucket that was not emitted starts after its latest
+    emitted one. One aggregate row for each log gives that point.
     """
     logs = {"feed": feed_actions(spark, tables_dir), "messenger": message_actions(spark, tables_dir)}
     latest = stored.groupBy("source").agg(F.max("bucket")).collect() if stored is not None else []

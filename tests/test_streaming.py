@@ -127,3 +127,19 @@ def test_stream_alerts_read_only_the_days_they_compare_with(spark, tmp_path):
     scored = slots.stream_alert_scoring(spark, folder, str(root))
     later = scored.where("metric = 'views' AND bucket = TIMESTAMP_NTZ'2025-12-31 06:00:00'").collect()
     assert [(r.value, r.lower, r.upper) for r in later] == [(1.0, 1.0, 1.0)]  # compared with 17 December
+
+
+def test_only_users_of_open_buckets_are_kept_between_batches(spark, tmp_path):
+    from tests.tables import feed_row
+
+    # Invented rows: a morning, then a second load with a row too late to count and users seen before.
+    folder, root = str(tmp_path / "tables"), tmp_path / "stream"
+    _append(spark, folder, [feed_row(u, f"2025-12-01 {h:02d}:05:00", "view") for u in (1, 2) for h in range(6, 12)])
+    slots.stream_slot_metrics(spark, folder, str(root), close_at_end=False)
+    kept = spark.read.parquet(f"{root}/open-feed").select("time").distinct().collect()
+    assert {r.time.hour for r in kept} == {10, 11}
+    assert not (root / "checkpoint-feed" / "state").exists()
+    late = feed_row(3, "2025-12-01 08:05:00", "view")
+    _append(spark, folder, [late] + [feed_row(u, t, "like") for u in (2, 3) for t in ("2025-12-01 11:10:00", "2025-12-01 13:00:00")])
+    rows = slots.stream_slot_metrics(spark, folder, str(root), close_at_end=False).orderBy("bucket").collect()
+    assert [(r.bucket.hour, r.active_users, r.views, r.likes) for r in rows] == [(h, 2, 2, 0) for h in range(6, 11)] + [(11, 3, 2, 2)]
