@@ -143,3 +143,15 @@ def test_only_users_of_open_buckets_are_kept_between_batches(spark, tmp_path):
     _append(spark, folder, [late] + [feed_row(u, t, "like") for u in (2, 3) for t in ("2025-12-01 11:10:00", "2025-12-01 13:00:00")])
     rows = slots.stream_slot_metrics(spark, folder, str(root), close_at_end=False).orderBy("bucket").collect()
     assert [(r.bucket.hour, r.active_users, r.views, r.likes) for r in rows] == [(h, 2, 2, 0) for h in range(6, 11)] + [(11, 3, 2, 2)]
+
+
+def test_a_bucket_closes_only_when_a_row_is_more_than_the_lateness_after_its_end(spark, tmp_path):
+    from tests.tables import feed_row
+
+    # Invented rows: the second load brings a row for the first bucket, exactly an hour after whose end the log stood.
+    folder, root = str(tmp_path / "tables"), str(tmp_path / "stream")
+    _append(spark, folder, [feed_row(1, "2025-12-01 06:05:00", "view"), feed_row(1, "2025-12-01 07:15:00", "view")])
+    slots.stream_slot_metrics(spark, folder, root, close_at_end=False)
+    _append(spark, folder, [feed_row(2, "2025-12-01 06:10:00", "view"), feed_row(1, "2025-12-01 07:15:01", "view")])
+    rows = slots.stream_slot_metrics(spark, folder, root, close_at_end=False).collect()
+    assert [(r.bucket.hour, r.active_users) for r in rows] == [(6, 2)]
