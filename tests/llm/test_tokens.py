@@ -44,6 +44,17 @@ def test_remembered_words_give_the_tokenizers_ids(name):
         assert np.frombuffer(ids, "<u4").tolist() == ids_of(encoder.tokenizer, text), repr(text)
 
 
+def test_words_of_small_latin_letters_go_straight_to_the_model(tokenizer, monkeypatch):
+    with open(tokenizer_path("word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = TextEncoder(f.read())
+    whole, joined = [], encoder._encode_joined
+    monkeypatch.setattr(encoder, "_encode_joined", lambda words: (whole.extend(words), joined(words)))
+    texts = [*random_texts("abeinorstzéßñçżŉªµ  .,"), *random_texts("aeÉΣσ\u0301中1 .")]  # invented words
+    for text, ids in zip(texts, encoder.encode([t.encode() for t in texts]), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == ids_of(tokenizer, text), repr(text)
+    assert whole and not [w for w in whole if w.isalpha() and w.islower()]
+
+
 def test_token_files_hold_the_corpus_in_order(spark, tokenizer):
     path = fresh_dir(spark, "test-token-files")
     token_files.write_token_files(documents(spark, TEXTS).repartition(5), path, tokenizer_path("word_bpe_49k.json"), end_id=1)
